@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -55,10 +56,29 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
-def compare(df, con, sql: str, tol: float = 1e-6) -> list[str]:
+def _json_columns(cols, rows, json_cols):
+    idx = [cols.index(c) for c in json_cols if c in cols]
+    if not idx:
+        return rows
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+        out.append(tuple(r))
+    return out
+
+
+def compare(df, con, sql: str, tol: float = 1e-6, json_cols=()) -> list[str]:
     """Differences between a DataFrame and reference SQL, as messages (empty = same)."""
     s_cols, s_rows = rows_of_spark(df)
     d_cols, d_rows = rows_of_sql(con, sql)
+    s_rows = _json_columns(s_cols, s_rows, json_cols)
+    d_rows = _json_columns(d_cols, d_rows, json_cols)
+    decimals = [c for c, t in zip(d_cols, con.execute(sql).description) if "DECIMAL" in str(t[1])]
+    if decimals:
+        return [f"reference SQL returns DECIMAL columns {decimals}"]
     problems = []
     if s_cols != d_cols:
         problems.append(f"columns differ: {s_cols} vs {d_cols}")
