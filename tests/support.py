@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "is_integer") and not isinstance(v, (int, bool)):
@@ -41,7 +41,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
+    return tuple((x is None, str(type(x).__name__) if x is not None else "",
+                  (round(x, 6) if isinstance(x, float) else x) if x is not None else 0)
                  for x in row)
 
 

@@ -252,9 +252,10 @@ FROM cells c
 """)
 
 
-def _auc_sql(ctes: str, source: str) -> str:
-    return _more(ctes, f""",
-s AS (SELECT year, provider_xg AS p, is_goal AS y FROM {source} WHERE provider_xg IS NOT NULL),
+#: CTEs computing, from silver_shots, exact AUC rows per year and overall by
+#: counting every (goal, non-goal) pair, ties counting one half.
+AUC_PAIR_CTES = """,
+s AS (SELECT year, provider_xg AS p, is_goal AS y FROM silver_shots WHERE provider_xg IS NOT NULL),
 scoped AS (SELECT 1 AS scope, year, p, y FROM s UNION ALL SELECT 0, NULL, p, y FROM s),
 counts AS (SELECT scope, year, CAST(count_if(y = 1) AS BIGINT) AS positives,
                   CAST(count_if(y <> 1) AS BIGINT) AS negatives
@@ -265,13 +266,14 @@ pairs AS (
   FROM scoped pos JOIN scoped neg
     ON pos.scope = neg.scope AND pos.year IS NOT DISTINCT FROM neg.year
   WHERE pos.y = 1 AND neg.y <> 1
-  GROUP BY pos.scope, pos.year)
-SELECT c.year,
-       CASE WHEN c.positives > 0 AND c.negatives > 0
-            THEN COALESCE(p.wins, 0) / (c.positives * c.negatives) END AS auc,
-       c.positives, c.negatives
-FROM counts c LEFT JOIN pairs p ON p.scope = c.scope AND p.year IS NOT DISTINCT FROM c.year
-""")
+  GROUP BY pos.scope, pos.year),
+auc_rows AS (
+  SELECT c.year,
+         CASE WHEN c.positives > 0 AND c.negatives > 0
+              THEN COALESCE(p.wins, 0) / (c.positives * c.negatives) END AS auc,
+         c.positives, c.negatives
+  FROM counts c LEFT JOIN pairs p ON p.scope = c.scope AND p.year IS NOT DISTINCT FROM c.year)
+"""
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +281,7 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.roc_auc(_tables(spark, root).silver_shots, "provider_xg", "is_goal", "year")
 
 
-ROC_AUC_SQL = _auc_sql(SILVER_CTES, "silver_shots")
+ROC_AUC_SQL = _more(SILVER_CTES, AUC_PAIR_CTES + "SELECT * FROM auc_rows")
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:

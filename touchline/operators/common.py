@@ -35,6 +35,23 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if _counted[key] <= max_rows else df
 
 
+def broadcast_one_row(df: DataFrame) -> DataFrame:
+    """Broadcast a global aggregate (no grouping keys): it has exactly one row."""
+    return F.broadcast(df)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and continue from the files.
+
+    Used for small intermediate tables that several later steps read, so the
+    plan behind them runs once and a lost executor does not recompute it.
+    """
+    from touchline.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def asc(c: Column | str, nulls_last: bool = True) -> list[Column]:
     """Order terms for an ascending key (nulls last by default)."""
     c = F.col(c) if isinstance(c, str) else c

@@ -77,8 +77,9 @@ def source_coverage(matches: DataFrame, qualifiers: DataFrame, team_stats: DataF
 
     mc = match_counts.alias("mc")
     sc = stat_counts.alias("sc")
-    joined = (frame.join(checked_broadcast(mc), on(mc), "left")
-              .join(checked_broadcast(sc), on(sc), "left"))
+    # Rollups over the source column: at most one row per source plus the total.
+    joined = (frame.join(F.broadcast(mc), on(mc), "left")
+              .join(F.broadcast(sc), on(sc), "left"))
     return joined.select(
         frame["source"],
         F.coalesce(F.col("mc.matches"), F.lit(0).cast("bigint")).alias("matches"),
