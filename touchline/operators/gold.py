@@ -344,3 +344,44 @@ def outcome_training_set(tournament: DataFrame, qualifier: DataFrame | None) ->
         "match_id", "year",
         *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in MATCH_FEATURES],
         "label", "weight", "origin", class_index.alias("class_index"))
+
+
+#: Side statistics assumed when a team's standings row lacks them (prediction time).
+PREDICTION_DEFAULTS = {"avg_shots": 10.0, "avg_pass_accuracy": 75.0, "avg_pressures": 20.0}
+
+def pairing_features(standings: DataFrame, qual_standings: DataFrame) -> DataFrame:
+    """Outcome features for every ordered pair of distinct teams of the latest edition.
+
+    The pairs are the requested output: one edition's teams (a few dozen in
+    any tournament) paired by an equi-join on the edition year.
+    """
+    latest = standings.agg(F.max("year").alias("year"))
+    teams = standings.join(F.broadcast(latest), "year", "inner")
+    qual = qual_standings.select(F.col("team").alias("q_team"),
+                                 F.col("points_pct").alias("q_pct"))
+    sides = teams.join(qual, teams["team"] == qual["q_team"], "left").select(
+        "year", "team", "points_pct", "goals_for", "goals_against", "games",
+        *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in PREDICTION_DEFAULTS.items()],
+        F.coalesce("q_pct", F.lit(DEFAULT_QUAL_POINTS_PCT)).alias("qual_pct"))
+
+    def side(prefix: str) -> DataFrame:
+        return sides.select(*[F.col(c).alias(f"{prefix}{c}") for c in sides.columns])
+
+    h, a = side("h_"), side("a_")
+    pairs = h.join(a, (h["h_year"] == a["a_year"]) & (h["h_team"] != a["a_team"]), "inner")
+    c = F.col
+    return pairs.select(
+        c("h_team").alias("home_team"), c("a_team").alias("away_team"),
+        F.lit(1.0).alias("stage_code"),
+        *_side_features("home_", c("h_points_pct"), c("h_goals_for"), c("h_goals_against"),
+                        c("h_games"), c("h_avg_shots"), c("h_avg_pass_accuracy"),
+                        c("h_avg_pressures")),
+        *_side_features("away_", c("a_points_pct"), c("a_goals_for"), c("a_goals_against"),
+                        c("a_games"), c("a_avg_shots"), c("a_avg_pass_accuracy"),
+                        c("a_avg_pressures")),
+        c("h_qual_pct").cast("double").alias("home_qual_points_pct"),
+        c("a_qual_pct").cast("double").alias("away_qual_points_pct"),
+        (c("h_points_pct") - c("a_points_pct")).cast("double").alias("diff_points_pct"),
+        (c("h_goals_for") - c("a_goals_for")).cast("double").alias("diff_goals_for"),
+        (c("h_avg_shots") - c("a_avg_shots")).cast("double").alias("diff_shots"),
+        (c("h_qual_pct") - c("a_qual_pct")).cast("double").alias("diff_qual_points_pct"))
