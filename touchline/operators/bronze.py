@@ -7,6 +7,8 @@ every event id, and counts are taken over distinct ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,19 +158,31 @@ def distinct_events(match_events: DataFrame, columns: list[str] | None = None,
     return ev.dropDuplicates(["match_id", "id"])
 
 
-def event_shots(match_events: DataFrame, feed_matches: DataFrame) -> DataFrame:
-    """Every distinct shot of a known tournament match, flattened, with geometry."""
-    shots = distinct_events(
-        match_events,
-        ["match_id", "id", "team", "player", "minute", "period", "location",
-         "under_pressure", "shot"],
-        F.col("type.name") == "Shot")
-    records = conform_event_matches(first_match_records(feed_matches)).select(
+#: Event columns that a shot row is built from.
+SHOT_EVENT_COLUMNS = ["match_id", "id", "team", "player", "minute", "period", "location",
+                      "under_pressure", "shot"]
+
+
+def is_shot() -> Column:
+    return F.col("type.name") == "Shot"
+
+
+def shot_match_context(feed_matches: DataFrame) -> DataFrame:
+    """Per known match id (as bigint): edition year, stage and the two teams."""
+    return conform_event_matches(first_match_records(feed_matches)).select(
         F.col("match_id").cast("bigint").alias("match_id"), "year", "stage",
         "home_team", "away_team")
+
+
+def shots_with_context(shots: DataFrame, context: DataFrame) -> DataFrame:
+    """Shot events (SHOT_EVENT_COLUMNS) of known matches, flattened, with geometry.
+
+    A narrow select after an inner join on the match id, so it serves a batch
+    of events and a stream of them alike.
+    """
     x = zero_as_null(F.get(F.col("location"), 0))
     y = zero_as_null(F.get(F.col("location"), 1))
-    located = shots.join(records, "match_id", "inner").select(
+    located = shots.join(context, "match_id", "inner").select(
         "*", x.alias("x"), y.alias("y"))
     return located.select(
         F.col("id").alias("event_id"),
@@ -193,6 +207,12 @@ def event_shots(match_events: DataFrame, feed_matches: DataFrame) -> DataFrame:
     )
 
 
+def event_shots(match_events: DataFrame, feed_matches: DataFrame) -> DataFrame:
+    """Every distinct shot of a known tournament match, flattened, with geometry."""
+    shots = distinct_events(match_events, SHOT_EVENT_COLUMNS, is_shot())
+    return shots_with_context(shots, shot_match_context(feed_matches))
+
+
 def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
@@ -348,25 +368,35 @@ def finished_fixtures(api_fixtures: DataFrame) -> DataFrame:
     return api_fixtures.filter(F.col("fixture.status.short").isin(*FINISHED_STATUSES))
 
 
-def fixture_match_columns(items: DataFrame) -> list:
-    """Typed match columns of fixture items (shared by batch and streaming)."""
-    home_goals = F.coalesce(F.col("goals.home").cast("bigint"), F.lit(0).cast("bigint"))
-    away_goals = F.coalesce(F.col("goals.away").cast("bigint"), F.lit(0).cast("bigint"))
+def struct_field(path: str, type_name: str) -> Column:
+    """A nested field of struct columns, by dotted path (already typed)."""
+    del type_name
+    return F.col(path)
+
+
+def fixture_match_columns(get: Callable[[str, str], Column] = struct_field) -> list:
+    """Typed match columns of fixture items (shared by batch and streaming).
+
+    ``get(path, type)`` reads one field of an item by dotted path: struct
+    access for the typed fixture table, a VARIANT lookup for raw API bodies.
+    """
+    home_goals = F.coalesce(get("goals.home", "bigint").cast("bigint"), F.lit(0).cast("bigint"))
+    away_goals = F.coalesce(get("goals.away", "bigint").cast("bigint"), F.lit(0).cast("bigint"))
     return [
-        F.concat(F.lit("fixture_"), F.col("fixture.id").cast("string")).alias("match_id"),
+        F.concat(F.lit("fixture_"), get("fixture.id", "bigint").cast("string")).alias("match_id"),
         F.lit(FIXTURE_FEED).alias("source"),
         F.lit(QUALIFIERS).alias("competition"),
         F.lit(QUALIFIER_YEAR).cast("bigint").alias("year"),
-        parse_iso_instant("fixture.date").alias("match_date"),
-        F.col("teams.home.name").alias("home_team"),
-        F.col("teams.away.name").alias("away_team"),
-        F.col("teams.home.id").alias("home_team_id"),
-        F.col("teams.away.id").alias("away_team_id"),
+        parse_iso_instant(get("fixture.date", "string")).alias("match_date"),
+        get("teams.home.name", "string").alias("home_team"),
+        get("teams.away.name", "string").alias("away_team"),
+        get("teams.home.id", "bigint").cast("bigint").alias("home_team_id"),
+        get("teams.away.id", "bigint").cast("bigint").alias("away_team_id"),
         home_goals.alias("home_goals"),
         away_goals.alias("away_goals"),
         score_result(home_goals, away_goals).alias("home_result"),
-        F.coalesce(F.col("league.round"), F.lit("qualification")).alias("stage"),
-        F.col("fixture.venue.name").alias("stadium"),
+        F.coalesce(get("league.round", "string"), F.lit("qualification")).alias("stage"),
+        get("fixture.venue.name", "string").alias("stadium"),
     ]
 
 
@@ -375,13 +405,13 @@ def conform_fixture_matches(api_fixtures: DataFrame, feed_manifest: DataFrame) -
     manifest = checked_broadcast(
         feed_manifest.select("file_name", "confederation").dropDuplicates(["file_name"]))
     done = finished_fixtures(api_fixtures).join(manifest, "file_name", "left")
-    return done.select(*fixture_match_columns(done), "confederation")
+    return done.select(*fixture_match_columns(), "confederation")
 
 
 def fixture_team_stats(api_fixtures: DataFrame) -> DataFrame:
     """Two team rows per finished fixture: goals and result, statistics null."""
     done = finished_fixtures(api_fixtures)
-    matches = done.select(*fixture_match_columns(done))
+    matches = done.select(*fixture_match_columns())
     nulls = {s: null_of("double" if s in _DOUBLE_STATS else "bigint")
              for s in TEAM_STAT_COLUMNS[12:]}
     home = {"is_home": F.lit(True), "team_id": F.col("home_team_id"),
