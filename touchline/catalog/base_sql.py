@@ -87,13 +87,13 @@ event_shots AS (
 ),
 event_counts AS (
   SELECT CAST(match_id AS VARCHAR) AS match_id, team.id AS team_id,
-         CAST(count_if(type.name = 'Pass') AS BIGINT) AS passes,
-         CAST(count_if(type.name = 'Pass' AND pass.outcome IS NULL) AS BIGINT) AS passes_completed,
-         CAST(count_if(type.name = 'Shot') AS BIGINT) AS shots,
-         CAST(count_if(type.name = 'Shot' AND shot.outcome.name IN ('Goal', 'Saved')) AS BIGINT) AS shots_on_target,
-         CAST(count_if(type.name = 'Pressure') AS BIGINT) AS pressures,
-         CAST(count_if(type.name = 'Duel') AS BIGINT) AS duels,
-         CAST(count_if(type.name = 'Duel' AND duel.outcome.name IN ('Won', 'Success')) AS BIGINT) AS duels_won
+         CAST(count(*) FILTER (WHERE type.name = 'Pass') AS BIGINT) AS passes,
+         CAST(count(*) FILTER (WHERE type.name = 'Pass' AND pass.outcome IS NULL) AS BIGINT) AS passes_completed,
+         CAST(count(*) FILTER (WHERE type.name = 'Shot') AS BIGINT) AS shots,
+         CAST(count(*) FILTER (WHERE type.name = 'Shot' AND shot.outcome.name IN ('Goal', 'Saved')) AS BIGINT) AS shots_on_target,
+         CAST(count(*) FILTER (WHERE type.name = 'Pressure') AS BIGINT) AS pressures,
+         CAST(count(*) FILTER (WHERE type.name = 'Duel') AS BIGINT) AS duels,
+         CAST(count(*) FILTER (WHERE type.name = 'Duel' AND duel.outcome.name IN ('Won', 'Success')) AS BIGINT) AS duels_won
   FROM ev GROUP BY ALL
 ),
 event_sides AS (
@@ -322,9 +322,9 @@ tournament_standings AS (
          avg_duels_won
   FROM (
     SELECT year, team, count(*) AS games,
-           CAST(count_if(result = 'win') AS BIGINT) AS wins,
-           CAST(count_if(result = 'draw') AS BIGINT) AS draws,
-           CAST(count_if(result = 'loss') AS BIGINT) AS losses,
+           CAST(count(*) FILTER (WHERE result = 'win') AS BIGINT) AS wins,
+           CAST(count(*) FILTER (WHERE result = 'draw') AS BIGINT) AS draws,
+           CAST(count(*) FILTER (WHERE result = 'loss') AS BIGINT) AS losses,
            CAST(sum(goals_for) AS BIGINT) AS goals_for,
            CAST(sum(goals_against) AS BIGINT) AS goals_against,
            round_even(CAST(sum(CAST(passes AS DECIMAL(38, 6))) AS DOUBLE) / count(passes) * 10, 0) / 10 AS avg_passes, round_even(CAST(sum(CAST(pass_accuracy AS DECIMAL(38, 6))) AS DOUBLE) / count(pass_accuracy) * 10, 0) / 10 AS avg_pass_accuracy,
@@ -338,9 +338,9 @@ qual_teams AS (
   WHERE team IS NOT NULL AND team <> 'nan'
 ),
 qual_from_stats AS (
-  SELECT team, count(*) AS games, CAST(count_if(result = 'win') AS BIGINT) AS wins,
-         CAST(count_if(result = 'draw') AS BIGINT) AS draws,
-         CAST(count_if(result = 'loss') AS BIGINT) AS losses,
+  SELECT team, count(*) AS games, CAST(count(*) FILTER (WHERE result = 'win') AS BIGINT) AS wins,
+         CAST(count(*) FILTER (WHERE result = 'draw') AS BIGINT) AS draws,
+         CAST(count(*) FILTER (WHERE result = 'loss') AS BIGINT) AS losses,
          CAST(sum(goals_for) AS BIGINT) AS goals_for,
          CAST(sum(goals_against) AS BIGINT) AS goals_against,
          round_even(CAST(sum(CAST(passes AS DECIMAL(38, 6))) AS DOUBLE) / count(passes) * 10, 0) / 10 AS avg_passes, round_even(CAST(sum(CAST(pass_accuracy AS DECIMAL(38, 6))) AS DOUBLE) / count(pass_accuracy) * 10, 0) / 10 AS avg_pass_accuracy,
@@ -356,8 +356,8 @@ qual_sides AS (
   FROM silver_qualifiers
 ),
 qual_from_results AS (
-  SELECT team, count(*) AS games, CAST(count_if(r = 'win') AS BIGINT) AS wins,
-         CAST(count_if(r = 'draw') AS BIGINT) AS draws,
+  SELECT team, count(*) AS games, CAST(count(*) FILTER (WHERE r = 'win') AS BIGINT) AS wins,
+         CAST(count(*) FILTER (WHERE r = 'draw') AS BIGINT) AS draws,
          CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
   FROM qual_sides GROUP BY team
 ),

@@ -234,9 +234,9 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 CLEANING_AUDIT_SQL = with_ctes(BRONZE_CTES, """
 , s AS (
   SELECT count(*) AS n,
-         count_if(x IS NULL OR y IS NULL) AS no_loc,
-         count_if(x IS NOT NULL AND y IS NOT NULL AND play_type IS NOT DISTINCT FROM 'Penalty') AS pen,
-         count_if(x IS NOT NULL AND y IS NOT NULL AND play_type IS DISTINCT FROM 'Penalty'
+         count(*) FILTER (WHERE x IS NULL OR y IS NULL) AS no_loc,
+         count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND play_type IS NOT DISTINCT FROM 'Penalty') AS pen,
+         count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND play_type IS DISTINCT FROM 'Penalty'
                   AND distance > 130) AS far
   FROM event_shots),
 m AS (SELECT count(*) AS n, count(DISTINCT match_id) AS d FROM event_matches)

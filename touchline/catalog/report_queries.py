@@ -80,7 +80,7 @@ def fixture_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 FIXTURE_STATUS_COUNTS_SQL = """
 SELECT f.file_name, any_value(m.confederation) AS confederation, count(*) AS fixtures,
-       count_if(f.fixture.status.short = 'FT') AS finished
+       count(*) FILTER (WHERE f.fixture.status.short = 'FT') AS finished
 FROM api_fixtures f LEFT JOIN feed_manifest m ON m.file_name = f.file_name
 GROUP BY f.file_name
 """
@@ -257,8 +257,8 @@ FROM cells c
 AUC_PAIR_CTES = """,
 s AS (SELECT year, provider_xg AS p, is_goal AS y FROM silver_shots WHERE provider_xg IS NOT NULL),
 scoped AS (SELECT 1 AS scope, year, p, y FROM s UNION ALL SELECT 0, NULL, p, y FROM s),
-counts AS (SELECT scope, year, CAST(count_if(y = 1) AS BIGINT) AS positives,
-                  CAST(count_if(y <> 1) AS BIGINT) AS negatives
+counts AS (SELECT scope, year, CAST(count(*) FILTER (WHERE y = 1) AS BIGINT) AS positives,
+                  CAST(count(*) FILTER (WHERE y <> 1) AS BIGINT) AS negatives
            FROM scoped GROUP BY scope, year),
 pairs AS (
   SELECT pos.scope, pos.year,
@@ -303,7 +303,7 @@ pairs AS (SELECT sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0
           FROM s a JOIN s b ON a.y = 1 AND b.y <> 1)
 SELECT round_even(avg((p - y) * (p - y)) * 10000, 0) / 10000 AS brier,
        round_even(avg(-(y * ln(q) + (1 - y) * ln(1 - q))) * 10000, 0) / 10000 AS log_loss,
-       round_even((SELECT wins FROM pairs) / (count_if(y = 1) * count_if(y <> 1)) * 10000, 0)
+       round_even((SELECT wins FROM pairs) / (count(*) FILTER (WHERE y = 1) * count(*) FILTER (WHERE y <> 1)) * 10000, 0)
          / 10000 AS auc,
        count(*) AS rows, CAST(sum(y) AS BIGINT) AS goals
 FROM s
@@ -316,10 +316,10 @@ def shot_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 SHOT_CLASS_WEIGHTS_SQL = _more(GOLD_CTES, """
-SELECT CAST(count_if(is_goal = 0) AS BIGINT) AS negatives,
-       CAST(count_if(is_goal = 1) AS BIGINT) AS positives,
-       CASE WHEN count_if(is_goal = 1) > 0
-            THEN count_if(is_goal = 0) / count_if(is_goal = 1) END AS positive_weight
+SELECT CAST(count(*) FILTER (WHERE is_goal = 0) AS BIGINT) AS negatives,
+       CAST(count(*) FILTER (WHERE is_goal = 1) AS BIGINT) AS positives,
+       CASE WHEN count(*) FILTER (WHERE is_goal = 1) > 0
+            THEN count(*) FILTER (WHERE is_goal = 0) / count(*) FILTER (WHERE is_goal = 1) END AS positive_weight
 FROM shot_features
 """)
 
