@@ -1,9 +1,12 @@
 """Lazily derived tables of one raw data set.
 
 ``FootballTables`` turns the raw inputs into the bronze, silver and gold
-DataFrames on first use.  Nothing is computed until an action runs; a query
-that needs, say, the tournament standings gets one Spark plan from the raw
-scans to the aggregate, and Catalyst prunes every column it does not use.
+DataFrames on first use.  Most tables stay lazy: a query gets one Spark plan
+from the raw scans to its result, and Catalyst prunes every column it does
+not use.  The silver match, qualifier and team-statistics tables and the two
+standings tables are read by many later tables, several times within one
+plan; they are written once to the reliable checkpoint folder on first use,
+so the raw events are scanned once per session and lineage stays short.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import bronze, gold, silver
-from touchline.operators.common import alias_lookup
+from touchline.operators.common import alias_lookup, materialize
 from touchline.session import use_utc, workspace
 from touchline.sources.raw import RawTables
 
@@ -22,13 +25,25 @@ from touchline.sources.raw import RawTables
 class FootballTables:
     """Bronze, silver and gold tables derived from one set of raw inputs."""
 
+    #: One instance per (session, raw folder): the derived plans are built once
+    #: on the driver and shared by every query of the session.
+    _shared: dict[tuple[int, str], "FootballTables"] = {}
+
     def __init__(self, raw: RawTables):
         self.raw = raw
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str) -> "FootballTables":
+        """The derived tables of the raw Parquet folder ``root``.
+
+        The raw folder is an immutable input, so the instance (and the plans
+        it has built) is reused for later calls in the same session.
+        """
         use_utc(spark)
-        return cls(RawTables.from_parquet(spark, root))
+        key = (id(spark), root.rstrip("/"))
+        if key not in cls._shared:
+            cls._shared[key] = cls(RawTables.from_parquet(spark, root))
+        return cls._shared[key]
 
     # --- lookups -------------------------------------------------------------
     @cached_property
@@ -95,7 +110,8 @@ class FootballTables:
     # --- silver --------------------------------------------------------------
     @cached_property
     def silver_matches(self) -> DataFrame:
-        return silver.silver_matches(self.bronze_matches, self.team_names, self.stage_names)
+        return materialize(silver.silver_matches(self.bronze_matches, self.team_names,
+                                                 self.stage_names))
 
     @cached_property
     def silver_shots(self) -> DataFrame:
@@ -104,12 +120,12 @@ class FootballTables:
 
     @cached_property
     def silver_team_stats(self) -> DataFrame:
-        return silver.silver_team_stats(self.bronze_team_stats, self.team_names,
-                                        self.stage_names)
+        return materialize(silver.silver_team_stats(self.bronze_team_stats, self.team_names,
+                                                    self.stage_names))
 
     @cached_property
     def silver_qualifiers(self) -> DataFrame:
-        return silver.silver_qualifiers(self.bronze_qualifiers, self.team_names)
+        return materialize(silver.silver_qualifiers(self.bronze_qualifiers, self.team_names))
 
     # --- gold ----------------------------------------------------------------
     @cached_property
@@ -126,11 +142,12 @@ class FootballTables:
 
     @cached_property
     def tournament_standings(self) -> DataFrame:
-        return gold.tournament_standings(self.silver_team_stats)
+        return materialize(gold.tournament_standings(self.silver_team_stats))
 
     @cached_property
     def qualifier_standings(self) -> DataFrame:
-        return gold.qualifier_standings(self.silver_qualifiers, self.silver_team_stats)
+        return materialize(gold.qualifier_standings(self.silver_qualifiers,
+                                                    self.silver_team_stats))
 
     @cached_property
     def furthest_stage(self) -> DataFrame:
