@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from touchline.catalog.tables import FootballTables
-from touchline.operators import models
+from touchline.operators import evaluation, models
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
 from touchline.plans import layers, training
 from touchline.sources.layers import read_layer_table
@@ -54,6 +55,21 @@ def test_xg_model_round_trip_and_run_log(spark, workspace):
     assert features == SHOT_FEATURES
     assert sum(v for _, v in models.feature_importances(model, features)) == pytest.approx(1.0)
 
+    # The hold-out calibration covers exactly the test shots, binned as a plain loop would.
+    holdout = {r["event_id"]: r["is_goal"] for r in training.xg_holdout(shots).collect()}
+    assert len(holdout) == metrics["test_rows"]
+    bins: dict[int, list[tuple[float, int]]] = {}
+    for r in first:
+        if r["event_id"] in holdout:
+            k = max(1, math.ceil(r["xg"] * 10 - 1e-12))
+            bins.setdefault(k, []).append((r["xg"], holdout[r["event_id"]]))
+    curve = {r["bin"]: r for r in training.xg_holdout_calibration(shots, model_path).collect()}
+    assert set(curve) == set(bins)
+    for k, members in bins.items():
+        assert curve[k]["rows"] == len(members)
+        assert curve[k]["mean_predicted"] == pytest.approx(sum(p for p, _ in members) / len(members))
+        assert curve[k]["observed_rate"] == pytest.approx(sum(g for _, g in members) / len(members))
+
     before = sorted(training.read_run_log(spark, log).collect())
     training.train_xg_model(shots, model_path, log, SMALL).collect()
     after = training.read_run_log(spark, log)
@@ -76,6 +92,18 @@ def test_outcome_model_probabilities_sum_to_one(spark, workspace):
     cols = ["match_id", "p_loss", "p_draw", "p_win", "predicted_index"]
     assert sorted(pred.select(*cols).collect()) == sorted(again.select(*cols).collect())
 
+    # On the hold-out, the confusion matrix reproduces the job's own accuracy.
+    held = training.outcome_holdout_predictions(rows, om)
+    cells = evaluation.confusion_matrix(held).collect()
+    assert len(cells) == 9
+    total = sum(c["rows"] for c in cells)
+    assert total == metrics["test_rows"]
+    diagonal = sum(c["rows"] for c in cells if c["actual"] == c["predicted"])
+    assert round(diagonal / total, 4) == pytest.approx(metrics["accuracy"])
+    support = {r["class"]: r["support"] for r in evaluation.class_report(held).collect()}
+    for name in om.classes:
+        assert support[name] == sum(c["rows"] for c in cells if c["actual"] == name)
+
 
 def test_rounds_by_patience_stops_after_no_improvement():
     losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 2.9, 3.0]

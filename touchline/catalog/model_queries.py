@@ -55,6 +55,13 @@ def score_shots(spark: SparkSession, root: str) -> DataFrame:
     return training.score_shots(FootballTables.from_parquet(spark, root).shot_features, path)
 
 
+def xg_holdout_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-bin calibration of the trained expected-goals model on the shots it held out."""
+    path = _xg_model(spark, root)
+    return training.xg_holdout_calibration(FootballTables.from_parquet(spark, root).shot_features,
+                                           path)
+
+
 def xg_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The expected-goals model's features ranked by importance."""
     model, features = training.load_xg_model(_xg_model(spark, root))
@@ -92,6 +99,22 @@ def predict_matches(spark: SparkSession, root: str) -> DataFrame:
                        pct["draw"].alias("p_draw"), pct["loss"].alias("p_away"))
 
 
+def _outcome_holdout(spark: SparkSession, root: str) -> DataFrame:
+    om = _outcome_model(spark, root)
+    rows = FootballTables.from_parquet(spark, root).outcome_training_set
+    return training.outcome_holdout_predictions(rows, om)
+
+
+def outcome_holdout_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Actual x predicted counts of the trained outcome model on the matches it held out."""
+    return evaluation.confusion_matrix(_outcome_holdout(spark, root))
+
+
+def outcome_holdout_class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the trained outcome model on its hold-out."""
+    return evaluation.class_report(_outcome_holdout(spark, root))
+
+
 def outcome_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The outcome model's nineteen features ranked by importance (mean over classes)."""
     om = _outcome_model(spark, root)

@@ -97,7 +97,7 @@ def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
     shots = materialize(shot_features)
     weights = evaluation.class_weights(shots, "is_goal").first()
     pw = float(weights["positive_weight"] or 1.0)
-    split = materialize(sampling.stratified_split(_xg_weighted(shots, pw), "event_id", "is_goal"))
+    split = materialize(_xg_split(_xg_weighted(shots, pw)))
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
 
     def fit_main():
@@ -136,6 +136,26 @@ def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
                                  METRIC_SCHEMA)
 
 
+def _xg_split(shots: DataFrame) -> DataFrame:
+    return sampling.stratified_split(shots, "event_id", "is_goal")
+
+
+def xg_holdout(shot_features: DataFrame) -> DataFrame:
+    """The shots the expected-goals job holds out from fitting (its seeded 20 % test part).
+
+    The split depends only on the shot ids, their labels and the seed, so
+    this is the same set of rows the saved model was evaluated on.
+    """
+    return _xg_split(shot_features).filter(F.col("split") == "test").drop("split")
+
+
+def xg_holdout_calibration(shot_features: DataFrame, model_path: str, bins: int = 10) -> DataFrame:
+    """Calibration curve of the saved model on its own hold-out shots."""
+    model, features = load_xg_model(model_path)
+    scored = models.positive_probability(model, xg_holdout(shot_features), features)
+    return evaluation.calibration_curve(scored, "p", "is_goal", bins)
+
+
 def load_xg_model(model_path: str) -> tuple[PipelineModel, list[str]]:
     meta = models.load_json(f"{model_path}/metadata")
     return PipelineModel.load(f"{model_path}/pipeline"), meta["features"]
@@ -180,6 +200,32 @@ def outcome_cross_validation(rows: DataFrame, params: models.BoostParams = OUTCO
     return spark.createDataFrame(out, "fold string, accuracy double, rows bigint")
 
 
+def _outcome_split(training_rows: DataFrame) -> DataFrame:
+    # Training rows carry no id of their own: the hash of the whole row is the split key.
+    keyed = training_rows.withColumn(
+        "_key", F.sha2(F.to_json(F.struct(*training_rows.columns)), 256))
+    return sampling.stratified_split(keyed, "_key", "class_index")
+
+
+def outcome_holdout(training_rows: DataFrame) -> DataFrame:
+    """The matches the outcome job holds out from fitting (its seeded 20 % test part)."""
+    return (_outcome_split(training_rows).filter(F.col("split") == "test")
+            .drop("split", "_key"))
+
+
+def labelled_predictions(om: models.OutcomeModel, rows: DataFrame) -> DataFrame:
+    """Predictions of ``om`` with the actual and predicted class names added."""
+    names = F.array(*[F.lit(c) for c in om.classes])
+    return (om.predict(rows)
+            .withColumn("actual", F.element_at(names, F.col("class_index").cast("int") + 1))
+            .withColumn("predicted", F.element_at(names, F.col("predicted_index").cast("int") + 1)))
+
+
+def outcome_holdout_predictions(training_rows: DataFrame, om: models.OutcomeModel) -> DataFrame:
+    """The saved outcome model's labelled predictions for its own hold-out matches."""
+    return labelled_predictions(om, outcome_holdout(training_rows))
+
+
 def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str,
                         params: models.BoostParams = OUTCOME_PARAMS,
                         patience: int = OUTCOME_PATIENCE) -> DataFrame:
@@ -192,9 +238,7 @@ def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str
     many rounds.
     """
     spark = training_rows.sparkSession
-    rows = training_rows.withColumn(
-        "_key", F.sha2(F.to_json(F.struct(*training_rows.columns)), 256))
-    split = materialize(sampling.stratified_split(rows, "_key", "class_index"))
+    split = materialize(_outcome_split(training_rows))
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     inner = materialize(sampling.stratified_split(train.drop("split"), "_key", "class_index",
                                                   seed=params.seed + 1))
@@ -215,11 +259,7 @@ def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str
     final = models.fit_one_vs_rest(train, MATCH_FEATURES, "class_index", n_classes, params,
                                    weight="weight", rounds=rounds)
     om = models.OutcomeModel(MATCH_FEATURES, OUTCOME_CLASSES, final, rounds)
-    pred = om.predict(test).withColumn(
-        "actual", F.element_at(F.array(*[F.lit(c) for c in OUTCOME_CLASSES]),
-                               F.col("class_index").cast("int") + 1)).withColumn(
-        "predicted", F.element_at(F.array(*[F.lit(c) for c in OUTCOME_CLASSES]),
-                                  F.col("predicted_index").cast("int") + 1))
+    pred = labelled_predictions(om, test)
     m = evaluation.multiclass_metrics(pred).first()
     cv = {r["fold"]: r["accuracy"] for r in cv_rows}
     counts = {r["split"]: r["n"] for r in
