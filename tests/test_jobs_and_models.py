@@ -13,7 +13,7 @@ from touchline.catalog.tables import FootballTables
 from touchline.operators import evaluation, models
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
 from touchline.plans import layers, training
-from touchline.sources.layers import read_layer_table
+from touchline.sources.layers import read_layer_table, write_layer_table
 
 SMALL = models.BoostParams(rounds=4, max_depth=3, learning_rate=0.3, subsample=0.8,
                            feature_fraction=0.8, min_rows_per_leaf=2, seed=42)
@@ -109,3 +109,15 @@ def test_rounds_by_patience_stops_after_no_improvement():
     losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 2.9, 3.0]
     assert models.rounds_by_patience(losses, patience=3) == 3
     assert models.rounds_by_patience(losses, patience=10) == 8
+
+
+def test_empty_layer_table_is_typed_or_kept_on_request(spark):
+    out = tempfile.mkdtemp(prefix="layer-empty-")
+    full = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    empty = full.filter(F.col("id") < 0)
+    assert write_layer_table(full, out, "silver", "t") == 2
+    assert write_layer_table(empty, out, "silver", "t", skip_empty=True) == 0
+    assert sorted(read_layer_table(spark, out, "silver", "t").collect()) == sorted(full.collect())
+    assert write_layer_table(empty, out, "silver", "t") == 0
+    kept = read_layer_table(spark, out, "silver", "t")
+    assert kept.count() == 0 and kept.schema == full.schema

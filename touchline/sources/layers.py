@@ -13,13 +13,18 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
-def write_layer_table(df: DataFrame, root: str, layer: str, table: str) -> int:
+def write_layer_table(df: DataFrame, root: str, layer: str, table: str,
+                      skip_empty: bool = False) -> int:
     """Overwrite ``<root>/<layer>/<table>`` with ``df``; return the row count.
 
     The table is written once and counted from the written files, so the
-    plan that produced it runs only once.
+    plan that produced it runs only once.  An empty result is written as a
+    typed empty table, unless ``skip_empty`` is set: then the table already
+    there is kept and 0 is returned.
     """
     path = layer_path(root, layer, table)
+    if skip_empty and df.isEmpty():
+        return 0
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
