@@ -206,3 +206,39 @@ def test_exact_silhouette_matches_brute_force(spark):
     r = clustering.silhouette(df, ["f1", "f2"]).first()
     assert r["method"] == "exact"
     assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
+
+
+def _silhouette_points(spark):
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal(0, 1, (40, 3)), rng.normal(3, 1, (35, 3)), [[9.0, 9.0, 9.0]],
+                   rng.normal(-4, 1, (20, 3))])
+    labels = np.array([0] * 40 + [1] * 35 + [2] + [3] * 20)  # cluster 2 is a singleton
+    df = spark.createDataFrame(
+        [(f"t{i}", int(c), *map(float, row)) for i, (c, row) in enumerate(zip(labels, x))],
+        "team string, cluster bigint, f1 double, f2 double, f3 double")
+    return df, x, labels
+
+
+def test_blocked_silhouette_matches_brute_force(spark):
+    df, x, labels = _silhouette_points(spark)
+    # Blocks of 7 points split the 96 points over many query and reference blocks.
+    r = clustering.silhouette(df, ["f1", "f2", "f3"], block_points=7).first()
+    assert r["method"] == "exact"
+    assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
+
+
+def test_silhouette_estimate_with_whole_clusters_as_reference_is_exact(spark):
+    df, x, labels = _silhouette_points(spark)
+    # Every cluster fits in the reference set, so the estimate sees every pair.
+    r = clustering.silhouette(df, ["f1", "f2", "f3"], exact_limit=10, reference_points=50,
+                              block_points=16).first()
+    assert r["method"] == "estimate"
+    assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
+
+
+def test_silhouette_estimate_is_close_with_partial_reference(spark):
+    df, x, labels = _silhouette_points(spark)
+    r = clustering.silhouette(df, ["f1", "f2", "f3"], exact_limit=10, reference_points=15,
+                              block_points=16).first()
+    assert r["method"] == "estimate"
+    assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=0.1)
