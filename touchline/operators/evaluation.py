@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import round_half_even
 from touchline.functions.core import null_of
-from touchline.operators.common import checked_broadcast
+from touchline.operators.common import broadcast_one_row, checked_broadcast
 from touchline.operators.scan import running_totals
 
 #: Probabilities are clipped to [EPS, 1 - EPS] before taking logarithms.
@@ -104,7 +104,7 @@ def binary_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col(label)).cast("bigint").alias("goals"))
     auc = roc_auc(rows, score, label).select("auc", F.lit(1).alias("_k"))
-    return base.withColumn("_k", F.lit(1)).join(F.broadcast(auc), "_k", "left").select(
+    return base.withColumn("_k", F.lit(1)).join(broadcast_one_row(auc), "_k", "left").select(
         round_half_even("brier", 4).alias("brier"),
         round_half_even("log_loss", 4).alias("log_loss"),
         round_half_even("auc", 4).alias("auc"), "rows", "goals")

@@ -22,7 +22,7 @@ from touchline.functions import (
     stage_rank,
 )
 from touchline.operators.bronze import EVENT_FEED, FIXTURE_FEED, QUALIFIER_YEAR, RESULTS_CSV
-from touchline.operators.common import checked_broadcast
+from touchline.operators.common import broadcast_one_row, checked_broadcast
 from touchline.operators.silver import SILVER_MATCH_COLUMNS, team_perspective
 
 #: Region given to a team the region table does not list.
@@ -356,7 +356,7 @@ def pairing_features(standings: DataFrame, qual_standings: DataFrame) -> DataFra
     any tournament) paired by an equi-join on the edition year.
     """
     latest = standings.agg(F.max("year").alias("year"))
-    teams = standings.join(F.broadcast(latest), "year", "inner")
+    teams = standings.join(broadcast_one_row(latest), "year", "inner")
     qual = qual_standings.select(F.col("team").alias("q_team"),
                                  F.col("points_pct").alias("q_pct"))
     sides = teams.join(qual, teams["team"] == qual["q_team"], "left").select(
