@@ -8,6 +8,8 @@ files, not from the plan that produced them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,6 +32,20 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, REPORT_SCHEMA)
 
 
+def _write_tables(tables: list[tuple[str, DataFrame]], out_root: str,
+                  layer: str) -> list[tuple[str, int]]:
+    """Write independent tables of one layer as concurrent Spark jobs.
+
+    Each table is a separate job; submitting them together from driver
+    threads lets the scheduler fill free executor slots with the stages of
+    one table while another is still running.  Counts keep the given order.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [(name, pool.submit(write_layer_table, df, out_root, layer, name))
+                   for name, df in tables]
+        return [(name, f.result()) for name, f in futures]
+
+
 def build_bronze(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
     """Raw match, event, CSV and fixture inputs -> four typed bronze tables."""
     use_utc(spark)
@@ -42,8 +58,7 @@ def build_bronze(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame
         "team_stats": bronze.bronze_team_stats(raw.match_events, raw.feed_matches,
                                                raw.csv_results, raw.api_fixtures),
     }
-    counts = [(name, write_layer_table(tables[name], out_root, "bronze", name))
-              for name in BRONZE_TABLES]
+    counts = _write_tables([(name, tables[name]) for name in BRONZE_TABLES], out_root, "bronze")
     return _report(spark, counts)
 
 
@@ -63,8 +78,7 @@ def build_silver(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame
         "team_stats": silver.silver_team_stats(b("team_stats"), names["team"], names["stage"]),
         "qualifiers": silver.silver_qualifiers(b("qualifiers"), names["team"]),
     }
-    counts = [(name, write_layer_table(tables[name], out_root, "silver", name))
-              for name in SILVER_TABLES]
+    counts = _write_tables([(name, tables[name]) for name in SILVER_TABLES], out_root, "silver")
     return _report(spark, counts)
 
 
@@ -78,17 +92,15 @@ def build_gold(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
     matches, qualifiers, stats, shots = s("matches"), s("qualifiers"), s("team_stats"), s("shots")
     teams = silver.distinct_teams(matches, qualifiers)
     regions = read_raw_table(spark, raw_root, "team_regions")
-    counts = []
     # Standings feed the match features, so they are written first and the
     # features are built from the written tables.
-    for name, df in [
+    counts = _write_tables([
         ("teams", gold.team_dimension(teams, regions)),
         ("match_facts", gold.match_facts(matches, stats)),
         ("tournament_standings", gold.tournament_standings(stats)),
         ("qualifier_standings", gold.qualifier_standings(qualifiers, stats)),
         ("shot_features", gold.shot_features(shots)),
-    ]:
-        counts.append((name, write_layer_table(df, out_root, "gold", name)))
+    ], out_root, "gold")
     features = gold.tournament_match_features(
         matches, read_layer_table(spark, out_root, "gold", "tournament_standings"),
         read_layer_table(spark, out_root, "gold", "qualifier_standings"))
