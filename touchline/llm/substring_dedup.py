@@ -33,13 +33,13 @@ from touchline.llm.sketch import LOG_CELLS, repeat_sketch
 from touchline.llm.spans import FOUND_SCHEMA, KEY, covered, cut_repeats, found_rows, keyed
 from touchline.llm.storage import shuffle_partitions
 from touchline.llm.text import (
-    binary_rows, byte_sums, mix, span_hashes, text_bytes, text_chunks, window_starts)
+    binary_rows, byte_sums, mix, sliding_minimum, span_hashes, text_bytes, text_chunks, window_starts)
 
 #: Bytes in a repeated string.
 WIDTH = 200
 #: Bytes in an anchor.
 GRAM = 32
-_FLUSH_BYTES = 24 << 20
+_FLUSH_BYTES = 12 << 20
 _PACKED = "bucket int, numbers binary, data binary"
 #: One string of the collection: text key, first window, anchor distance,
 #: number of windows, and how the row is to be read.
@@ -49,14 +49,6 @@ _ONCE, _TWICE, _SETTLED = 0, 1, 2
 _PAD = 0xFF  # never occurs in UTF-8
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    step = 1
-    while step * 2 <= width:
-        values = np.minimum(values[:-step], values[step:])
-        step *= 2
-    return np.minimum(values[:len(values) - (width - step)], values[width - step:])
-
-
 def anchored_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: first start, count, anchor, prefix sums of the bytes."""
     starts = window_starts(offsets, width)
@@ -66,7 +58,7 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple
     places = np.arange(len(data) - GRAM + 1)
     grams = span_hashes(sums, places, places + GRAM)
     grams = grams & np.uint64(0xFFFFFFFF00000000) | places.astype(np.uint64)
-    anchors = _sliding_minimum(grams, width - GRAM + 1)[starts] & np.uint64(0xFFFFFFFF)
+    anchors = sliding_minimum(grams, width - GRAM + 1)[starts] & np.uint64(0xFFFFFFFF)
     anchors = anchors.astype(np.int64)
     cuts = np.flatnonzero(np.concatenate(
         [[True], (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)]))
@@ -201,8 +193,8 @@ def _sorted_repeats(width: int):
             sizes = rows["count"].astype(np.int64) + width - 1
             first = reach - rows["before"].astype(np.int64)
             columns = np.full((reach + width, len(rows)), _PAD, np.uint8)
-            within = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            columns[within + np.repeat(first, sizes), np.repeat(np.arange(len(rows)), sizes)] = data
+            for k, (a, n, text) in enumerate(zip(first, sizes, np.split(data, np.cumsum(sizes)[:-1]))):
+                columns[a:a + n, k] = text
             last = first + rows["count"] - 1
             for place, hits in repeated_columns(columns, width, reach):
                 hits = hits[(first[hits] <= place) & (place <= last[hits])]

@@ -116,6 +116,15 @@ def windows(items: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     return starts, span_hashes(prefix_sums(items), starts, starts + width)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every ``width`` consecutive values."""
+    step = 1
+    while step * 2 <= width:
+        values = np.minimum(values[:-step], values[step:])
+        step *= 2
+    return np.minimum(values[:len(values) - (width - step)], values[width - step:])
+
+
 def binary_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """A binary column whose rows hold ``counts`` consecutive items of ``values``."""
     ends = np.zeros(len(counts) + 1, np.int64)

@@ -6,13 +6,13 @@ another) is removed; windows are judged on the input, so all copies go.
 
 1. Each partition sketches its window hashes; the merged count-min sketch
    tells which windows may occur more than once.
-2. Only those windows are shuffled by hash and counted exactly.  Repeats
+2. Only those windows are shuffled, by a landmark that equal windows have in
+   common, and counted exactly by hash.  Repeats
    within one task are settled there and leave it as a single hash, so a
    passage that a third of all texts share stays a few rows per task.
 3. The repeated positions return to their texts and the words are cut out.
 
-Windows are compared by 64-bit hashes within buckets drawn by an independent
-hash, which adds the bucket's bits to the comparison.
+Windows count as equal when their 64-bit hashes and their buckets agree.
 """
 
 from __future__ import annotations
@@ -29,10 +29,13 @@ from touchline.llm.sketch import LOG_CELLS, repeat_sketch
 from touchline.llm.spans import FOUND_SCHEMA, covered, cut_repeats, found_rows, keyed
 from touchline.llm.storage import shuffle_partitions
 from touchline.llm.text import (
-    from_planes, mix, planes, text_bytes, text_chunks, windows, word_hashes)
+    from_planes, mix, planes, prefix_sums, sliding_minimum, span_hashes, text_bytes, text_chunks,
+    windows, word_hashes)
 
 #: Words in a window.
 WIDTH = 35
+#: Words whose smallest hash in a window names its bucket.
+LANDMARK_WORDS = 4
 _FLUSH_WINDOWS = 3_000_000
 _PACKED = "bucket int, keys binary, counts binary, positions binary, hashes binary, twice binary"
 
@@ -46,7 +49,7 @@ def _window_hashes(width: int):
 
 
 def pack_candidates(keys: np.ndarray, positions: np.ndarray, hashes: np.ndarray,
-                    buckets: int) -> pa.RecordBatch:
+                    bucket: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Candidates of one task by bucket; repeats among them are settled here.
 
     ``keys`` and ``positions`` are ascending runs.  ``twice`` holds the hashes
@@ -59,13 +62,12 @@ def pack_candidates(keys: np.ndarray, positions: np.ndarray, hashes: np.ndarray,
     again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
     settled = np.zeros(len(hashes), bool)
     settled[order[again]] = True
-    twice = np.unique(ranked[again])
-    bucket = (mix(hashes, 7) % np.uint64(buckets)).astype(np.int32)
-    bucket[settled] = (positions[settled] // 64 + keys[settled] % buckets) % buckets
+    once = order[np.flatnonzero(np.concatenate([same, [False]]) & ~np.concatenate([[False], same]))]
+    twice, home = hashes[once], bucket[once]
+    bucket = np.where(settled, (positions // 256 + keys % buckets) % buckets, bucket)
     hashes = np.where(settled, np.uint64(0), hashes)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    home = (mix(twice, 7) % np.uint64(buckets)).astype(np.int32)
     twice = twice[np.argsort(home, kind="stable")]
     ends = np.searchsorted(np.sort(home), np.arange(buckets + 1))
     rows = []
@@ -81,17 +83,31 @@ def pack_candidates(keys: np.ndarray, positions: np.ndarray, hashes: np.ndarray,
         ["bucket", "keys", "counts", "positions", "hashes", "twice"])
 
 
+def _landmarks(items: np.ndarray, width: int) -> np.ndarray:
+    """Smallest hash of a few consecutive words in the window from each word on.
+
+    Neighbouring windows mostly have the same one, so they meet in one bucket.
+    """
+    few = min(LANDMARK_WORDS, width)
+    places = np.arange(len(items) - few + 1)
+    return sliding_minimum(span_hashes(prefix_sums(items), places, places + few), width - few + 1)
+
+
 def _candidates(width: int, sketch, buckets: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in text_chunks(batches, "_text"):
             items, offsets = word_hashes(*text_bytes(batch["_text"]))
             starts, hashes = windows(items, offsets, width)
+            if not len(starts):
+                continue
+            landmarks = _landmarks(items, width)
             picked = np.flatnonzero(sketch.value.maybe_repeated(hashes))
             starts = starts[picked]
             row = np.searchsorted(offsets, starts, "right") - 1
             keys = np.asarray(batch["_text_key"], dtype=np.int64)
-            held.append((keys[row], starts - offsets[row], hashes[picked]))
+            bucket = (mix(landmarks[starts], 7) % np.uint64(buckets)).astype(np.int64)
+            held.append((keys[row], starts - offsets[row], hashes[picked], bucket))
             count += len(picked)
             if count >= _FLUSH_WINDOWS:
                 yield pack_candidates(*map(np.concatenate, zip(*held)), buckets)
