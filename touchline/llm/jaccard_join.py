@@ -273,6 +273,19 @@ def _block_pairs(members: DataFrame, pairs, keep=None) -> DataFrame:
         "shared")
 
 
+def one_per_component(df: DataFrame, text_column: str = "text", width: int = WIDTH,
+                      percent: int = PERCENT) -> DataFrame:
+    """``df`` with one row of every group of similar texts.
+
+    Rows without words are in no group and stay; of rows equal in every column
+    one stays.
+    """
+    keyed = df.withColumn("_row", F.xxhash64(*df.columns))
+    found = jaccard_components(keyed, "_row", text_column, width, percent)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return jaccard_components(spark.read.parquet(f"{root}/documents.parquet"))

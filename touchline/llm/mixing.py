@@ -120,6 +120,22 @@ def mix_sources(df: DataFrame, text_column: str = "text", source_column: str = "
         *df.columns, "size", "source_size", "target", "taken")
 
 
+def mixed_rows(df: DataFrame, text_column: str = "text", source_column: str = "source",
+               id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The rows of ``df`` as often as the mix takes them, to the nearest whole text.
+
+    A row appears twice, once or not at all; one without words not at all.
+    All columns of ``df`` stay as they are.
+    """
+    slim = df.select(*dict.fromkeys([id_column, source_column, text_column]))
+    key = F.xxhash64(id_column, source_column, text_column)
+    times = (mix_sources(slim, text_column, source_column, id_column, seed)
+             .where("size > 0").groupBy(key.alias("_row"))
+             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")))
+    return (df.withColumn("_row", key).join(times.where("_times > 0"), "_row")
+            .withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*df.columns))
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix takes."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
