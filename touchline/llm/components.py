@@ -16,8 +16,8 @@ def components(edges: DataFrame) -> DataFrame:
     smallest it knows, until nothing moves.  Rounds grow with the logarithm of
     the longest path.  Self-edges name nodes without links.
     """
-    nodes = edges
-    edges = stored(edges.where("a <> b").distinct())
+    nodes = stored(edges.distinct())
+    edges = nodes.where("a <> b")
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
-from touchline.llm.sketch import LOG_CELLS, repeat_sketch
-from touchline.llm.storage import shuffle_partitions, stored
+from touchline.llm.sketch import repeat_sketch
+from touchline.llm.storage import lookup, shuffle_partitions, stored
 from touchline.llm.text import (
     binary_rows, mix, prefix_sums, span_hashes, text_bytes, text_chunks, word_hashes)
 
 WIDTH = 5
 PERCENT = 75
+#: Size of the sketch; most of a set has to look repeated, so a rough one does.
+LOG_CELLS = 27
 #: Sets that meet in one task.
 BLOCK = 1000
 
@@ -230,7 +232,7 @@ def components_of_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
     spread = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks"))
     clusters = stored(clusters.join(spread, "cluster").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-    members = known.select("node", "n_shingles", "shared").join(clusters, "node")
+    members = known.select("node", "n_shingles", "shared").join(lookup(clusters), "node")
     tasks = 4 * shuffle_partitions(sets)
 
     small = members.where("blocks = 1").select(

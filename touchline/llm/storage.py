@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.session import checkpoint_dir
 
@@ -22,5 +23,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a narrow lookup table that every task may hold.
+LOOKUP_ROWS = 1_000_000
+
+
+def lookup(df: DataFrame, most: int = LOOKUP_ROWS) -> DataFrame:
+    """Broadcast a stored table of a few numbers a row if it is short enough.
+
+    A longer one is joined by shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.sketch import LOG_CELLS, repeat_sketch
+from touchline.llm.sketch import repeat_sketch
 from touchline.llm.spans import FOUND_SCHEMA, KEY, covered, cut_repeats, found_rows, keyed
 from touchline.llm.storage import shuffle_partitions
 from touchline.llm.text import (
@@ -39,6 +39,8 @@ from touchline.llm.text import (
 WIDTH = 200
 #: Bytes in an anchor.
 GRAM = 32
+#: Size of the sketch; anchors are about a hundredth of all bytes.
+LOG_CELLS = 27
 _FLUSH_BYTES = 12 << 20
 _PACKED = "bucket int, numbers binary, data binary"
 #: One string of the collection: text key, first window, anchor distance,
