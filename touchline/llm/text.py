@@ -136,7 +136,7 @@ def binary_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 def planes(values: np.ndarray) -> bytes:
     """The integers byte plane by byte plane, which shuffle compression shrinks well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def from_planes(data: bytes, dtype: type) -> np.ndarray:
