@@ -230,7 +230,7 @@ def test_blocked_silhouette_matches_brute_force(spark):
 def test_silhouette_estimate_with_whole_clusters_as_reference_is_exact(spark):
     df, x, labels = _silhouette_points(spark)
     # Every cluster fits in the reference set, so the estimate sees every pair.
-    r = clustering.silhouette(df, ["f1", "f2", "f3"], exact_limit=10, reference_points=50,
+    r = clustering.silhouette(df, ["f1", "f2", "f3"], estimate=True, reference_points=50,
                               block_points=16).first()
     assert r["method"] == "estimate"
     assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
@@ -238,7 +238,7 @@ def test_silhouette_estimate_with_whole_clusters_as_reference_is_exact(spark):
 
 def test_silhouette_estimate_is_close_with_partial_reference(spark):
     df, x, labels = _silhouette_points(spark)
-    r = clustering.silhouette(df, ["f1", "f2", "f3"], exact_limit=10, reference_points=15,
+    r = clustering.silhouette(df, ["f1", "f2", "f3"], estimate=True, reference_points=15,
                               block_points=16).first()
     assert r["method"] == "estimate"
     assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=0.1)

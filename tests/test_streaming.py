@@ -73,8 +73,9 @@ def test_event_ingest_equals_batch_shots_with_repeated_files(spark):
     late = events.filter((F.col("event_index") > 1500) | F.col("event_index").isNull())
     for part in (early, late, early):  # the early files land a second time
         part.write.mode("append").parquet(landing)
-        _run(ingest.start_event_ingest(spark, landing, feed, sink, ckpt))
-    got = ingest.read_sink(spark, sink, ingest.event_ingest_schema(spark, feed))
+        _run(ingest.start_event_ingest(spark, landing, sink, ckpt))
+    assert ingest.ingested_shots(spark, sink, feed.limit(0)).isEmpty()
+    got = ingest.ingested_shots(spark, sink, feed)  # the matches are known only now
     expected = bronze.event_shots(events, feed)
     assert got.count() == got.select("event_id").distinct().count()
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())

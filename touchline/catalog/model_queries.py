@@ -82,9 +82,11 @@ def outcome_cross_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _outcome_model(spark: SparkSession, root: str) -> models.OutcomeModel:
+    """The saved outcome model; without one, it is fitted and saved first."""
     p = _paths(spark, root)
     if not _exists(spark, f"{p['outcome']}/metadata"):
-        train_outcome_model(spark, root).collect()
+        rows = FootballTables.from_parquet(spark, root).outcome_training_set
+        training.fit_outcome_model(rows)[0].save(p["outcome"], {"version": training.MODEL_VERSION})
     return models.OutcomeModel.load(p["outcome"])
 
 

@@ -15,6 +15,7 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import bronze, gold, silver
 from touchline.operators.common import alias_lookup, materialize
@@ -22,12 +23,20 @@ from touchline.session import use_utc, workspace
 from touchline.sources.raw import RawTables
 
 
+def _file_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a Parquet file below ``root`` does; reads no contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(root))
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length")
+                                               .cast("decimal(38,0)"))).first())
+
+
 class FootballTables:
     """Bronze, silver and gold tables derived from one set of raw inputs."""
 
-    #: One instance per (session, raw folder): the derived plans are built once
-    #: on the driver and shared by every query of the session.
-    _shared: dict[tuple[int, str], "FootballTables"] = {}
+    #: One instance per (session, raw folder), with the state of the folder's
+    #: files that it was built from.
+    _shared: dict[tuple[str, str], tuple[tuple, "FootballTables"]] = {}
 
     def __init__(self, raw: RawTables):
         self.raw = raw
@@ -36,14 +45,15 @@ class FootballTables:
     def from_parquet(cls, spark: SparkSession, root: str) -> "FootballTables":
         """The derived tables of the raw Parquet folder ``root``.
 
-        The raw folder is an immutable input, so the instance (and the plans
-        it has built) is reused for later calls in the same session.
+        The instance (and the plans it has built) is reused for later calls in
+        the same session, until a file is added, removed or changed.
         """
         use_utc(spark)
-        key = (id(spark), root.rstrip("/"))
-        if key not in cls._shared:
-            cls._shared[key] = cls(RawTables.from_parquet(spark, root))
-        return cls._shared[key]
+        key = (spark.sparkContext.applicationId, root.rstrip("/"))
+        state = _file_state(spark, root)
+        if cls._shared.get(key, (None,))[0] != state:
+            cls._shared[key] = state, cls(RawTables.from_parquet(spark, root))
+        return cls._shared[key][1]
 
     # --- lookups -------------------------------------------------------------
     @cached_property

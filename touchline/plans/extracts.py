@@ -17,5 +17,7 @@ def write_qualifier_csv(csv_results: DataFrame, path: str) -> DataFrame:
     """
     lines = qualifier_csv_lines(csv_results)
     (lines.write.mode("overwrite")
-     .option("header", True).option("emptyValue", '""').csv(path))
+     .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    .option("emptyValue", '""').csv(path))
     return lines

@@ -27,6 +27,8 @@ XG_PARAMS = models.BoostParams(rounds=300, max_depth=4, learning_rate=0.05, subs
 OUTCOME_PARAMS = models.BoostParams(rounds=500, max_depth=4, learning_rate=0.05, subsample=0.8,
                                     feature_fraction=0.8, min_rows_per_leaf=5, seed=42)
 OUTCOME_PATIENCE = 50
+#: Lengths of the first fits that the search for the number of rounds tries.
+SEARCH_ROUNDS = (64, 128, 256)
 OUTCOME_CLASSES = ["loss", "draw", "win"]
 FOLDS = 5
 
@@ -226,10 +228,26 @@ def outcome_holdout_predictions(training_rows: DataFrame, om: models.OutcomeMode
     return labelled_predictions(om, outcome_holdout(training_rows))
 
 
-def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str,
-                        params: models.BoostParams = OUTCOME_PARAMS,
-                        patience: int = OUTCOME_PATIENCE) -> DataFrame:
-    """Fit the three-class outcome model with early stopping; evaluate, save and log it.
+def _search_rounds(fit_part: DataFrame, valid_part: DataFrame, params: models.BoostParams,
+                   patience: int) -> int:
+    """Rounds chosen by early stopping, from fits of growing length.
+
+    A longer fit starts with the trees of a shorter one, so a shorter one that
+    already shows ``patience`` rounds without gain settles the choice.
+    """
+    for rounds in sorted({min(r, params.rounds) for r in (*SEARCH_ROUNDS, params.rounds)}):
+        probes = models.fit_one_vs_rest(fit_part, MATCH_FEATURES, "class_index",
+                                        len(OUTCOME_CLASSES), params, weight="weight", rounds=rounds)
+        losses = models.validation_losses(probes, valid_part, MATCH_FEATURES, "class_index")
+        best = models.rounds_by_patience(losses, patience)
+        if best + patience <= rounds:
+            break
+    return best
+
+
+def fit_outcome_model(training_rows: DataFrame, params: models.BoostParams = OUTCOME_PARAMS,
+                      patience: int = OUTCOME_PATIENCE) -> tuple[models.OutcomeModel, DataFrame]:
+    """Fit the three-class outcome model with early stopping; also returns the split rows.
 
     The number of rounds is chosen on a validation set carved (stratified,
     seed 43) from the training rows: the summed one-vs-rest validation loss
@@ -237,29 +255,28 @@ def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str
     improvement; the final model is refitted on all training rows with that
     many rounds.
     """
-    spark = training_rows.sparkSession
     split = materialize(_outcome_split(training_rows))
-    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    train = split.filter(F.col("split") == "train")
     inner = materialize(sampling.stratified_split(train.drop("split"), "_key", "class_index",
                                                   seed=params.seed + 1))
     fit_part = inner.filter(F.col("split") == "train")
     valid_part = inner.filter(F.col("split") == "test")
-    n_classes = len(OUTCOME_CLASSES)
+    rounds = _search_rounds(fit_part, valid_part, params, patience)
+    final = models.fit_one_vs_rest(train, MATCH_FEATURES, "class_index", len(OUTCOME_CLASSES),
+                                   params, weight="weight", rounds=rounds)
+    return models.OutcomeModel(MATCH_FEATURES, OUTCOME_CLASSES, final, rounds), split
 
-    def search():
-        probes = models.fit_one_vs_rest(fit_part, MATCH_FEATURES, "class_index", n_classes,
-                                        params, weight="weight")
-        losses = models.validation_losses(probes, valid_part, MATCH_FEATURES, "class_index")
-        return models.rounds_by_patience(losses, patience)
-
-    def cross_validate():
-        return outcome_cross_validation(training_rows, params).collect()
 
-    rounds, cv_rows = models.run_parallel([search, cross_validate], 2)
-    final = models.fit_one_vs_rest(train, MATCH_FEATURES, "class_index", n_classes, params,
-                                   weight="weight", rounds=rounds)
-    om = models.OutcomeModel(MATCH_FEATURES, OUTCOME_CLASSES, final, rounds)
-    pred = labelled_predictions(om, test)
+def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str,
+                        params: models.BoostParams = OUTCOME_PARAMS,
+                        patience: int = OUTCOME_PATIENCE) -> DataFrame:
+    """Fit and cross-validate the outcome model; evaluate, save and log it."""
+    spark = training_rows.sparkSession
+    (om, split), cv_rows = models.run_parallel([
+        lambda: fit_outcome_model(training_rows, params, patience),
+        lambda: outcome_cross_validation(training_rows, params).collect()], 2)
+    rounds = om.rounds
+    pred = labelled_predictions(om, split.filter(F.col("split") == "test"))
     m = evaluation.multiclass_metrics(pred).first()
     cv = {r["fold"]: r["accuracy"] for r in cv_rows}
     counts = {r["split"]: r["n"] for r in

@@ -8,12 +8,13 @@ bodies parse to null instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.core import null_of
-from touchline.operators.common import desc, keep_first
+from touchline.operators.common import desc, keep_first, materialize
 
 #: Deepest level visited by the structure profile (the root is level 0).
 PROFILE_DEPTH = 3
@@ -67,12 +68,25 @@ def latest_per_path(payloads: DataFrame) -> DataFrame:
 def land_raw_payloads(payloads: DataFrame, table_path: str) -> DataFrame:
     """Store the latest copy of each file, partitioned by pull date and kind.
 
-    Only the partitions present in ``payloads`` are replaced (dynamic
-    partition overwrite), so landing the same files again changes nothing
-    and other days stay as they are.  Returns the stored table.
+    The partitions that ``payloads`` touches are merged with what they hold
+    and written anew (dynamic partition overwrite): a file landed again
+    replaces its earlier copy, and all other files stay.  Returns the stored
+    table.
     """
     spark = payloads.sparkSession
-    latest = latest_per_path(payloads).select("path", "pull_date", "kind", "landed_at", "body")
+    columns = ["path", "pull_date", "kind", "landed_at", "body"]
+    latest = payloads.select(*columns)
+    try:
+        held = spark.read.parquet(table_path).select(*columns)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        touched = latest.select("pull_date", "kind").distinct()
+        latest = latest.unionByName(held.join(touched, ["pull_date", "kind"], "left_semi"))
+        # The merged rows must not depend on the files that the write replaces.
+        latest = materialize(latest)
+    latest = latest_per_path(latest).select(*columns)
     (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pull_date", "kind").parquet(table_path))
     schema = T.StructType([

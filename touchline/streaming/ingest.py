@@ -9,11 +9,12 @@ files and both restartable from their checkpoint:
   processed once because the file source records which files each batch
   read), so its cost per trigger is the size of the new files only.
 * ``start_event_ingest``: landed event rows are cut to shots, deduplicated
-  on the event id in the streaming state store and joined to the match
-  context read whole from the feed's match records; the shots are appended
-  to the bronze shots table.  The state holds one key per distinct shot id,
-  spread over the shuffle partitions, so an id seen again in any later file
-  adds nothing.
+  on the event id in the streaming state store and appended to a table of
+  shot events.  The state holds one key per distinct shot id, spread over the
+  shuffle partitions, so an id seen again in any later file adds nothing.
+  ``ingested_shots`` reads the table as bronze shots with the match context
+  known by then, so shots that land before their match are kept and appear
+  with it.
 
 Both sinks are Parquet file sinks: the sink's own commit log makes the
 appended rows exactly-once across restarts and retried batches, and readers
@@ -94,25 +95,20 @@ def start_fixture_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
                   "fixture_ingest", available_now)
 
 
-def start_event_ingest(spark: SparkSession, landing_dir: str, feed_matches: DataFrame,
-                       target_dir: str, checkpoint_dir: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Append the shots of newly landed event rows to the bronze shots table.
+def start_event_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
+                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append the shots of newly landed event rows to the table of shot events.
 
-    ``landing_dir`` receives match_events rows as Parquet files;
-    ``feed_matches`` is the feed's match records, read whole as the static
-    side of a stream-static join (broadcast after a size check).  Shots are
+    ``landing_dir`` receives match_events rows as Parquet files.  Shots are
     deduplicated on the event id across all batches through the streaming
-    state store before the join.
+    state store, whether or not their match is known yet.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     events = _file_stream(spark, landing_dir, MATCH_EVENTS)
     shots = (events.filter(bronze.is_shot()).select(*bronze.SHOT_EVENT_COLUMNS)
              .dropDuplicates(["id"]))
-    context = checked_broadcast(bronze.shot_match_context(feed_matches))
-    rows = bronze.shots_with_context(shots, context)
-    return _start(rows, target_dir, checkpoint_dir, "event_ingest", available_now)
+    return _start(shots, target_dir, checkpoint_dir, "event_ingest", available_now)
 
 
 def fixture_ingest_schema(spark: SparkSession):
@@ -121,10 +117,15 @@ def fixture_ingest_schema(spark: SparkSession):
     return finished_fixture_rows(empty).select(*FIXTURE_INGEST_COLUMNS).schema
 
 
-def event_ingest_schema(spark: SparkSession, feed_matches: DataFrame):
-    """Schema of the bronze shots table written by the event ingest."""
-    empty = spark.createDataFrame([], MATCH_EVENTS).select(*bronze.SHOT_EVENT_COLUMNS)
-    return bronze.shots_with_context(empty, bronze.shot_match_context(feed_matches)).schema
+def event_ingest_schema(spark: SparkSession):
+    """Schema of the table of shot events written by the event ingest."""
+    return spark.createDataFrame([], MATCH_EVENTS).select(*bronze.SHOT_EVENT_COLUMNS).schema
+
+
+def ingested_shots(spark: SparkSession, target_dir: str, feed_matches: DataFrame) -> DataFrame:
+    """Bronze shots of all ingested events whose match ``feed_matches`` holds."""
+    shots = read_sink(spark, target_dir, event_ingest_schema(spark))
+    return bronze.shots_with_context(shots, checked_broadcast(bronze.shot_match_context(feed_matches)))
 
 
 def read_sink(spark: SparkSession, target_dir: str, schema) -> DataFrame:
