@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import shuffle_partitions
+from touchline.llm.storage import bound_batches, shuffle_partitions
 
 #: Strings that tokenizers or chat templates may take for control tokens.
 CONTROL = ("<|", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]",
@@ -123,6 +123,7 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
     as text.  Rows that repeat are turns of their own, and a null id is one
     conversation.  Spans count code points of ``formatted``.
     """
+    bound_batches(turns.sparkSession)
     rows = turns.select(F.col(id_column).alias("id"), F.col(turn_column).alias("turn"),
                         F.col(role_column).alias("role"), F.col(parts_column).alias("parts"))
     rows = rows.repartition(shuffle_partitions(turns), "id").sortWithinPartitions("id", "turn", "role", "parts")

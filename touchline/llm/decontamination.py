@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.storage import bound_batches
 from touchline.llm.text import mix, text_bytes, text_chunks, word_hashes
 
 #: Positions that count (1) and that may differ (0).
@@ -105,6 +106,7 @@ class BenchmarkIndex:
 
 def _indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[BenchmarkIndex]:
     """The benchmark in blocks of about ``BLOCK_BYTES`` of text."""
+    bound_batches(benchmark.sparkSession)
     items = benchmark.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1

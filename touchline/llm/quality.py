@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from touchline.llm.storage import bound_batches
 from touchline.llm.text import mix, text_bytes, text_chunks, word_hashes
 
 #: Labelled texts that the model is fitted on at most, and that are broadcast.
@@ -109,6 +110,7 @@ def fit_quality(df: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     ``labels`` has the id and ``quality`` (0 or 1); rows with a null are ignored.
     """
+    bound_batches(df.sparkSession)
     chosen = (labels.select(F.col(id_column).alias("_id"), F.col("quality").alias("_label"))
               .dropna().orderBy(F.xxhash64("_id"), "_id").limit(labelled))
     rows = df.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(
@@ -134,6 +136,7 @@ def with_quality(df: DataFrame, model: QualityModel, text_column: str = "text",
     Null and empty texts get the share of good labels.  A column of that name
     is replaced.
     """
+    bound_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
     df = df.drop(name)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from touchline.llm.storage import shuffle_partitions
+from touchline.llm.storage import bound_batches, shuffle_partitions
 from touchline.llm.text import from_planes, mix, planes
 
 LOG_CELLS = 28
@@ -113,6 +113,7 @@ def repeat_sketch(df: DataFrame, hashes_of: Callable, log_cells: int = LOG_CELLS
     ``hashes_of`` takes the Arrow batches of a partition and yields arrays of
     64-bit item hashes.  Returns a broadcast :class:`RepeatSketch`.
     """
+    bound_batches(df.sparkSession)
     parts = (df.mapInArrow(_partition_sketch(hashes_of, log_cells),
                            "slice int, touched binary, counts binary")
              .repartition(min(shuffle_partitions(df), ROWS << LOG_SLICES), "slice")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; bounds the memory of a task, not the text length.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[9, 10, 11, 12, 13, 32]] = True
