@@ -80,8 +80,10 @@ class QualityModel:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> QualityModel:
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        rows = _unit(np.log1p(counts) * weights)
+        weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
+        rows = np.log1p(counts, dtype=np.float32)
+        rows *= weights
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
         # Randomised subspace iteration for the leading right singular vectors.
         basis = np.random.default_rng(7).standard_normal((rows.shape[1], LATENT + 16)).astype(np.float32)
         for _ in range(5):
@@ -118,15 +120,21 @@ def fit_quality(df: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "_text"):
-            counts = term_counts(batch["_text"]).astype(np.uint32)
+            counts = np.minimum(term_counts(batch["_text"]), 65535).astype(np.uint16)
             yield pa.record_batch([batch["_id"], batch["_label"].cast(pa.float32()),
                                    pa.array([c.tobytes() for c in counts], pa.binary())],
                                   ["_id", "_label", "counts"])
 
     kind = df.schema[id_column].dataType.simpleString()
-    found = rows.mapInArrow(count, f"_id {kind}, _label float, counts binary").toArrow().sort_by("_id")
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.uint32).reshape(-1, TERMS)
-    return QualityModel.fit(counts.astype(np.float32), np.asarray(found["_label"]))
+    found = rows.mapInArrow(count, f"_id {kind}, _label float, counts binary").toArrow()
+    order = np.argsort(np.asarray(found["_id"]), kind="stable")
+    counts = np.empty((len(found), TERMS), np.uint16)
+    for k, row in enumerate(found["counts"]):
+        counts[k] = np.frombuffer(row.as_buffer(), np.uint16)
+    labels = np.asarray(found["_label"])[order]
+    del found
+    pa.default_memory_pool().release_unused()
+    return QualityModel.fit(counts[order], labels)
 
 
 def with_quality(df: DataFrame, model: QualityModel, text_column: str = "text",

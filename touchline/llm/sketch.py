@@ -120,10 +120,14 @@ def repeat_sketch(df: DataFrame, hashes_of: Callable, log_cells: int = LOG_CELLS
              .mapInArrow(_merged(log_cells), "slice int, bits binary, coarse binary"))
     bits = np.zeros((ROWS, 1 << (log_cells - 3)), np.uint8)
     coarse = np.zeros((1 << log_cells) // COARSE, np.uint8)
+    own = often = None
     wide, rough = 1 << (log_cells - LOG_SLICES - 3), (1 << (log_cells - LOG_SLICES)) // COARSE
-    for part in parts.collect():  # at most 128 rows of fixed size
-        row, k = divmod(part["slice"], 1 << LOG_SLICES)
-        bits[row, k * wide:(k + 1) * wide] = np.frombuffer(part["bits"], np.uint8)
-        if part["coarse"] is not None:
-            coarse[k * rough:(k + 1) * rough] = np.frombuffer(part["coarse"], np.uint8)
+    table = parts.toArrow()  # at most 128 rows of fixed size
+    for k, own, often in zip(*(table[c] for c in ("slice", "bits", "coarse"))):
+        row, k = divmod(k.as_py(), 1 << LOG_SLICES)
+        bits[row, k * wide:(k + 1) * wide] = np.frombuffer(own.as_buffer(), np.uint8)
+        if often.is_valid:
+            coarse[k * rough:(k + 1) * rough] = np.frombuffer(often.as_buffer(), np.uint8)
+    del table, own, often
+    pa.default_memory_pool().release_unused()
     return df.sparkSession.sparkContext.broadcast(RepeatSketch(bits, coarse, log_cells))
