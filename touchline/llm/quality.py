@@ -31,7 +31,7 @@ LATENT = 48
 NEIGHBOURS = 25
 #: Lowest score of a text that counts as good.
 CUTOFF = 0.3
-_BLOCK = 512
+_BLOCK = 256
 
 _KIND = np.arange(256, dtype=np.uint64)
 _KIND[97:123] = _KIND[128:] = 97

@@ -25,7 +25,7 @@ ROWS = 2
 LOG_SLICES = 6
 #: Neighbouring counters that share one entry of the coarse frequency table.
 COARSE = 16
-_FLUSH_ITEMS = 6_000_000
+_FLUSH_ITEMS = 1_500_000
 
 
 class RepeatSketch:

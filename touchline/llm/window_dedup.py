@@ -36,7 +36,7 @@ from touchline.llm.text import (
 WIDTH = 35
 #: Words whose smallest hash in a window names its bucket.
 LANDMARK_WORDS = 4
-_FLUSH_WINDOWS = 3_000_000
+_FLUSH_WINDOWS = 1_500_000
 _PACKED = "bucket int, keys binary, counts binary, positions binary, hashes binary, twice binary"
 
 
