@@ -256,13 +256,18 @@ def components_of_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
             F.col("own") > 0)
         links = links.unionAll(_compare(rest, percent))
 
-    labels = components(links).withColumnRenamed("component", "label")
-    rows = sets.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
-    rows = rows.withColumn("label", F.coalesce("label", "node"))
-    least = (rows.where("label is not null").groupBy("label")
-             .agg(F.min("doc_id").alias("least")))
-    return rows.join(least, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    # The least id is found over distinct sets, since one may stand for very many
+    # rows; rows that can't link (most of them) keep their own id without a join.
+    rows = sets.select("doc_id", "n_shingles", "node")
+    alone, rest = rows.where("node is null"), rows.where("node is not null")
+    labels = (rest.groupBy("node").agg(F.min("doc_id").alias("first"))
+              .join(components(links), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    least = labels.groupBy("component").agg(F.min("first").alias("least"))
+    ids = stored(labels.join(least, "component").select("node", "least"))
+    return alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")).unionAll(
+        rest.join(lookup(ids), "node").select(
+            "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
 
 
 def _block_pairs(members: DataFrame, pairs, keep=None) -> DataFrame:
