@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
+from touchline.catalog import model_queries
 from touchline.catalog.tables import FootballTables
 from touchline.operators import evaluation, models
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
@@ -92,6 +93,17 @@ def test_outcome_model_probabilities_sum_to_one(spark, workspace):
     cols = ["match_id", "p_loss", "p_draw", "p_win", "predicted_index"]
     assert sorted(pred.select(*cols).collect()) == sorted(again.select(*cols).collect())
 
+    # Every ordered pair of the latest edition's teams gets percentages.
+    t = FootballTables.from_parquet(spark, data_dir("sf0.001"))
+    latest = t.tournament_standings.agg(F.max("year")).first()[0]
+    teams = {r["team"] for r in t.tournament_standings.filter(F.col("year") == latest).collect()}
+    pairs = model_queries.pairing_percentages(om, t.tournament_standings, t.qualifier_standings).collect()
+    assert sorted((r["home_team"], r["away_team"]) for r in pairs) == sorted(
+        (a, b) for a in teams for b in teams if a != b)
+    for r in pairs:
+        shares = r["p_home"], r["p_draw"], r["p_away"]
+        assert min(shares) >= 0 and sum(shares) == pytest.approx(100, abs=0.2)
+
     # On the hold-out, the confusion matrix reproduces the job's own accuracy.
     held = training.outcome_holdout_predictions(rows, om)
     cells = evaluation.confusion_matrix(held).collect()

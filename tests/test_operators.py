@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import clustering, evaluation, sampling, scan
+from tests.support import data_dir
+from touchline.catalog.tables import FootballTables
+from touchline.operators import bronze, clustering, evaluation, reports, sampling, scan
 from touchline.operators.common import keep_first, two_sides, asc, desc
 from touchline.sources import payloads
 
@@ -242,3 +244,13 @@ def test_silhouette_estimate_is_close_with_partial_reference(spark):
                               block_points=16).first()
     assert r["method"] == "estimate"
     assert r["silhouette"] == pytest.approx(_brute_silhouette(x, labels), abs=0.1)
+
+
+# --- plans ---------------------------------------------------------------------------
+
+def test_event_statistics_read_the_events_once(spark):
+    t = FootballTables.from_parquet(spark, data_dir("sf0.001"))
+    for df in (bronze.event_team_stats(t.raw.match_events, t.raw.feed_matches),
+               reports.match_xg(t.silver_matches, t.silver_shots)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("match_events.parquet") == 1

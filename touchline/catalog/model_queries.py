@@ -92,10 +92,15 @@ def _outcome_model(spark: SparkSession, root: str) -> models.OutcomeModel:
 
 def predict_matches(spark: SparkSession, root: str) -> DataFrame:
     """Home, draw and away percentages for every pairing of the latest edition's teams."""
-    om = _outcome_model(spark, root)
     t = FootballTables.from_parquet(spark, root)
-    pairs = pairing_features(t.tournament_standings, t.qualifier_standings)
-    pred = om.predict(pairs)
+    return pairing_percentages(_outcome_model(spark, root), t.tournament_standings,
+                               t.qualifier_standings)
+
+
+def pairing_percentages(om: models.OutcomeModel, standings: DataFrame,
+                        qual_standings: DataFrame) -> DataFrame:
+    """A model's outcome percentages for every ordered pair of the latest edition's teams."""
+    pred = om.predict(pairing_features(standings, qual_standings))
     pct = {c: round_half_even(F.col(f"p_{c}") * F.lit(100.0)) for c in om.classes}
     return pred.select("home_team", "away_team", pct["win"].alias("p_home"),
                        pct["draw"].alias("p_draw"), pct["loss"].alias("p_away"))

@@ -141,7 +141,7 @@ def first_landed(matches: DataFrame) -> DataFrame:
         [*asc("landed_at"), *asc("home_goals"), *asc("away_goals")])
 
 
-def distinct_events(match_events: DataFrame, columns: list[str] | None = None,
+def distinct_events(match_events: DataFrame, columns: list[Column | str] | None = None,
                     condition: Column | None = None) -> DataFrame:
     """Events with repeated ids removed (a file landed twice repeats them all).
 
@@ -217,32 +217,41 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
 
+def team_entry(teams: str, team_id: str) -> Column:
+    """The entry of one team in a match's array of per-team structs, or null."""
+    return F.get(F.filter(teams, lambda t: t["team_id"] == F.col(team_id)), F.lit(0))
+
+
 def event_team_stats(match_events: DataFrame, feed_matches: DataFrame) -> DataFrame:
     """Per tournament match and side: passes, shots, pressures and duels.
 
     Only matches whose event file landed (at least one event) get rows; a
-    side with no events of its own gets zeros.
+    side with no events of its own gets zeros.  The events are read once: each
+    is reduced to a few flags before repeats are removed, and a match's counts
+    (one entry per team) are joined to it together.
     """
-    ev = distinct_events(
-        match_events,
-        ["match_id", "id", "type", "team", "pass", "shot", "duel"])
     kind = F.col("type.name")
-    counts = ev.groupBy("match_id", F.col("team.id").alias("team_id")).agg(
-        _count_if(kind == "Pass").alias("passes"),
-        _count_if((kind == "Pass") & F.col("pass.outcome").isNull()).alias("passes_completed"),
-        _count_if(kind == "Shot").alias("shots"),
-        _count_if((kind == "Shot") & F.col("shot.outcome.name").isin("Goal", "Saved")).alias("shots_on_target"),
-        _count_if(kind == "Pressure").alias("pressures"),
-        _count_if(kind == "Duel").alias("duels"),
-        _count_if((kind == "Duel") & F.col("duel.outcome.name").isin("Won", "Success")).alias("duels_won"),
-    )
-    landed = counts.select("match_id").distinct()
-    records = first_match_records(feed_matches).join(landed, "match_id", "left_semi")
-    matches = conform_event_matches(records).withColumn(
-        "match_key", F.col("match_id").cast("bigint"))
+    happened = {
+        "passes": kind == "Pass",
+        "passes_completed": (kind == "Pass") & F.col("pass.outcome").isNull(),
+        "shots": kind == "Shot",
+        "shots_on_target": (kind == "Shot") & F.col("shot.outcome.name").isin("Goal", "Saved"),
+        "pressures": kind == "Pressure",
+        "duels": kind == "Duel",
+        "duels_won": (kind == "Duel") & F.col("duel.outcome.name").isin("Won", "Success"),
+    }
+    ev = distinct_events(match_events, [
+        "match_id", "id", F.col("team.id").alias("team_id"),
+        *[condition.alias(stat) for stat, condition in happened.items()]])
+    counts = ev.groupBy("match_id", "team_id").agg(
+        *[_count_if(F.col(stat)).alias(stat) for stat in happened])
+    per_match = counts.groupBy(F.col("match_id").alias("match_key")).agg(
+        F.collect_list(F.struct("team_id", *happened)).alias("teams"))
+    matches = conform_event_matches(first_match_records(feed_matches)).withColumn(
+        "match_key", F.col("match_id").cast("bigint")).join(per_match, "match_key", "inner")
     sides = two_sides(
         matches,
-        ["match_key", "match_id", "source", "competition", "year", "stage"],
+        ["match_id", "source", "competition", "year", "stage", "teams"],
         home={
             "team_id": F.col("home_team_id"), "team": F.col("home_team"),
             "opponent": F.col("away_team"), "is_home": F.lit(True),
@@ -255,18 +264,9 @@ def event_team_stats(match_events: DataFrame, feed_matches: DataFrame) -> DataFr
             "goals_for": F.col("away_goals"), "goals_against": F.col("home_goals"),
             "result": invert_result("home_result"),
         })
-    stats = counts.select(
-        F.col("match_id").alias("c_match"), F.col("team_id").alias("c_team"),
-        "passes", "passes_completed", "shots", "shots_on_target", "pressures",
-        "duels", "duels_won")
-    joined = sides.join(
-        stats,
-        (sides["match_key"] == stats["c_match"]) & (sides["team_id"] == stats["c_team"]),
-        "left")
+    joined = sides.withColumn("own", team_entry("teams", "team_id"))
     zero = F.lit(0).cast("bigint")
-    filled = {c: F.coalesce(F.col(c), zero) for c in
-              ["passes", "passes_completed", "shots", "shots_on_target",
-               "pressures", "duels", "duels_won"]}
+    filled = {stat: F.coalesce(F.col(f"own.{stat}"), zero) for stat in happened}
     accuracy = F.when(
         filled["passes"] > 0,
         round_half_even(filled["passes_completed"] / filled["passes"] * F.lit(100.0)),

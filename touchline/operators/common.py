@@ -76,20 +76,22 @@ def _orderable(dtype: T.DataType) -> bool:
     return True
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Iterable[Column],
-               tiebreak: bool = True) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
     """One row per ``keys``: the smallest by ``order`` (terms from asc / desc).
 
-    With ``tiebreak`` the remaining columns break exact ties, so the pick is
-    deterministic whatever the partitioning.  Runs as a partial + final
-    aggregate: copies of a key are collapsed inside each map task first.
+    The row's own columns break exact ties, so the pick is deterministic
+    whatever the partitioning.  Runs as a partial + final aggregate: copies of
+    a key are collapsed inside each map task first.  Columns without an order
+    (maps, variants) travel beside the ones that are compared.
     """
-    terms = list(order)
-    if tiebreak:
-        terms += [F.col(f.name) for f in df.schema.fields if _orderable(f.dataType)]
-    ordering = F.struct(*[t.alias(f"o{i}") for i, t in enumerate(terms)])
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (df.groupBy(*keys).agg(F.min_by(row, ordering).alias("_row"))
+    terms = [t.alias(f"o{i}") for i, t in enumerate(order)]
+    ordered = [f.name for f in df.schema.fields if _orderable(f.dataType)]
+    rest = [c for c in df.columns if c not in ordered]
+    smallest = F.struct(*terms, F.struct(*ordered).alias("row"))
+    if not rest:
+        first = df.groupBy(*keys).agg(F.min(smallest).alias("_first"))
+        return first.select("_first.row.*")
+    return (df.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), smallest).alias("_row"))
             .select("_row.*"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import round_half_even
 from touchline.functions.core import null_of
-from touchline.operators.common import broadcast_one_row, checked_broadcast
+from touchline.operators.common import broadcast_one_row, checked_broadcast, materialize
 from touchline.operators.scan import running_totals
 
 #: Probabilities are clipped to [EPS, 1 - EPS] before taking logarithms.
@@ -31,13 +31,21 @@ def _clip(p: Column) -> Column:
     return F.least(F.greatest(p, F.lit(LOG_EPS)), F.lit(1.0 - LOG_EPS))
 
 
-def _scoped(df: DataFrame, group: str | None) -> DataFrame:
-    """Rows once per group (scope 1) and once for the whole table (scope 0)."""
-    whole = df.withColumn("_scope", F.lit(0)).withColumn("_group", null_of("bigint"))
-    if group is None:
-        return whole
-    per = df.withColumn("_scope", F.lit(1)).withColumn("_group", F.col(group).cast("bigint"))
-    return per.unionByName(whole)
+def _scoped_counts(rows: DataFrame, score: Column, label: str, group: str | None) -> DataFrame:
+    """Positives and negatives per score, for each group (scope 1) and overall (scope 0).
+
+    The rows are counted once, by group; the overall counts are sums of those.
+    """
+    own = null_of("bigint") if group is None else F.col(group).cast("bigint")
+    counts = rows.groupBy(own.alias("_group"), score.alias("_score")).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"))
+    scopes = [F.struct(F.lit(0).alias("_scope"), null_of("bigint").alias("_group"))]
+    if group is not None:
+        scopes.append(F.struct(F.lit(1).alias("_scope"), F.col("_group").alias("_group")))
+    return (counts.select(F.inline(F.array(*scopes)), "_score", "pos", "neg")
+            .groupBy("_scope", "_group", "_score")
+            .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
 
 
 def _auc_from_counts(counts: DataFrame) -> DataFrame:
@@ -69,10 +77,7 @@ def roc_auc(scored: DataFrame, score: str, label: str, group: str | None = None)
     class is empty.
     """
     rows = scored.filter(F.col(score).isNotNull())
-    counts = (_scoped(rows, group)
-              .groupBy("_scope", "_group", F.col(score).alias("_score"))
-              .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-                   F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg")))
+    counts = _scoped_counts(rows, F.col(score), label, group)
     return _finish_auc(_auc_from_counts(counts), group).drop("_scope")
 
 
@@ -86,10 +91,7 @@ def approx_roc_auc(scored: DataFrame, score: str, label: str, group: str | None
     """
     rows = scored.filter(F.col(score).isNotNull())
     b = F.least(F.greatest(F.floor(F.col(score) * F.lit(bins)), F.lit(0)), F.lit(bins - 1))
-    counts = (_scoped(rows, group)
-              .groupBy("_scope", "_group", b.cast("bigint").alias("_score"))
-              .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-                   F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg")))
+    counts = _scoped_counts(rows, b.cast("bigint"), label, group)
     return _finish_auc(_auc_from_counts(counts), group).drop("_scope")
 
 
@@ -133,7 +135,8 @@ def score_histogram(scored: DataFrame, score: str, label: str, bins: int = 30) -
     bin appears, empty ones with 0.  When a class has a single value the
     range is widened by 0.5 on each side.
     """
-    rows = scored.filter(F.col(score).isNotNull())
+    # Two columns, read for the ranges and again for the bins: computed once.
+    rows = materialize(scored.filter(F.col(score).isNotNull()).select(label, score))
     ranges = rows.groupBy(label).agg(F.min(score).alias("lo0"), F.max(score).alias("hi0"))
     ranges = ranges.select(
         label,

@@ -17,6 +17,7 @@ from touchline.operators.bronze import (
     FIXTURE_FEED,
     RESULTS_CSV,
     distinct_events,
+    team_entry,
 )
 from touchline.operators.common import asc, checked_broadcast, keep_first, two_sides
 
@@ -190,29 +191,27 @@ def pending_event_files(feed_matches: DataFrame, match_events: DataFrame) -> Dat
 
 
 def match_xg(matches: DataFrame, shots: DataFrame) -> DataFrame:
-    """Per match and side: shots, xG for and xG against from shots' provider xG."""
-    per_team = shots.groupBy("match_id", "team_id").agg(
-        F.count(F.lit(1)).alias("n_shots"),
-        F.sum("provider_xg").alias("sum_xg"))
+    """Per match and side: shots, xG for and xG against from shots' provider xG.
+
+    A match's shot totals (one entry per team) are joined to it together, so
+    both sides find their own and the opponent's in one pass over the shots.
+    """
+    per_match = (shots.groupBy("match_id", "team_id")
+                 .agg(F.count(F.lit(1)).alias("shots"), F.sum("provider_xg").alias("xg"))
+                 .groupBy("match_id")
+                 .agg(F.collect_list(F.struct("team_id", "shots", "xg")).alias("teams")))
     sides = two_sides(
-        matches, ["match_id", "match_date"],
+        matches.join(per_match, "match_id", "left"), ["match_id", "match_date", "teams"],
         home={"is_home": F.lit(True), "team_id": F.col("home_team_id"),
               "team": F.col("home_team"), "opp_id": F.col("away_team_id")},
         away={"is_home": F.lit(False), "team_id": F.col("away_team_id"),
               "team": F.col("away_team"), "opp_id": F.col("home_team_id")})
-    own = per_team.select(F.col("match_id").alias("o_match"), F.col("team_id").alias("o_team"),
-                          "n_shots", "sum_xg")
-    opp = per_team.select(F.col("match_id").alias("a_match"), F.col("team_id").alias("a_team"),
-                          F.col("sum_xg").alias("opp_xg"))
-    joined = (sides.join(own, (sides["match_id"] == own["o_match"])
-                         & (sides["team_id"] == own["o_team"]), "left")
-              .join(opp, (sides["match_id"] == opp["a_match"])
-                    & (sides["opp_id"] == opp["a_team"]), "left"))
-    return joined.select(
+    own, opponent = team_entry("teams", "team_id"), team_entry("teams", "opp_id")
+    return sides.select(
         "match_id", "is_home", "team_id", "team", "match_date",
-        F.coalesce("n_shots", F.lit(0).cast("bigint")).alias("shots"),
-        F.coalesce("sum_xg", F.lit(0.0)).alias("xg"),
-        F.coalesce("opp_xg", F.lit(0.0)).alias("xga"))
+        F.coalesce(own["shots"], F.lit(0).cast("bigint")).alias("shots"),
+        F.coalesce(own["xg"], F.lit(0.0)).alias("xg"),
+        F.coalesce(opponent["xg"], F.lit(0.0)).alias("xga"))
 
 
 def prior_xg_form(match_xg_rows: DataFrame, matches: DataFrame) -> DataFrame:

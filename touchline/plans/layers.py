@@ -48,8 +48,13 @@ def _write_tables(tables: list[tuple[str, DataFrame]], out_root: str,
 
 def build_bronze(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
     """Raw match, event, CSV and fixture inputs -> four typed bronze tables."""
+    return write_bronze(RawTables.from_parquet(spark, raw_root), out_root)
+
+
+def write_bronze(raw: RawTables, out_root: str) -> DataFrame:
+    """The bronze job for inputs from anywhere, such as ``RawTables.from_files``."""
+    spark = raw.feed_matches.sparkSession
     use_utc(spark)
-    raw = RawTables.from_parquet(spark, raw_root)
     tables = {
         "matches": bronze.conform_event_matches(raw.feed_matches, keep_landed_at=True),
         "qualifiers": bronze.bronze_qualifiers(raw.csv_results, raw.api_fixtures,

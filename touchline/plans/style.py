@@ -20,12 +20,16 @@ SEED = 42
 
 def select_cluster_count(standardized: DataFrame, features=cl.PROFILE_FEATURES,
                          ks=K_RANGE, starts: int = STARTS, seed: int = SEED) -> DataFrame:
-    """Inertia and silhouette for each k; the best silhouette (smallest k on ties) is chosen."""
+    """Inertia and silhouette for each k; the best silhouette (smallest k on ties) is chosen.
+
+    A k above the number of different profiles has no k clusters and is left out.
+    """
     spark = standardized.sparkSession
+    different = standardized.select(*features).distinct().count()
     vectors = cl.assemble(standardized, features).cache()
     rows = []
     try:
-        for k in ks:
+        for k in (k for k in ks if k <= different):
             model, cost = cl.best_kmeans(vectors, k, starts, seed)
             assigned = model.transform(vectors).select(
                 "team", *features, F.col("raw_cluster").cast("bigint").alias("cluster"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -88,12 +87,3 @@ def workspace(spark: SparkSession, *parts: str) -> str:
                 "set spark.touchline.workspace or spark.checkpoint.dir to shared storage")
         spark.conf.set(WORKSPACE_CONF, root)
     return "/".join([root.rstrip("/"), *parts])
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path behind a ``file:`` or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,19 +187,56 @@ class RawTables:
     def from_parquet(cls, spark: SparkSession, root: str) -> "RawTables":
         return cls(**{name: read_raw_table(spark, root, name) for name in RAW_SCHEMAS})
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, lookups: str, matches: str | list[str],
+                   events: str, results: str, fixtures: str | list[str]) -> "RawTables":
+        """The providers' own files, read in place.
+
+        ``matches`` and ``fixtures`` are paths or globs of JSON arrays,
+        ``events`` the folder with one file per match, ``results`` the CSV.
+        ``lookups`` holds the landed API responses and the lookup tables
+        (aliases, regions, manifest) as Parquet.
+        """
+        tables = {name: read_raw_table(spark, lookups, name) for name in
+                  ("raw_payloads", "name_aliases", "team_regions", "feed_manifest")}
+        return cls(feed_matches=read_match_json(spark, matches),
+                   match_events=read_event_json(spark, events),
+                   csv_results=read_results_csv(spark, results),
+                   api_fixtures=read_fixture_json(spark, fixtures), **tables)
+
 
 # --- provider files -----------------------------------------------------------
 
+#: The event files' own name for the expected goals of a shot.
+EVENT_FILE_XG = "statsbomb_xg"
+
+
+def _present(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """Those of ``paths`` that exist; a glob does when it matches a file."""
+    found = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        try:
+            spark.read.text(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            found.append(path)
+    return found
+
+
 def read_match_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Event-feed ``matches_<year>.json`` arrays, one row per match record.
 
     The file name is kept, since the edition year belongs to the file.  Paths
     that do not exist are skipped.
     """
+    found = _present(spark, paths)
+    if not found:
+        return spark.createDataFrame([], FEED_MATCHES)
     schema = T.StructType([f for f in FEED_MATCHES.fields
                            if f.name not in ("file_name", "landed_at")])
-    df = (spark.read.schema(schema).option("multiLine", True)
-          .option("ignoreMissingFiles", True).json(paths)
+    df = (spark.read.schema(schema).option("multiLine", True).json(found)
           .withColumn("file_name", F.col("_metadata.file_name"))
           .withColumn("landed_at", F.col("_metadata.file_modification_time")))
     return df.select(*FEED_MATCHES.fieldNames())
@@ -208,18 +246,25 @@ def read_event_json(spark: SparkSession, events_dir: str) -> DataFrame:
     """``events/<match_id>.json`` arrays in one scan; the id comes from the file name.
 
     ``event_index`` is the 1-based position in the file: each file is read as
-    one text value, parsed once and exploded with its position.
+    one text value, parsed once and exploded with its position.  A folder
+    without event files gives an empty table.
     """
-    element = T.StructType([f for f in MATCH_EVENTS.fields
-                            if f.name not in ("match_id", "event_index")])
-    text = (spark.read.option("wholetext", True).text(events_dir.rstrip("/") + "/*.json")
+    files = events_dir.rstrip("/") + "/*.json"
+    if not _present(spark, files):
+        return spark.createDataFrame([], MATCH_EVENTS)
+    shot = MATCH_EVENTS["shot"].dataType
+    file_shot = T.StructType([T.StructField(EVENT_FILE_XG if f.name == "xg" else f.name, f.dataType)
+                              for f in shot.fields])
+    element = T.StructType([T.StructField(f.name, file_shot if f.name == "shot" else f.dataType)
+                            for f in MATCH_EVENTS.fields if f.name not in ("match_id", "event_index")])
+    text = (spark.read.option("wholetext", True).text(files)
             .select(F.col("value"), F.col("_metadata.file_name").alias("file_name")))
     parsed = text.select(
         F.regexp_extract("file_name", r"^(\d+)\.json$", 1).try_cast("bigint").alias("match_id"),
         F.posexplode(F.from_json("value", T.ArrayType(element))).alias("pos", "event"))
     return parsed.select(
         "match_id", (F.col("pos") + 1).cast("int").alias("event_index"), "event.*"
-    ).select(*MATCH_EVENTS.fieldNames())
+    ).withColumn("shot", F.col("shot").cast(shot)).select(*MATCH_EVENTS.fieldNames())
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -228,12 +273,9 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns the file lacks (statistics, ``round``, ``stadium``) are added as
     nulls; a missing file gives an empty table with the full schema.
     """
-    try:
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    except Exception as exc:  # the reader raises when the path does not exist
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not _present(spark, path):
         return spark.createDataFrame([], CSV_RESULTS)
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     present = set(df.columns)
     return df.select(*[
         (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
@@ -241,8 +283,10 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fixture_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Confederation fixture files (JSON arrays) with their file name."""
-    df = (spark.read.schema(FIXTURE_ITEM).option("multiLine", True)
-          .option("ignoreMissingFiles", True).json(paths)
+    """Confederation fixture files (JSON arrays) with their file name; missing paths are skipped."""
+    found = _present(spark, paths)
+    if not found:
+        return spark.createDataFrame([], API_FIXTURES)
+    df = (spark.read.schema(FIXTURE_ITEM).option("multiLine", True).json(found)
           .withColumn("file_name", F.col("_metadata.file_name")))
     return df.select(*API_FIXTURES.fieldNames())
