@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.catalog.base_sql import BRONZE_CTES, GOLD_CTES, SILVER_CTES, with_ctes
-from touchline.catalog.tables import FootballTables
+from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.operators import bronze as bronze_ops
+from touchline.operators import gold as gold_ops
 from touchline.operators import silver as silver_ops
+from touchline.plans import silver_checks
 
 
 def _tables(spark: SparkSession, root: str) -> FootballTables:
@@ -381,3 +383,104 @@ def outcome_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 OUTCOME_TRAINING_SET_SQL = with_ctes(GOLD_CTES, "SELECT * FROM outcome_training_set")
+
+
+def merge_qualifier_matches(spark: SparkSession, root: str) -> DataFrame:
+    """One row per real qualifier match, merged over repeated lines and both sources."""
+    return silver_ops.merge_qualifier_matches(_tables(spark, root).silver_qualifiers)
+
+
+MERGE_QUALIFIER_MATCHES_SQL = with_ctes(SILVER_CTES, """
+, q AS (SELECT *, CAST(match_date AS DATE) AS day,
+               CASE WHEN match_date IS NULL THEN match_id END AS undated FROM silver_qualifiers),
+seen AS (SELECT day, home_team, away_team, undated, count(*) AS reports, count(DISTINCT source) AS sources,
+                count(DISTINCT home_goals) > 1 OR count(DISTINCT away_goals) > 1 AS score_conflict
+         FROM q GROUP BY ALL),
+first AS (SELECT * FROM q QUALIFY row_number() OVER (
+            PARTITION BY day, home_team, away_team, undated
+            ORDER BY source = 'results_csv' DESC, match_id, home_goals NULLS LAST,
+                     away_goals NULLS LAST, home_result NULLS LAST) = 1)
+SELECT f.match_id, f.day AS match_date, f.home_team, f.away_team, f.source, f.home_goals, f.away_goals,
+       f.home_result, s.reports, s.sources, s.score_conflict
+FROM first f JOIN seen s
+  ON s.day IS NOT DISTINCT FROM f.day AND s.home_team IS NOT DISTINCT FROM f.home_team
+ AND s.away_team IS NOT DISTINCT FROM f.away_team AND s.undated IS NOT DISTINCT FROM f.undated
+""")
+
+
+def prior_match_features(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome features of every tournament match from its teams' earlier matches only."""
+    t = _tables(spark, root)
+    return gold_ops.prior_match_features(t.silver_matches, t.silver_team_stats, t.silver_qualifiers)
+
+
+def _prior_sql(side: str) -> str:
+    return f"""
+{side} AS (
+  SELECT m.match_id, count(s.match_id) AS n,
+         (3 * count(*) FILTER (WHERE s.result = 'win') + count(*) FILTER (WHERE s.result = 'draw'))
+           / NULLIF(3 * count(s.match_id), 0) * 100 AS pct,
+         sum(COALESCE(s.goals_for, 0)) FILTER (WHERE s.match_id IS NOT NULL) / NULLIF(count(s.match_id), 0) AS gf,
+         sum(COALESCE(s.goals_against, 0)) FILTER (WHERE s.match_id IS NOT NULL) / NULLIF(count(s.match_id), 0) AS ga,
+         avg(s.shots) AS shots, avg(s.pass_accuracy) AS acc, avg(s.pressures) AS press
+  FROM silver_matches m LEFT JOIN history s ON s.team = m.{side}_team
+   AND (s.match_date < m.match_date OR (s.match_date = m.match_date AND s.match_id < m.match_id))
+  GROUP BY m.match_id),
+{side}_qual AS (
+  SELECT m.match_id, CASE WHEN count(q.team) = 0 THEN 50.0 ELSE
+         (3 * count(*) FILTER (WHERE q.r = 'win') + count(*) FILTER (WHERE q.r = 'draw'))
+           / (3 * count(q.team)) * 100 END AS pct
+  FROM silver_matches m LEFT JOIN qual q ON q.team = m.{side}_team AND q.match_date < m.match_date
+  GROUP BY m.match_id)"""
+
+
+PRIOR_MATCH_FEATURES_SQL = with_ctes(SILVER_CTES, """
+, history AS (SELECT s.*, m.match_date FROM silver_team_stats s JOIN silver_matches m USING (match_id)
+              WHERE s.source = 'event_feed'),
+qual AS (SELECT match_date, home_team AS team, home_result AS r FROM silver_qualifiers
+         UNION ALL SELECT match_date, away_team,
+           CASE home_result WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE home_result END
+         FROM silver_qualifiers),""" + _prior_sql("home") + "," + _prior_sql("away") + """
+SELECT m.match_id, m.year,
+       CAST(CASE m.stage WHEN 'group' THEN 1 WHEN 'round_of_16' THEN 2 WHEN 'quarter_final' THEN 3
+            WHEN 'semi_final' THEN 4 WHEN 'third_place' THEN 5 WHEN 'final' THEN 6 ELSE 1 END AS DOUBLE) AS stage_code,
+       h.pct AS home_points_pct, h.gf AS home_goals_for_pg, h.ga AS home_goals_against_pg,
+       h.shots AS home_avg_shots, h.acc AS home_pass_accuracy, h.press AS home_avg_pressures,
+       a.pct AS away_points_pct, a.gf AS away_goals_for_pg, a.ga AS away_goals_against_pg,
+       a.shots AS away_avg_shots, a.acc AS away_pass_accuracy, a.press AS away_avg_pressures,
+       hq.pct AS home_qual_points_pct, aq.pct AS away_qual_points_pct,
+       h.pct - a.pct AS diff_points_pct, h.gf - a.gf AS diff_goals_for, h.shots - a.shots AS diff_shots,
+       hq.pct - aq.pct AS diff_qual_points_pct,
+       CAST(CASE m.home_result WHEN 'win' THEN 1 WHEN 'loss' THEN -1 ELSE 0 END AS BIGINT) AS label
+FROM silver_matches m JOIN home h USING (match_id) JOIN away a USING (match_id)
+JOIN home_qual hq USING (match_id) JOIN away_qual aq USING (match_id)
+""")
+
+
+def check_silver_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rows checked and failing per quality rule; failing rows go to a quarantine table."""
+    t = _tables(spark, root)
+    return silver_checks.check_silver_quality(
+        {"matches": t.silver_matches, "shots": t.silver_shots, "team_stats": t.silver_team_stats,
+         "qualifiers": t.silver_qualifiers}, dataset_workspace(spark, root, "layers"))
+
+
+def _rule_sql(rule: str, table: str, good: str) -> str:
+    return (f"SELECT '{rule}' AS rule, '{table}' AS \"table\", count(*) AS checked, "
+            f"count(*) FILTER (WHERE NOT ({good})) AS failed FROM silver_{table}")
+
+
+CHECK_SILVER_QUALITY_SQL = with_ctes(SILVER_CTES, "\nUNION ALL ".join([
+    _rule_sql("different_teams", "matches", "home_team <> away_team"),
+    _rule_sql("has_score", "matches", "home_goals IS NOT NULL AND away_goals IS NOT NULL"),
+    _rule_sql("on_pitch", "shots", "x BETWEEN 0 AND 120 AND y BETWEEN 0 AND 80"),
+    _rule_sql("xg_range", "shots", "provider_xg BETWEEN 0 AND 1"),
+    _rule_sql("passes_fit", "team_stats", "passes_completed <= passes"),
+    _rule_sql("shots_fit", "team_stats", "shots_on_target <= shots"),
+    _rule_sql("percent_range", "team_stats",
+              "pass_accuracy BETWEEN 0 AND 100 AND possession BETWEEN 0 AND 100"),
+    _rule_sql("has_date", "qualifiers", "match_date IS NOT NULL"),
+    _rule_sql("result_fits_score", "qualifiers",
+              "home_result = CASE WHEN home_goals > away_goals THEN 'win' WHEN home_goals = away_goals "
+              "THEN 'draw' WHEN home_goals < away_goals THEN 'loss' END"),
+]))

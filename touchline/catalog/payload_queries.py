@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.sources import payloads as envelopes
-from touchline.sources.layers import layer_path
+from touchline.sources.layers import layer_path, read_layer_table, write_layer_table
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +49,21 @@ FROM opened WHERE reject_reason IS NOT NULL
 """
 
 
+def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store rejected responses in a table of their own, with the time they were made good."""
+    out = dataset_workspace(spark, root, "landing")
+    write_layer_table(envelopes.rejected_payloads(_payloads(spark, root)), out, "raw", "rejected")
+    return read_layer_table(spark, out, "raw", "rejected")
+
+
+PAYLOAD_QUARANTINE_SQL = _OPENED_ENVELOPES_SQL + """
+SELECT o.path, timezone('UTC', o.landed_at) AS landed_at, o.pull_date, o.kind, o.reject_reason, o.body,
+       (SELECT timezone('UTC', min(a.landed_at)) FROM opened a
+        WHERE a.path = o.path AND a.reject_reason IS NULL AND a.landed_at > o.landed_at) AS replaced_at
+FROM opened o WHERE o.reject_reason IS NOT NULL
+"""
+
+
 def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Store the latest copy of every landed file by pull date and kind; return the table."""
     table = layer_path(dataset_workspace(spark, root, "landing"), "raw", "payloads")
@@ -106,6 +121,55 @@ QUALIFY row_number() OVER (PARTITION BY CAST(json_extract(item, '$.fixture.id')
 """
 
 
+def build_daily_team_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Write the team statistics of finished fixtures from the landed responses; return the table."""
+    out = dataset_workspace(spark, root, "state")
+    write_layer_table(envelopes.daily_team_stats(_payloads(spark, root)), out, "fixtures", "team_stats")
+    return read_layer_table(spark, out, "fixtures", "team_stats")
+
+
+def _statistic_sql(column: str, name: str, whole: bool) -> str:
+    entry = ("list_extract(list_filter(CAST(json_extract(item, '$.statistics') AS JSON[]), "
+             f"lambda x: json_extract_string(x, '$.type') = '{name}'), 1)")
+    number = (f"TRY_CAST(regexp_extract(json_extract_string({entry}, '$.value'), "
+              f"'{envelopes.STATISTIC_VALUE}', 1) AS DOUBLE)")
+    return f"CAST(trunc({number}) AS BIGINT) AS {column}" if whole else f"{number} AS {column}"
+
+
+BUILD_DAILY_TEAM_STATS_SQL = _OPENED_ENVELOPES_SQL + """,
+fixture AS (
+  SELECT CAST(json_extract(item, '$.fixture.id') AS BIGINT) AS fixture_id, item,
+         COALESCE(TRY_CAST(json_extract_string(item, '$.goals.home') AS BIGINT), 0) AS hg,
+         COALESCE(TRY_CAST(json_extract_string(item, '$.goals.away') AS BIGINT), 0) AS ag
+  FROM items WHERE kind = 'fixtures' AND json_extract(item, '$.fixture.id') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CAST(json_extract(item, '$.fixture.id') AS BIGINT)
+                             ORDER BY landed_at DESC, path DESC, pos DESC) = 1),
+side AS (
+  SELECT fixture_id, true AS is_home, json_extract(item, '$.teams.home') AS own,
+         json_extract(item, '$.teams.away') AS other, hg AS gf, ag AS ga
+  FROM fixture WHERE json_extract_string(item, '$.fixture.status.short') = 'FT'
+  UNION ALL
+  SELECT fixture_id, false, json_extract(item, '$.teams.away'), json_extract(item, '$.teams.home'), ag, hg
+  FROM fixture WHERE json_extract_string(item, '$.fixture.status.short') = 'FT'),
+latest_stats AS (
+  SELECT path, landed_at, regexp_extract(path, '/stats_([^/]*)\\.json$', 1) AS file_id
+  FROM opened WHERE kind = 'stats' AND reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY landed_at DESC, path DESC) = 1),
+own_stats AS (
+  SELECT l.file_id, CAST(json_extract(i.item, '$.team.id') AS BIGINT) AS team_id, i.item
+  FROM items i JOIN latest_stats l ON l.path = i.path AND l.landed_at = i.landed_at
+  QUALIFY row_number() OVER (PARTITION BY l.file_id, CAST(json_extract(i.item, '$.team.id') AS BIGINT)
+                             ORDER BY i.pos) = 1)
+SELECT s.fixture_id, s.is_home, CAST(json_extract(own, '$.id') AS BIGINT) AS team_id,
+       json_extract_string(own, '$.name') AS team, json_extract_string(other, '$.name') AS opponent,
+       gf AS goals_for, ga AS goals_against,
+       CASE WHEN gf > ga THEN 'win' WHEN gf < ga THEN 'loss' ELSE 'draw' END AS result,
+       """ + ",\n       ".join(_statistic_sql(c, *spec) for c, spec in envelopes.SIDE_STATISTICS.items()) + """
+FROM side s LEFT JOIN own_stats o
+  ON o.file_id = CAST(s.fixture_id AS VARCHAR) AND o.team_id = CAST(json_extract(own, '$.id') AS BIGINT)
+"""
+
+
 def detail_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and events payloads due per finished fixture, and whether they landed."""
     return envelopes.detail_worklist(_payloads(spark, root))

@@ -342,3 +342,41 @@ def grade_xg_auc(spark: SparkSession, root: str) -> DataFrame:
     return auc.select(F.lit("xg").alias("model"), "year", F.lit("auc").alias("metric"),
                       F.col("auc").alias("value"),
                       evaluation.grade(F.lit("auc"), F.col("auc")).alias("grade"))
+
+
+def match_report(spark: SparkSession, root: str) -> DataFrame:
+    """Match page: score, possession, shots and xG of both sides, unknown figures null."""
+    t = _tables(spark, root)
+    return reports.match_report(t.silver_matches, t.silver_shots, t.event_team_stats)
+
+
+MATCH_REPORT_SQL = _more(SILVER_CTES, _MATCH_XG_CTE + """,
+p AS (SELECT match_id, sum(passes) FILTER (WHERE is_home) AS hp, sum(passes) FILTER (WHERE NOT is_home) AS ap
+      FROM event_team_stats GROUP BY match_id)
+SELECT m.match_id, m.year, m.match_date, m.stage, m.home_team, m.away_team, m.home_goals, m.away_goals,
+       CASE WHEN hp + ap > 0 THEN round_even(hp / (hp + ap) * 100.0 * 10, 0) / 10 END AS home_possession,
+       CASE WHEN hp + ap > 0 THEN round_even(ap / (hp + ap) * 100.0 * 10, 0) / 10 END AS away_possession,
+       CASE WHEN p.match_id IS NOT NULL THEN h.shots END AS home_shots,
+       CASE WHEN p.match_id IS NOT NULL THEN a.shots END AS away_shots,
+       CASE WHEN p.match_id IS NOT NULL THEN h.xg END AS home_xg,
+       CASE WHEN p.match_id IS NOT NULL THEN a.xg END AS away_xg
+FROM silver_matches m LEFT JOIN p ON p.match_id = m.match_id
+JOIN match_xg h ON h.match_id = m.match_id AND h.is_home
+JOIN match_xg a ON a.match_id = m.match_id AND NOT a.is_home
+""")
+
+
+def player_finishing(spark: SparkSession, root: str) -> DataFrame:
+    """Per player: shots, goals, expected goals and goals above or below expectation."""
+    t = _tables(spark, root)
+    return reports.player_finishing(t.silver_shots, t.raw.match_events)
+
+
+PLAYER_FINISHING_SQL = _more(SILVER_CTES, """
+SELECT e.player.id AS player_id, s.team_id, min(s.player) AS player, min(s.team) AS team,
+       count(*) AS shots, CAST(sum(s.is_goal) AS BIGINT) AS goals, COALESCE(sum(s.provider_xg), 0.0) AS xg,
+       COALESCE(sum(s.is_goal - s.provider_xg), 0.0) AS goals_above_xg
+FROM silver_shots s JOIN ev e ON e.id = s.event_id AND CAST(e.match_id AS VARCHAR) = s.match_id
+WHERE e.player.id IS NOT NULL
+GROUP BY e.player.id, s.team_id
+""")

@@ -15,6 +15,7 @@ from touchline.functions import (
     DRAW,
     LOSS,
     WIN,
+    invert_result,
     mean_half_even,
     result_label,
     round_half_even,
@@ -22,7 +23,7 @@ from touchline.functions import (
     stage_rank,
 )
 from touchline.operators.bronze import EVENT_FEED, FIXTURE_FEED, QUALIFIER_YEAR, RESULTS_CSV
-from touchline.operators.common import broadcast_one_row, checked_broadcast
+from touchline.operators.common import broadcast_one_row, checked_broadcast, two_sides
 from touchline.operators.silver import SILVER_MATCH_COLUMNS, team_perspective
 
 #: Region given to a team the region table does not list.
@@ -385,3 +386,81 @@ def pairing_features(standings: DataFrame, qual_standings: DataFrame) -> DataFra
         (c("h_goals_for") - c("a_goals_for")).cast("double").alias("diff_goals_for"),
         (c("h_avg_shots") - c("a_avg_shots")).cast("double").alias("diff_shots"),
         (c("h_qual_pct") - c("a_qual_pct")).cast("double").alias("diff_qual_points_pct"))
+
+
+#: Figures of a team's match whose mean is a feature, by feature name.
+_PRIOR_MEANS = {"avg_shots": "shots", "pass_accuracy": "pass_accuracy", "avg_pressures": "pressures"}
+
+
+def prior_match_features(matches: DataFrame, team_stats: DataFrame, qualifiers: DataFrame) -> DataFrame:
+    """Outcome features of each tournament match from what its teams had done before.
+
+    No feature depends on this or any later match.  Both sides' questions are
+    sorted in between the matches that answer them, and running totals give
+    every question the sums over its team's earlier matches.  A side without
+    earlier matches has null features, one without qualifiers before the
+    match's day 50.0 for those.
+    """
+    from touchline.operators.scan import running_totals
+
+    def points(result: str) -> Column:
+        return F.when(F.col(result) == WIN, 3).when(F.col(result) == DRAW, 1).otherwise(0)
+
+    values = {"n": F.lit(1), "points": points("result"),
+              "goals_for_pg": F.coalesce("goals_for", F.lit(0)),
+              "goals_against_pg": F.coalesce("goals_against", F.lit(0))}
+    for name, c in _PRIOR_MEANS.items():
+        values[name] = F.coalesce(F.col(c), F.lit(0))
+        values[f"{name}_n"] = F.col(c).isNotNull().cast("int")
+    qualifying = ["qual_n", "qual_points"]
+    totals = [*values, *qualifying]
+
+    def rows(df: DataFrame, step: int, match_id, given: dict[str, Column]) -> DataFrame:
+        return df.filter(F.col("team").isNotNull() & F.col("match_date").isNotNull()).select(
+            "team", "match_date", F.lit(step).alias("step"), match_id.alias("match_id"),
+            *[given.get(t, F.lit(0)).cast("double").alias(f"v_{t}") for t in totals])
+
+    asked = matches.select("match_id", "match_date", F.explode(F.array("home_team", "away_team")).alias("team"))
+    played = team_stats.filter(F.col("source") == EVENT_FEED).join(
+        matches.select("match_id", "match_date"), "match_id")
+    qualified = two_sides(qualifiers, ["match_date"],
+                          home={"team": F.col("home_team"), "result": F.col("home_result")},
+                          away={"team": F.col("away_team"), "result": invert_result("home_result")})
+    qualified = qualified.groupBy("team", "match_date").agg(
+        F.count(F.lit(1)).alias("qn"), F.sum(points("result")).alias("qp"))
+    # On one day: matches by id, each after the question about it; qualifiers last.
+    timeline = (rows(asked.distinct(), 0, F.col("match_id"), {}).withColumn("asks", F.lit(True))
+                .unionByName(rows(played, 0, F.col("match_id"), values).withColumn("asks", F.lit(False)))
+                .unionByName(rows(qualified, 1, F.lit(""), {"qual_n": F.col("qn"), "qual_points": F.col("qp")})
+                             .withColumn("asks", F.lit(False))))
+    before = running_totals(timeline, ["team"], ["match_date", "step", "match_id", F.col("asks").desc()],
+                            {t: f"v_{t}" for t in totals}).filter("asks")
+
+    def side(prefix: str) -> DataFrame:
+        c = F.col
+
+        def per(total: str, count: str) -> Column:
+            return F.when(c(count) > 0, c(total) / c(count))
+
+        return before.select(
+            c("match_id"), c("team").alias(f"{prefix}team"),
+            (per("points", "n") / 3 * 100).alias(f"{prefix}points_pct"),
+            *[per(t, "n").alias(prefix + t) for t in ("goals_for_pg", "goals_against_pg")],
+            *[per(t, f"{t}_n").alias(prefix + t) for t in _PRIOR_MEANS],
+            (per("qual_points", "qual_n") / 3 * 100).alias(f"{prefix}qual"))
+
+    joined = (matches.join(side("home_"), ["match_id", "home_team"], "left")
+              .join(side("away_"), ["match_id", "away_team"], "left"))
+    features = ["points_pct", "goals_for_pg", "goals_against_pg", *_PRIOR_MEANS]
+    home_qual, away_qual = (F.coalesce(q, F.lit(DEFAULT_QUAL_POINTS_PCT)) for q in ("home_qual", "away_qual"))
+
+    def difference(c: str) -> Column:
+        return F.col(f"home_{c}") - F.col(f"away_{c}")
+
+    return joined.select(
+        "match_id", "year", stage_code("stage").alias("stage_code"),
+        *[f"home_{f}" for f in features], *[f"away_{f}" for f in features],
+        home_qual.alias("home_qual_points_pct"), away_qual.alias("away_qual_points_pct"),
+        difference("points_pct").alias("diff_points_pct"), difference("goals_for_pg").alias("diff_goals_for"),
+        difference("avg_shots").alias("diff_shots"), (home_qual - away_qual).alias("diff_qual_points_pct"),
+        result_label("home_result").alias("label"))

@@ -17,6 +17,7 @@ from touchline.operators.bronze import (
     FIXTURE_FEED,
     RESULTS_CSV,
     distinct_events,
+    is_shot,
     team_entry,
 )
 from touchline.operators.common import asc, checked_broadcast, keep_first, two_sides
@@ -248,3 +249,49 @@ def prior_xg_form(match_xg_rows: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("h_xg").alias("home_prior_xg"), F.col("h_xga").alias("home_prior_xga"),
         F.coalesce("a_games", F.lit(0).cast("bigint")).alias("away_prior_games"),
         F.col("a_xg").alias("away_prior_xg"), F.col("a_xga").alias("away_prior_xga"))
+
+
+def match_report(matches: DataFrame, shots: DataFrame, event_stats: DataFrame) -> DataFrame:
+    """Score, possession, shots and expected goals of both sides of every match.
+
+    Possession is a side's share of the passes.  What is unknown stays null:
+    all three figures when a match has no events, possession also when it has
+    no passes.
+    """
+    home = F.col("is_home")
+    passes = event_stats.groupBy("match_id").agg(
+        F.sum(F.when(home, F.col("passes"))).alias("home_passes"),
+        F.sum(F.when(~home, F.col("passes"))).alias("away_passes"))
+    figures = match_xg(matches, shots).groupBy("match_id").agg(*[
+        F.max(F.when(home if side == "home" else ~home, F.col(c))).alias(f"{side}_{c}")
+        for c in ("shots", "xg") for side in ("home", "away")])
+    known = F.col("home_passes").isNotNull()
+    total = F.col("home_passes") + F.col("away_passes")
+
+    def possession(side: str) -> Column:
+        share = round_half_even(F.col(f"{side}_passes") / total * F.lit(100.0))
+        return F.when(total > 0, share).alias(f"{side}_possession")
+
+    return (matches.join(figures, "match_id").join(passes, "match_id", "left")
+            .select("match_id", "year", "match_date", "stage", "home_team", "away_team",
+                    "home_goals", "away_goals", possession("home"), possession("away"),
+                    *[F.when(known, F.col(c)).alias(c)
+                      for c in ("home_shots", "away_shots", "home_xg", "away_xg")]))
+
+
+def player_finishing(shots: DataFrame, match_events: DataFrame) -> DataFrame:
+    """Per player and team: shots, goals, expected goals and goals beyond expectation.
+
+    ``goals_above_xg`` covers only the shots whose expected goals are known.
+    """
+    players = distinct_events(match_events, ["match_id", "id", F.col("player.id").alias("player_id")],
+                              is_shot() & F.col("player.id").isNotNull())
+    players = players.select(F.col("match_id").cast("string").alias("match_id"),
+                             F.col("id").alias("event_id"), "player_id")
+    return (shots.join(players, ["match_id", "event_id"])
+            .groupBy("player_id", "team_id").agg(
+                F.min("player").alias("player"), F.min("team").alias("team"),
+                F.count(F.lit(1)).alias("shots"), F.sum("is_goal").alias("goals"),
+                F.coalesce(F.sum("provider_xg"), F.lit(0.0)).alias("xg"),
+                F.coalesce(F.sum(F.col("is_goal") - F.col("provider_xg")), F.lit(0.0))
+                .alias("goals_above_xg")))

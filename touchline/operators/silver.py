@@ -173,3 +173,29 @@ def distinct_teams(*match_tables: DataFrame) -> DataFrame:
         names = part if names is None else names.unionByName(part)
     return (names.filter(F.col("team").isNotNull() & (F.col("team") != "nan"))
             .distinct())
+
+
+def merge_qualifier_matches(qualifiers: DataFrame) -> DataFrame:
+    """One row per qualifier match, however often and by whom it was reported.
+
+    Reports of the same day, home and away team are one match; without a date
+    they also need the same id.  The results CSV comes before the fixture
+    feed.  Scores conflict when two reports give different goals; a report
+    without goals contradicts nothing.
+    """
+    day = F.to_date("match_date")
+    rank = F.when(F.col("source") == RESULTS_CSV, 0).otherwise(1)
+    first = F.min(F.struct(
+        rank.alias("rank"), "match_id", *[t.alias(f"g{i}") for i, t in enumerate(
+            [*asc("home_goals"), *asc("away_goals"), *asc("home_result")])],
+        "source", "home_goals", "away_goals", "home_result"))
+    differ = [F.min(c) != F.max(c) for c in ("home_goals", "away_goals")]
+    merged = (qualifiers.withColumn("day", day)
+              .groupBy("day", "home_team", "away_team", F.when(F.col("day").isNull(), F.col("match_id")).alias("undated"))
+              .agg(first.alias("first"), F.count(F.lit(1)).alias("reports"),
+                   F.count_distinct("source").alias("sources"),
+                   *[F.coalesce(d, F.lit(False)).alias(f"differ{i}") for i, d in enumerate(differ)]))
+    return merged.select(
+        "first.match_id", F.col("day").alias("match_date"), "home_team", "away_team", "first.source",
+        "first.home_goals", "first.away_goals", "first.home_result", "reports", "sources",
+        (F.col("differ0") | F.col("differ1")).alias("score_conflict"))

@@ -9,12 +9,12 @@ bodies parse to null instead of failing the job.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.core import null_of
-from touchline.operators.common import desc, keep_first, materialize
+from touchline.functions.core import invert_result, null_of, score_result
+from touchline.operators.common import desc, keep_first, materialize, two_sides
 
 #: Deepest level visited by the structure profile (the root is level 0).
 PROFILE_DEPTH = 3
@@ -60,6 +60,25 @@ def unwrap_envelopes(payloads: DataFrame) -> DataFrame:
     return items.unionByName(rejected)
 
 
+def rejected_payloads(payloads: DataFrame) -> DataFrame:
+    """Rejected responses as they landed, with their reason and when they were made good.
+
+    ``replaced_at`` is the next time at which an accepted response landed under
+    the same path.  It is found over the landing times alone, so bodies are not
+    sorted.
+    """
+    opened = open_envelopes(payloads)
+    accepted = F.when(F.col("reject_reason").isNull(), F.col("landed_at"))
+    later = (Window.partitionBy("path").orderBy(F.unix_micros("landed_at").desc())
+             .rangeBetween(Window.unboundedPreceding, -1))
+    times = (opened.groupBy("path", "landed_at").agg(F.min(accepted).alias("accepted_at"))
+             .withColumn("replaced_at", F.min("accepted_at").over(later))
+             .filter(F.col("replaced_at").isNotNull()).drop("accepted_at"))
+    return (opened.filter(F.col("reject_reason").isNotNull())
+            .join(times, ["path", "landed_at"], "left")
+            .select("path", "landed_at", "pull_date", "kind", "reject_reason", "body", "replaced_at"))
+
+
 def latest_per_path(payloads: DataFrame) -> DataFrame:
     """The latest landed row of every path (a rerun of a day replaces the file)."""
     return keep_first(payloads, ["path"], [*desc(F.unix_micros("landed_at"))])
@@ -112,22 +131,83 @@ def fixture_item_fields(item: Column) -> list[Column]:
     ]
 
 
+def _latest_fixture_items(payloads: DataFrame) -> DataFrame:
+    items = response_items(open_envelopes(payloads.filter(F.col("kind") == "fixtures")))
+    rows = items.select(
+        "path", "landed_at", "pos", *fixture_item_fields(F.col("item_v")),
+        *[F.try_variant_get("item_v", f"$.teams.{side}.id", "bigint").alias(f"{side}_team_id")
+          for side in ("home", "away")])
+    rows = rows.filter(F.col("fixture_id").isNotNull())
+    return rows.groupBy("fixture_id").agg(F.max_by(
+        F.struct(*[F.col(c) for c in rows.columns]),
+        F.struct("landed_at", "path", "pos")).alias("_row")).select("_row.*")
+
+
 def latest_fixture_state(payloads: DataFrame) -> DataFrame:
     """One current row per fixture id from the daily fixture pulls.
 
     The item from the latest landed pull wins (ties: larger path, then later
     position), so status and score updates replace older ones.
     """
-    items = response_items(open_envelopes(payloads.filter(F.col("kind") == "fixtures")))
-    rows = items.select("path", "landed_at", "pos", *fixture_item_fields(F.col("item_v")))
-    rows = rows.filter(F.col("fixture_id").isNotNull())
-    latest = rows.groupBy("fixture_id").agg(F.max_by(
-        F.struct(*[F.col(c) for c in rows.columns]),
-        F.struct("landed_at", "path", "pos")).alias("_row")).select("_row.*")
-    return latest.select("fixture_id", "status_short", "home_team", "away_team",
+    return _latest_fixture_items(payloads).select("fixture_id", "status_short", "home_team", "away_team",
                          "home_goals", "away_goals", "path", "landed_at")
 
 
+#: Column -> (name in the statistics response, whether it is a whole number).
+SIDE_STATISTICS = {
+    "passes": ("Total passes", True),
+    "pass_accuracy": ("Passes %", False),
+    "shots": ("Total Shots", True),
+    "shots_on_target": ("Shots on Goal", True),
+    "possession": ("Ball Possession", False),
+    "corners": ("Corner Kicks", True),
+    "fouls": ("Fouls", True),
+}
+#: A number, with or without a percent sign.
+STATISTIC_VALUE = r"^\s*([+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*%?\s*$"
+
+
+def _statistic(entries: Column, name: str, whole: bool) -> Column:
+    entry = F.get(F.filter(entries, lambda e: F.try_variant_get(e, "$.type", "string") == name), F.lit(0))
+    text = F.try_variant_get(entry, "$.value", "string")
+    number = F.regexp_extract(text, STATISTIC_VALUE, 1).try_cast("double")
+    return number.cast("bigint") if whole else number
+
+
+def daily_team_stats(payloads: DataFrame, done_status: str = "FT") -> DataFrame:
+    """Two rows (home, away) per finished fixture, with the figures of its statistics file.
+
+    The fixture list gives teams and score; the rest comes from the latest
+    accepted ``stats_<fixture id>.json``.  Figures that were not reported, or
+    are no number, stay null.
+    """
+    fixtures = _latest_fixture_items(payloads).filter(F.col("status_short") == done_status)
+    stats = open_envelopes(payloads.filter(F.col("kind") == "stats")).filter(
+        F.col("reject_reason").isNull())
+    latest = (stats.select(F.regexp_extract("path", r"/stats_([^/]*)\.json$", 1).alias("file_id"),
+                           "path", "landed_at", "_v")
+              .groupBy("file_id").agg(F.max_by("_v", F.struct("landed_at", "path")).alias("_v")))
+    joined = fixtures.join(latest, F.col("fixture_id").cast("string") == F.col("file_id"), "left")
+    home, away = (F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("home_goals", "away_goals"))
+    result = score_result(home, away)
+    sides = two_sides(
+        joined.withColumn("items", F.try_variant_get("_v", "$.response", "array<variant>")),
+        ["fixture_id", "items"],
+        home={"is_home": F.lit(True), "team_id": F.col("home_team_id"), "team": F.col("home_team"),
+              "opponent": F.col("away_team"), "goals_for": home, "goals_against": away,
+              "result": result},
+        away={"is_home": F.lit(False), "team_id": F.col("away_team_id"), "team": F.col("away_team"),
+              "opponent": F.col("home_team"), "goals_for": away, "goals_against": home,
+              "result": invert_result(result)})
+    own = F.get(F.filter("items", lambda i: F.try_variant_get(i, "$.team.id", "bigint")
+                         == F.col("team_id")), F.lit(0))
+    return (sides.withColumn("entries", F.try_variant_get(own, "$.statistics", "array<variant>"))
+            .select("fixture_id", "is_home", "team_id", "team", "opponent", "goals_for",
+                    "goals_against", "result",
+                    *[_statistic(F.col("entries"), *spec).alias(name)
+                      for name, spec in SIDE_STATISTICS.items()]))
+
+
 def merge_fixture_state(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert: per fixture id keep the row from the latest pull of current and updates."""
     both = updates if current is None else current.unionByName(updates)
