@@ -13,8 +13,10 @@ from touchline.catalog import model_queries
 from touchline.catalog.tables import FootballTables
 from touchline.operators import evaluation, models
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
+from touchline.operators.silver import upcoming_fixtures
 from touchline.plans import layers, training
 from touchline.sources.layers import read_layer_table, write_layer_table
+from touchline.sources.raw import API_FIXTURES
 
 SMALL = models.BoostParams(rounds=4, max_depth=3, learning_rate=0.3, subsample=0.8,
                            feature_fraction=0.8, min_rows_per_leaf=2, seed=42)
@@ -104,6 +106,15 @@ def test_outcome_model_probabilities_sum_to_one(spark, workspace):
         shares = r["p_home"], r["p_draw"], r["p_away"]
         assert min(shares) >= 0 and sum(shares) == pytest.approx(100, abs=0.2)
 
+    # Fixtures not yet played; the last one's home team has no record.
+    known = sorted(r["team"] for r in t.qualifier_standings.collect())[:2]
+    table = [(1, None, *known), (2, None, *known), (3, None, "no such team", known[0])]
+    fixtures = spark.createDataFrame(table, "fixture_id bigint, kickoff timestamp, home_team string, away_team string")
+    got = {r["fixture_id"]: r[4:] for r in
+           model_queries.fixture_percentages(om, fixtures, t.qualifier_standings).collect()}
+    assert got[1] == got[2] and sum(got[1]) == pytest.approx(100, abs=0.2)
+    assert got[3] == (None, None, None)
+
     # On the hold-out, the confusion matrix reproduces the job's own accuracy.
     held = training.outcome_holdout_predictions(rows, om)
     cells = evaluation.confusion_matrix(held).collect()
@@ -117,6 +128,19 @@ def test_outcome_model_probabilities_sum_to_one(spark, workspace):
         assert support[name] == sum(c["rows"] for c in cells if c["actual"] == name)
 
 
+def test_upcoming_fixtures_have_only_unstarted_records(spark):
+    # Made-up fixture records: (id, status, date, home, away).
+    records = [(1, "NS", "2025-06-02T18:00:00+00:00", "B", "C"), (1, "NS", "2025-06-01T18:00:00+00:00", "A", "C"),
+               (2, "NS", "2025-06-01T18:00:00+00:00", "A", "B"), (2, "FT", "2025-06-01T18:00:00+00:00", "A", "B"),
+               (3, None, None, "A", "B"), (None, "NS", None, "A", "B"), (4, "NS", None, None, "B")]
+    rows = [(None, {"id": i, "date": d, "status": {"short": s}}, None,
+             {"home": {"name": h}, "away": {"name": a}}, None, None) for i, s, d, h, a in records]
+    names = spark.createDataFrame([("A", "Alpha")], "alias string, canonical string")
+    got = upcoming_fixtures(spark.createDataFrame(rows, API_FIXTURES), names).collect()
+    assert sorted((r["fixture_id"], r["home_team"], r["away_team"]) for r in got) == [
+        (1, "Alpha", "C"), (4, None, "B")]
+
+
 def test_rounds_by_patience_stops_after_no_improvement():
     losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 2.9, 3.0]
     assert models.rounds_by_patience(losses, patience=3) == 3

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.functions import round_half_even
 from touchline.operators import evaluation, models
-from touchline.operators.gold import pairing_features
+from touchline.operators.gold import pairing_features, qualifier_match_features
+from touchline.operators.silver import upcoming_fixtures
 from touchline.plans import training
+from touchline.sources.layers import read_layer_table, write_layer_table
 
 
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
@@ -106,6 +108,30 @@ def pairing_percentages(om: models.OutcomeModel, standings: DataFrame,
                        pct["draw"].alias("p_draw"), pct["loss"].alias("p_away"))
 
 
+def predict_upcoming_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Write home, draw and away percentages of every fixture not yet played; return the table."""
+    t = FootballTables.from_parquet(spark, root)
+    fixtures = upcoming_fixtures(t.raw.api_fixtures, t.team_names)
+    predicted = fixture_percentages(_outcome_model(spark, root), fixtures, t.qualifier_standings)
+    out = dataset_workspace(spark, root, "models")
+    write_layer_table(predicted, out, "predictions", "upcoming_fixtures")
+    return read_layer_table(spark, out, "predictions", "upcoming_fixtures")
+
+
+def fixture_percentages(om: models.OutcomeModel, fixtures: DataFrame,
+                        qual_standings: DataFrame) -> DataFrame:
+    """A model's outcome percentages for qualifier fixtures; null for a team without a record."""
+    features = qualifier_match_features(
+        fixtures.select(F.col("fixture_id").alias("match_id"), "home_team", "away_team",
+                        F.lit(None).cast("string").alias("home_result")), qual_standings)
+    shares = om.predict(features).select(
+        F.col("match_id").alias("fixture_id"),
+        *[round_half_even(F.col(f"p_{c}") * F.lit(100.0)).alias(name)
+          for c, name in (("win", "p_home"), ("draw", "p_draw"), ("loss", "p_away"))])
+    return fixtures.join(shares, "fixture_id", "left").select(
+        "fixture_id", "kickoff", "home_team", "away_team", "p_home", "p_draw", "p_away")
+
+
 def _outcome_holdout(spark: SparkSession, root: str) -> DataFrame:
     om = _outcome_model(spark, root)
     rows = FootballTables.from_parquet(spark, root).outcome_training_set

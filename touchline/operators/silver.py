@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import distance_band, invert_result, round_half_even
+from touchline.functions.core import parse_iso_instant
 from touchline.operators.bronze import (
     EVENT_FEED,
     FIXTURE_FEED,
@@ -152,6 +153,24 @@ def silver_qualifiers(qualifiers: DataFrame, team_names: DataFrame) -> DataFrame
     )
 
 
+def upcoming_fixtures(api_fixtures: DataFrame, team_names: DataFrame) -> DataFrame:
+    """One row per fixture that no record shows as started: id, kickoff and canonical teams.
+
+    When records of one fixture differ, the earliest kickoff counts.
+    """
+    not_started = F.coalesce(F.col("fixture.status.short") == "NS", F.lit(False))
+    rows = api_fixtures.select(
+        F.col("fixture.id").alias("fixture_id"), not_started.alias("open"),
+        parse_iso_instant("fixture.date").alias("kickoff"),
+        F.col("teams.home.name").alias("home_team"), F.col("teams.away.name").alias("away_team"))
+    named = ["kickoff", "home_team", "away_team"]
+    order = [t.alias(f"o{i}") for i, t in enumerate(t for c in named for t in asc(c))]
+    first = (rows.filter(F.col("fixture_id").isNotNull()).groupBy("fixture_id")
+             .agg(F.every("open").alias("open"), F.min(F.struct(*order, *named)).alias("row"))
+             .filter("open").select("fixture_id", *[f"row.{c}" for c in named]))
+    return resolve_names(first, team_names, ["home_team", "away_team"])
+
+
 def team_perspective(matches: DataFrame) -> DataFrame:
     """Two team-centred rows per match: goals for / against and the result."""
     return two_sides(
