@@ -14,7 +14,7 @@ from touchline.catalog.tables import FootballTables
 from touchline.operators import evaluation, models
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
 from touchline.operators.silver import upcoming_fixtures
-from touchline.plans import layers, training
+from touchline.plans import layers, silver_checks, training
 from touchline.sources.layers import read_layer_table, write_layer_table
 from touchline.sources.raw import API_FIXTURES
 
@@ -38,6 +38,16 @@ def test_layer_jobs_write_what_the_lazy_tables_compute(spark):
         assert sorted(written.collect()) == sorted(lazy.select(*written.columns).collect())
 
 
+def test_quarantine_holds_each_failing_row_once_per_rule(spark):
+    t = FootballTables.from_parquet(spark, data_dir("odd"))
+    out = tempfile.mkdtemp(prefix="quality-")
+    report = silver_checks.check_silver_quality(
+        {"matches": t.silver_matches, "shots": t.silver_shots, "team_stats": t.silver_team_stats,
+         "qualifiers": t.silver_qualifiers}, out).collect()
+    held = read_layer_table(spark, out, "quality", "quarantine").groupBy("rule").count().collect()
+    assert {r["rule"]: r["count"] for r in held} == {r["rule"]: r["failed"] for r in report if r["failed"]}
+
+
 @pytest.fixture(scope="module")
 def workspace():
     return tempfile.mkdtemp(prefix="models-")
