@@ -124,6 +124,17 @@ def test_leaks_are_found_through_case_marks_and_replaced_words(spark, docs):
     assert decontamination.find_leaks(both, bench.limit(0)).isEmpty()
 
 
+def test_leaks_in_capitals_are_found_in_any_alphabet(spark):
+    passage = " ".join(f"é{k}ñ λόγος{k} ειδος" for k in range(10))
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    texts = spark.createDataFrame([(1, passage.upper()), (2, "ÉÑ"), (3, None)], "doc_id long, text string")
+    # Made up for the test: a text with bytes that are no UTF-8.
+    broken = texts.selectExpr("doc_id + 10", "cast(concat(X'ff20', cast(text as binary), X'20c3') as string)")
+    found = decontamination.find_leaks(texts.unionAll(broken), bench).collect()
+    assert sorted((r.doc_id, r.agreeing_words) for r in found) == [(1, 30), (11, 30)]
+    assert decontamination.without_leaks(texts.unionAll(broken), bench).count() == 4
+
+
 def test_quality_vote_separates_held_out_texts(spark):
     rng = random.Random(1)
     rows = []

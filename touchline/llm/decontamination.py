@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,25 @@ _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
+def _without_case(column: pa.Array) -> pa.Array:
+    """The texts in small letters of any alphabet; bytes that are no UTF-8 are spelled out.
+
+    Capitals come first, since some small letters share one (as both forms of
+    the Greek sigma do).
+    """
+    data = column.cast(pa.large_binary())
+    try:
+        text = data.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        text = pa.array([t and t.decode(errors="backslashreplace") for t in data.to_pylist()], pa.large_string())
+    return pc.utf8_lower(pc.utf8_upper(text))
+
+
 def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes without case and punctuation, and where each text's begin."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(_without_case(column))
     kept = ~_PUNCTUATION[data]
-    return word_hashes(data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets], lower=True)
+    return word_hashes(data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets])
 
 
 def _seeds(words: np.ndarray, positions: tuple[int, ...]) -> np.ndarray:
