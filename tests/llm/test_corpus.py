@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -135,6 +137,20 @@ def test_leaks_in_capitals_are_found_in_any_alphabet(spark):
     assert decontamination.without_leaks(texts.unionAll(broken), bench).count() == 4
 
 
+def test_no_choice_of_replaced_words_hides_a_leak():
+    for size in range(1, 18):
+        item = [f"b{k}" for k in range(size)]
+        index = decontamination.BenchmarkIndex(pa.array([1]), pa.array([" ".join(item)]))
+        most = min(size, 16) // 4
+        texts = [" ".join("new" if k in gone else w for k, w in enumerate(item))
+                 for gone in itertools.combinations(range(size), most) if size < 17 or 16 in gone]
+        assert len(index.matches(pa.array(texts))[0]) == len(texts), size
+    passage = [f"b{k}" for k in range(200)]
+    index = decontamination.BenchmarkIndex(pa.array([1]), pa.array([" ".join(passage)]))
+    every = [" ".join("new" if k % n == 0 else w for k, w in enumerate(passage)) for n in (5, 4, 3)]
+    assert index.matches(pa.array(every)).T.tolist() == [[0, 0, 160, 0], [1, 0, 150, 0]]
+
+
 def test_quality_vote_separates_held_out_texts(spark):
     rng = random.Random(1)
     rows = []

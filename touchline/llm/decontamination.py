@@ -23,13 +23,23 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import bound_batches
 from touchline.llm.text import mix, text_bytes, text_chunks, word_hashes
 
-#: Positions that count (1) and that may differ (0).
-MASKS = ("1101100111", "1110010111")
+#: Seeds for items from a number of words on: positions that count (1) and that
+#: may differ (0).  No way to replace words of a leak hides it from all its seeds.
+SEEDS = (
+    (14, ("111011", "1100001011", "111000010001")),
+    (8, ("10111", "111001", "10001011")),
+    (4, ("111", "1101", "1011")),
+    (3, ("111",)),
+    (2, ("11",)),
+    (1, ("1",)),
+)
 #: Aligned words that are compared at once, and the share that has to agree.
 COMPARED = 16
 AGREE = 0.75
 #: Benchmark text that is broadcast at once.
 BLOCK_BYTES = 16 << 20
+#: Seed hits that are compared at once.
+HITS = 1 << 15
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
@@ -65,58 +75,73 @@ def _seeds(words: np.ndarray, positions: tuple[int, ...]) -> np.ndarray:
     return mix(total, len(positions))
 
 
+def _best(found: np.ndarray) -> np.ndarray:
+    """The column with most agreeing words of each (row, item, agreeing words, first word)."""
+    found = found[:, np.lexsort(found[::-1])]
+    last = np.ones(found.shape[1], bool)
+    last[:-1] = (found[:2, 1:] != found[:2, :-1]).any(axis=0)
+    return found[:, last]
+
+
 class BenchmarkIndex:
     """Seeds of a block of benchmark items, with their words for comparison."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array):
         self.ids = ids
         self.words, self.offsets = plain_words(texts)
-        sizes = np.diff(self.offsets)
-        spans = [tuple(k for k, on in enumerate(m) if on == "1") for m in MASKS]
-        longest = max(s[-1] for s in spans) + 1
-        # Items too short for a seed are looked up whole.
-        short = [tuple(range(n)) for n in np.unique(sizes[(sizes > 0) & (sizes < longest)])]
-        item = np.repeat(np.arange(len(sizes)), sizes)
-        self.patterns, self.tables = spans + short, []
-        for pattern in self.patterns:
-            hashes = _seeds(self.words, pattern)
-            start = np.arange(len(hashes))
-            size = sizes[item[start]]
-            fits = start + pattern[-1] < self.offsets[item[start] + 1]
-            fits &= (size == len(pattern)) if pattern in short else (size >= longest)
-            start = start[fits]
-            order = np.argsort(hashes[start], kind="stable")
-            ranked = hashes[start][order]
-            known = np.zeros(1 << 20, bool)
-            known[ranked >> np.uint64(44)] = True
-            self.tables.append((known, ranked, item[start][order], start[order] - self.offsets[item[start][order]]))
-
-    def matches(self, column: pa.Array) -> list[tuple[int, int, int, int]]:
-        """(row, item, first word, agreeing words) of the best alignment of each pair."""
-        words, offsets = plain_words(column)
-        found = []
-        for pattern, (known, ranked, item, place) in zip(self.patterns, self.tables):
+        self.sizes = np.diff(self.offsets)
+        self.item = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.tables = []
+        below = np.inf
+        for least, masks in SEEDS:
+            own = (self.sizes >= least) & (self.sizes < below)
+            below = least
+            for mask in masks if own.any() else ():
+                pattern = tuple(k for k, on in enumerate(mask) if on == "1")
+                hashes = _seeds(self.words, pattern)
+                item = self.item[:len(hashes)]
+                place = np.flatnonzero(own[item] & (np.arange(len(hashes)) + pattern[-1] < self.offsets[item + 1]))
+                place = place[np.argsort(hashes[place], kind="stable")]
+                known = np.zeros(1 << 20, bool)
+                known[hashes[place] >> np.uint64(44)] = True
+                self.tables.append((pattern, known, hashes[place], place))
+
+    def _hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in the texts and in the benchmark that share a seed, some at a time."""
+        for pattern, known, ranked, place in self.tables:
             hashes = _seeds(words, pattern)
             hits = np.flatnonzero(known[hashes >> np.uint64(44)])
             first = np.searchsorted(ranked, hashes[hits])
             count = np.searchsorted(ranked, hashes[hits], "right") - first
-            at = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-            hits = np.repeat(hits, count)
-            row = np.searchsorted(offsets, hits, "right") - 1
-            inside = hits + pattern[-1] < offsets[row + 1]
-            found.append(np.stack([row, item[at], hits - place[at]])[:, inside])
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for row, item, start in np.unique(np.concatenate(found, axis=1), axis=1).T:
-            a, b = self.offsets[item], self.offsets[item + 1]
-            low, high = max(start, offsets[row]), min(start + b - a, offsets[row + 1])
-            equal = words[low:high] == self.words[a + low - start:a + high - start]
-            width = min(COMPARED, b - a)
-            if len(equal) < width:
-                continue
-            sums = np.concatenate([[0], np.cumsum(equal)])
-            if (sums[width:] - sums[:-width]).max() >= AGREE * width:
-                best[row, item] = max(best.get((row, item), (0, 0)), (int(sums[-1]), int(low - offsets[row])))
-        return [(int(r), int(i), start, equal) for (r, i), (equal, start) in best.items()]
+            ends = np.cumsum(count)
+            for start in range(0, int(count.sum()), HITS):
+                k = np.arange(start, min(start + HITS, ends[-1]))
+                hit = np.searchsorted(ends, k, "right")
+                yield hits[hit], place[first[hit] + k - (ends - count)[hit]]
+
+    def matches(self, column: pa.Array) -> np.ndarray:
+        """Row, item, agreeing words and first word of the best alignment of each pair."""
+        words, offsets = plain_words(column)
+        around = np.arange(1 - COMPARED, COMPARED)
+        found = [np.zeros((4, 0), np.int64)]
+        for here, there in self._hits(words):
+            row, item = np.searchsorted(offsets, here, "right") - 1, self.item[there]
+            # The alignment reaches as far as both the text and the item do.
+            low = -np.minimum(here - offsets[row], there - self.offsets[item])
+            high = np.minimum(offsets[row + 1] - here, self.offsets[item + 1] - there)
+            equal = (words.take(here[:, None] + around, mode="clip")
+                     == self.words.take(there[:, None] + around, mode="clip"))
+            equal &= (around >= low[:, None]) & (around < high[:, None])
+            sums = np.zeros((len(here), len(around) + 1), np.int64)
+            np.cumsum(equal, axis=1, out=sums[:, 1:])
+            width = np.minimum(COMPARED, self.sizes[item])
+            leak = high - low >= width
+            leak &= (sums[:, COMPARED:] - sums[:, :-COMPARED]).max(axis=1) >= AGREE * width
+            row, item, low, high, shift = np.unique(
+                np.stack([row, item, here + low, here + high, there - here])[:, leak], axis=1)
+            agreeing = [np.count_nonzero(words[a:b] == self.words[a + s:b + s]) for a, b, s in zip(low, high, shift)]
+            found.append(_best(np.stack([row, item, np.array(agreeing, np.int64), low - offsets[row]])))
+        return _best(np.concatenate(found, axis=1))
 
 
 def _indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[BenchmarkIndex]:
@@ -145,11 +170,9 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", t
     def report(index) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_chunks(batches, text_column):
-                found = index.value.matches(batch[text_column])
-                yield pa.record_batch([
-                    batch[id_column].take(pa.array([f[0] for f in found], pa.int64())),
-                    index.value.ids.take(pa.array([f[1] for f in found], pa.int64())),
-                    pa.array([f[2] for f in found], pa.int64()), pa.array([f[3] for f in found], pa.int64())],
+                row, item, agreeing, first = map(pa.array, index.value.matches(batch[text_column]))
+                yield pa.record_batch(
+                    [batch[id_column].take(row), index.value.ids.take(item), first, agreeing],
                     [id_column, item_column, "first_word", "agreeing_words"])
 
         return run
@@ -168,7 +191,7 @@ def without_leaks(df: DataFrame, benchmark: DataFrame, text_column: str = "text"
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_chunks(batches, text_column):
                 clean = np.ones(len(batch), bool)
-                clean[[f[0] for f in index.value.matches(batch[text_column])]] = False
+                clean[index.value.matches(batch[text_column])[0]] = False
                 yield batch.filter(pa.array(clean))
 
         return run
