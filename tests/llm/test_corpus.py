@@ -148,7 +148,17 @@ def test_no_choice_of_replaced_words_hides_a_leak():
     passage = [f"b{k}" for k in range(200)]
     index = decontamination.BenchmarkIndex(pa.array([1]), pa.array([" ".join(passage)]))
     every = [" ".join("new" if k % n == 0 else w for k, w in enumerate(passage)) for n in (5, 4, 3)]
-    assert index.matches(pa.array(every)).T.tolist() == [[0, 0, 160, 0], [1, 0, 150, 0]]
+    assert index.matches(pa.array(every))[:4].T.tolist() == [[0, 0, 160, 0], [1, 0, 150, 0]]
+
+
+def test_items_of_few_words_reject_only_what_they_make_up(spark):
+    bench = spark.createDataFrame([(1, "the"), (2, "who wrote this old play")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, "The!"), (2, "so the cat and the dog"), (3, "Who wrote this new play?"),
+                                   (4, "tell me who wrote this old play"), (5, "none")], "doc_id long, text string")
+    found = decontamination.find_leaks(texts, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.rejects) for r in found) == [
+        (1, 1, True), (2, 1, False), (3, 2, True), (4, 2, False)]
+    assert sorted(r.doc_id for r in decontamination.without_leaks(texts, bench).collect()) == [2, 4, 5]
 
 
 def test_quality_vote_separates_held_out_texts(spark):

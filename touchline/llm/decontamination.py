@@ -6,6 +6,10 @@ every text; each hit fixes an alignment, on which the words are compared one
 by one.  A passage counts as leaked where at least ``AGREE`` of ``COMPARED``
 aligned words agree (all words of a shorter item, in the same share).
 
+Items of fewer than ``FEW`` words also occur by chance in texts that know
+nothing of the benchmark.  They reject a text only where they make up all of
+it; elsewhere they are reported, and the text is kept.
+
 Case and ASCII punctuation are ignored.  The benchmark is broadcast in blocks
 of bounded size, and the texts are scanned once for each block, unshuffled.
 """
@@ -36,6 +40,8 @@ SEEDS = (
 #: Aligned words that are compared at once, and the share that has to agree.
 COMPARED = 16
 AGREE = 0.75
+#: Items of fewer words reject only a text that holds nothing else.
+FEW = 8
 #: Benchmark text that is broadcast at once.
 BLOCK_BYTES = 16 << 20
 #: Seed hits that are compared at once.
@@ -120,7 +126,10 @@ class BenchmarkIndex:
                 yield hits[hit], place[first[hit] + k - (ends - count)[hit]]
 
     def matches(self, column: pa.Array) -> np.ndarray:
-        """Row, item, agreeing words and first word of the best alignment of each pair."""
+        """Row, item, agreeing words and first word of the best alignment of each pair.
+
+        The last line is 1 where the match rejects the text, otherwise 0.
+        """
         words, offsets = plain_words(column)
         around = np.arange(1 - COMPARED, COMPARED)
         found = [np.zeros((4, 0), np.int64)]
@@ -141,7 +150,9 @@ class BenchmarkIndex:
                 np.stack([row, item, here + low, here + high, there - here])[:, leak], axis=1)
             agreeing = [np.count_nonzero(words[a:b] == self.words[a + s:b + s]) for a, b, s in zip(low, high, shift)]
             found.append(_best(np.stack([row, item, np.array(agreeing, np.int64), low - offsets[row]])))
-        return _best(np.concatenate(found, axis=1))
+        found = _best(np.concatenate(found, axis=1))
+        size = self.sizes[found[1]]
+        return np.vstack([found, (size >= FEW) | (size == np.diff(offsets)[found[0]])])
 
 
 def _indexes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[BenchmarkIndex]:
@@ -159,21 +170,22 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", t
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row for each text and benchmark item that it holds.
 
-    Columns: the ids, ``first_word`` (counted without punctuation) and
-    ``agreeing_words``.  Null and empty texts and items match nothing;
-    repeated rows are reported each.
+    Columns: the ids, ``first_word`` (counted without punctuation),
+    ``agreeing_words`` and ``rejects``, which is false for an item of fewer than
+    ``FEW`` words within a longer text.  Null and empty texts and items match
+    nothing; repeated rows are reported each.
     """
     texts = df.select(id_column, text_column)
     kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((df, id_column), (benchmark, item_column))]
-    schema = f"`{id_column}` {kinds[0]}, `{item_column}` {kinds[1]}, first_word long, agreeing_words long"
+    schema = f"`{id_column}` {kinds[0]}, `{item_column}` {kinds[1]}, first_word long, agreeing_words long, rejects boolean"
 
     def report(index) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_chunks(batches, text_column):
-                row, item, agreeing, first = map(pa.array, index.value.matches(batch[text_column]))
+                row, item, agreeing, first, rejects = map(pa.array, index.value.matches(batch[text_column]))
                 yield pa.record_batch(
-                    [batch[id_column].take(row), index.value.ids.take(item), first, agreeing],
-                    [id_column, item_column, "first_word", "agreeing_words"])
+                    [batch[id_column].take(row), index.value.ids.take(item), first, agreeing, rejects.cast(pa.bool_())],
+                    [id_column, item_column, "first_word", "agreeing_words", "rejects"])
 
         return run
 
@@ -186,12 +198,16 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", t
 
 def without_leaks(df: DataFrame, benchmark: DataFrame, text_column: str = "text",
                   item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """The rows of ``df`` that hold no benchmark item, unchanged."""
+    """The rows of ``df`` that no benchmark item rejects, unchanged.
+
+    An item of fewer than ``FEW`` words rejects only a text that it makes up.
+    """
     def keep(index) -> Callable:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_chunks(batches, text_column):
                 clean = np.ones(len(batch), bool)
-                clean[index.value.matches(batch[text_column])[0]] = False
+                row, *_, rejects = index.value.matches(batch[text_column])
+                clean[row[rejects > 0]] = False
                 yield batch.filter(pa.array(clean))
 
         return run
