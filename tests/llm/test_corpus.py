@@ -44,15 +44,19 @@ def test_jaccard_components_equal_all_pairs(docs):
     for text in _texts():
         w = WORD.findall((text or "").translate(lower))
         sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
-    label = list(range(len(sets)))
+    label, links = list(range(len(sets))), [0] * len(sets)
     for a in range(len(sets)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 old, new = sorted((label[a], label[b]))[::-1]
                 label = [new if x == old else x for x in label]
     for block in (1000, 2):
         got = jaccard_join.jaccard_components(docs, log_cells=16, block=block).collect()
+        assert sorted(map(tuple, got)) == [(k, len(s), label[k], links[k]) for k, s in enumerate(sets)]
+        got = jaccard_join.jaccard_components(docs, log_cells=16, block=block, count_links=False).collect()
         assert sorted(map(tuple, got)) == [(k, len(s), label[k]) for k, s in enumerate(sets)]
 
 

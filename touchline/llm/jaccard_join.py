@@ -15,8 +15,9 @@ word shingles is at least ``percent`` / 100.  The join is exact:
    cannot lift any overlap to the bound.
 
 Equal sets are compared once.  Clusters beyond ``BLOCK`` sets are split into
-blocks; the first block meets all others first, and further pairs of blocks
-are compared only where the cluster has not yet become one component.
+blocks, and all pairs of blocks are compared to count the links of each text.
+Where only the groups are asked for, the first block meets all others first,
+and further pairs only where the cluster has not yet become one component.
 """
 
 from __future__ import annotations
@@ -172,7 +173,10 @@ def _root(parent: np.ndarray, k: int) -> int:
 
 
 def _link_blocks(percent: int):
-    """Spanning links between the sets of one block, or of two blocks."""
+    """Spanning links between the sets of one block, or of two blocks.
+
+    ``links`` counts the texts with other sets that each set is similar to there.
+    """
     def run(table: pa.Table) -> pa.Table:
         cluster = np.asarray(table["cluster"])
         rows = np.argsort(cluster, kind="stable")
@@ -188,41 +192,50 @@ def _link_blocks(percent: int):
             left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
             if not len(left) or not len(right):
                 continue
+            copies = np.asarray(table["copies"])[own]
+            links = np.zeros(len(own), np.int64)
             parent = np.arange(len(own))
             for k, found in tree_links(sets, sizes, left, right, percent):
+                found = found[found != k]
+                links[k] += copies[found].sum()
+                if side[k] == 0:
+                    links[found] += copies[k]
                 for other in found:
                     a, b = _root(parent, int(k)), _root(parent, int(other))
                     parent[max(a, b)] = min(a, b)
             roots = np.array([_root(parent, k) for k in range(len(own))])
-            made.append((nodes, nodes[roots]))
-        a, b = map(np.concatenate, zip(*made)) if made else (np.zeros(0, np.int64),) * 2
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+            some = links > 0
+            made.append((nodes[some], nodes[roots[some]], links[some]))
+        a, b, links = map(np.concatenate, zip(*made)) if made else (np.zeros(0, np.int64),) * 3
+        return pa.table({"a": a, "b": b, "links": links})
 
     return run
 
 
 def _compare(pairs: DataFrame, percent: int) -> DataFrame:
-    """Links within the groups of ``pairs`` (task, cluster, node, n_shingles, side, shared)."""
-    return pairs.groupBy("task").applyInArrow(_link_blocks(percent), "a long, b long")
+    """Links within the groups of ``pairs`` (task, cluster, node, n_shingles, copies, side, shared)."""
+    return pairs.groupBy("task").applyInArrow(_link_blocks(percent), "a long, b long, links long")
 
 
 def jaccard_components(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        width: int = WIDTH, percent: int = PERCENT,
-                       log_cells: int = LOG_CELLS, block: int = BLOCK) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``df``.
+                       log_cells: int = LOG_CELLS, block: int = BLOCK, count_links: bool = True) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) for every row of ``df``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
-    included.  Null and empty texts have no shingles and no links; rows that
+    included; ``n_links`` counts the other rows that the row links with, copies
+    included.  Without ``count_links`` that column is left out, which spares
+    comparisons in large groups.  Null and empty texts have no shingles and no links; rows that
     repeat link with each other; a row with a null id takes part, and has the
     component of its links.  Equality is that of 64-bit hashes.
     """
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("_text"))
     sketch = repeat_sketch(texts, _all_shingles(width), log_cells)
     sets = stored(texts.mapInArrow(_candidate_sets(width, percent, sketch), _SETS))
-    return components_of_sets(sets, percent, block)
+    return components_of_sets(sets, percent, block, count_links)
 
 
-def components_of_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
+def components_of_sets(sets: DataFrame, percent: int, block: int, count_links: bool = True) -> DataFrame:
     known = sets.where("shared is not null")
     prefixes = known.select("node", F.explode("prefix").alias("shingle"))
     hubs = prefixes.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
@@ -230,15 +243,45 @@ def components_of_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     clusters = components(near).withColumnRenamed("component", "cluster")
     spread = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    clusters = stored(clusters.join(spread, "cluster").withColumn(
+    # One set may stand for very many rows.
+    distinct = stored(sets.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("copies")))
+    clusters = stored(clusters.join(spread, "cluster").join(distinct.drop("first"), "node").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
     members = known.select("node", "n_shingles", "shared").join(lookup(clusters), "node")
     tasks = 4 * shuffle_partitions(sets)
 
     small = members.where("blocks = 1").select(
-        F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), "cluster", "node", "n_shingles",
+        F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), "cluster", "node", "n_shingles", "copies",
         F.lit(2).alias("side"), "shared")
     large = members.where("blocks > 1")
+    if count_links:
+        every = _block_pairs(large, F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+            lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))))
+        links = stored(_compare(small.unionAll(every), percent))
+    else:
+        links = _spanning_links(clusters, small, large, percent)
+
+    # Rows that can't link (most of them) keep their own id without a join.
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    labels = (distinct.join(components(links.select("a", "b")), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    least = labels.groupBy("component").agg(F.min("first").alias("least"))
+    found, alone = ["least"], [F.col("doc_id").alias("component_id")]
+    if count_links:
+        labels = labels.join(counts, "node", "left").withColumn(
+            "n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        found, alone = [*found, "n_links"], [*alone, F.lit(0).cast("long").alias("n_links")]
+    ids = stored(labels.join(least, "component").select("node", *found))
+    rows = sets.select("doc_id", "n_shingles", "node")
+    return rows.where("node is null").select("doc_id", "n_shingles", *alone).unionAll(
+        rows.where("node is not null").join(lookup(ids), "node").select(
+            "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), *found[1:]))
+
+
+def _spanning_links(clusters: DataFrame, small: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect each component; their counts are not complete."""
     # The first block against every block, each block against itself.
     first = _block_pairs(large, F.when(F.col("own") == 0, F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.lit(0).cast("long").alias("i"), k.cast("long").alias("j"))))
@@ -247,7 +290,7 @@ def components_of_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
     links = stored(_compare(small.unionAll(first), percent))
     if not clusters.where("blocks > 1").isEmpty():
         joined = clusters.where("blocks > 1").join(
-            components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+            components(links.select("a", "b")), "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_ = joined.groupBy("cluster").agg(F.min("component").alias("x"), F.max("component").alias("y"))
         rest = large.join(open_.where("x <> y").select("cluster"), "cluster", "left_semi")
         rest = _block_pairs(rest, F.transform(
@@ -255,27 +298,15 @@ def components_of_sets(sets: DataFrame, percent: int, block: int) -> DataFrame:
             lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))),
             F.col("own") > 0)
         links = links.unionAll(_compare(rest, percent))
-
-    # The least id is found over distinct sets, since one may stand for very many
-    # rows; rows that can't link (most of them) keep their own id without a join.
-    rows = sets.select("doc_id", "n_shingles", "node")
-    alone, rest = rows.where("node is null"), rows.where("node is not null")
-    labels = (rest.groupBy("node").agg(F.min("doc_id").alias("first"))
-              .join(components(links), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    least = labels.groupBy("component").agg(F.min("first").alias("least"))
-    ids = stored(labels.join(least, "component").select("node", "least"))
-    return alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")).unionAll(
-        rest.join(lookup(ids), "node").select(
-            "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+    return links
 
 
 def _block_pairs(members: DataFrame, pairs, keep=None) -> DataFrame:
     """Copy each set to the block pairs it takes part in; side 2 is both sides."""
     members = members if keep is None else members.where(keep)
-    out = members.select("cluster", "node", "n_shingles", "shared", "own", F.explode(pairs).alias("p"))
+    out = members.select("cluster", "node", "n_shingles", "copies", "shared", "own", F.explode(pairs).alias("p"))
     return out.select(
-        F.xxhash64("cluster", "p").alias("task"), "cluster", "node", "n_shingles",
+        F.xxhash64("cluster", "p").alias("task"), "cluster", "node", "n_shingles", "copies",
         F.when(F.col("p.i") == F.col("p.j"), 2).when(F.col("own") == F.col("p.i"), 0).otherwise(1).alias("side"),
         "shared")
 
@@ -288,11 +319,11 @@ def one_per_component(df: DataFrame, text_column: str = "text", width: int = WID
     one stays.
     """
     keyed = df.withColumn("_row", F.xxhash64(*df.columns))
-    found = jaccard_components(keyed, "_row", text_column, width, percent)
+    found = jaccard_components(keyed, "_row", text_column, width, percent, count_links=False)
     kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate component of every document."""
+    """Near-duplicate component and number of links of every document."""
     return jaccard_components(spark.read.parquet(f"{root}/documents.parquet"))
