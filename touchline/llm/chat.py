@@ -14,6 +14,7 @@ doubled; :func:`unescape` restores the text exactly.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import re
@@ -22,6 +23,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from touchline.llm.storage import bound_batches, shuffle_partitions
 
@@ -61,18 +63,27 @@ def text_part(text: str | Column) -> Column:
 
 
 class PartVisitor:
-    """Writes parts as text and records attachments."""
+    """Writes the parts of a turn as text and records attachments.
+
+    Neighbouring texts are escaped as one, since a control string may begin in
+    one part and end in the next.
+    """
 
     def __init__(self) -> None:
         self.attachments: list[dict] = []
 
-    def visit(self, turn: int, part: dict | None) -> str:
-        part = part or {}
-        kind = part.get("type") or "text"
-        return getattr(self, f"visit_{kind}", self.visit_text)(turn, part)
-
-    def visit_text(self, turn: int, part: dict) -> str:
-        return escape(part.get("text") or "")
+    def content(self, turn: int, parts: Iterable[dict | None]) -> str:
+        pieces: list[str] = []
+        texts: list[str] = []
+        for part in parts:
+            part = part or {}
+            visit = getattr(self, f"visit_{part.get('type')}", None)
+            if visit:
+                pieces += escape("".join(texts)), visit(turn, part)
+                texts = []
+            else:
+                texts.append(part.get("text") or "")
+        return "".join([*pieces, escape("".join(texts))])
 
     def visit_image(self, turn: int, part: dict) -> str:
         tiles = [math.ceil((part.get(side) or 0) / IMAGE_TILE) for side in ("width", "height")]
@@ -102,8 +113,7 @@ class _Conversation:
     def add(self, role: str | None, parts: list | None) -> None:
         self.write(f"<|turn|>{escape(role or '')}<|text|>")
         start = self.length
-        for part in parts or ():
-            self.write(self.visitor.visit(self.turns, part))
+        self.write(self.visitor.content(self.turns, parts or ()))
         if role == LEARNT_ROLE:
             self.loss.append({"start": start, "end": self.length})
         self.write("<|end|>")
@@ -120,12 +130,15 @@ def format_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
 
     Turns are ordered by number, nulls first; equal numbers by role and
     content.  Null roles, parts and texts are empty; unknown part types count
-    as text.  Rows that repeat are turns of their own, and a null id is one
+    as text, and bytes that are no UTF-8 become replacement marks.  Rows that repeat are turns of their own, and a null id is one
     conversation.  Spans count code points of ``formatted``.
     """
     bound_batches(turns.sparkSession)
+    strings = [f.name for f in turns.schema[parts_column].dataType.elementType.fields if f.dataType == StringType()]
+    parts = F.transform(parts_column, lambda part: functools.reduce(
+        lambda whole, name: whole.withField(name, F.make_valid_utf8(part[name])), strings, part))
     rows = turns.select(F.col(id_column).alias("id"), F.col(turn_column).alias("turn"),
-                        F.col(role_column).alias("role"), F.col(parts_column).alias("parts"))
+                        F.make_valid_utf8(role_column).alias("role"), parts.alias("parts"))
     rows = rows.repartition(shuffle_partitions(turns), "id").sortWithinPartitions("id", "turn", "role", "parts")
     kind = turns.schema[id_column].dataType.simpleString()
 

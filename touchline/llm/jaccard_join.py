@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.components import components
 from touchline.llm.sketch import repeat_sketch
-from touchline.llm.storage import lookup, shuffle_partitions, stored
+from touchline.llm.storage import free_name, lookup, shuffle_partitions, stored
 from touchline.llm.text import (
     binary_rows, mix, prefix_sums, span_hashes, text_bytes, text_chunks, word_hashes)
 
@@ -318,10 +318,11 @@ def one_per_component(df: DataFrame, text_column: str = "text", width: int = WID
     Rows without words are in no group and stay; of rows equal in every column
     one stays.
     """
-    keyed = df.withColumn("_row", F.xxhash64(*df.columns))
-    found = jaccard_components(keyed, "_row", text_column, width, percent, count_links=False)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(df, "_row")
+    keyed = df.withColumn(row, F.xxhash64(*df.columns))
+    found = jaccard_components(keyed, row, text_column, width, percent, count_links=False)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

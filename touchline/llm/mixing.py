@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import stored
+from touchline.llm.storage import free_name, stored
 from touchline.operators.scan import running_totals
 
 #: Source weights in the order of their names, repeated as needed.
@@ -111,12 +111,13 @@ def mix_sources(df: DataFrame, text_column: str = "text", source_column: str = "
     same = sized.groupBy("row", "source", "size").agg(F.count("*").alias("copies"))
     schedule, table = mix_schedule(
         same.select("row", "source", (F.col("size") * F.col("copies")).alias("size")), seed)
+    name = free_name(df, "_row")
     taken = schedule.groupBy("row").agg(F.sum("words").alias("_all"))
     mixed = (same.join(taken, "row", "left").join(F.broadcast(table.drop("number").withColumnRenamed("source", "_s")),
                                                   F.col("source").eqNullSafe(F.col("_s")))
-             .select(F.col("row").alias("_row"), "size", "source_size", "target",
+             .select(F.col("row").alias(name), "size", "source_size", "target",
                      F.floor(F.coalesce("_all", F.lit(0)) / F.col("copies")).alias("taken")))
-    return df.withColumn("_row", key).join(mixed, "_row").select(
+    return df.withColumn(name, key).join(mixed, name).select(
         *df.columns, "size", "source_size", "target", "taken")
 
 
@@ -127,13 +128,14 @@ def mixed_rows(df: DataFrame, text_column: str = "text", source_column: str = "s
     A row appears twice, once or not at all; one without words not at all.
     All columns of ``df`` stay as they are.
     """
+    row, time = free_name(df, "_row"), free_name(df, "_time")
     slim = df.select(*dict.fromkeys([id_column, source_column, text_column]))
     key = F.xxhash64(id_column, source_column, text_column)
     times = (mix_sources(slim, text_column, source_column, id_column, seed)
-             .where("size > 0").groupBy(key.alias("_row"))
-             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")))
-    return (df.withColumn("_row", key).join(times.where("_times > 0"), "_row")
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*df.columns))
+             .where("size > 0").groupBy(key.alias(row))
+             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(time)))
+    return (df.withColumn(row, key).join(times.where(F.col(time) > 0), row)
+            .withColumn(time, F.explode(F.sequence(F.lit(1), time))).select(*df.columns))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import stored
+from touchline.llm.storage import free_name, stored
 
 #: Patterns by type, most specific first.
 PATTERNS = {
@@ -151,12 +151,13 @@ def with_surrogates(df: DataFrame, key: str, id_column: str = "doc_id", text_col
     made = each.join(surrogate_table(each, key), ["kind", "plain"]).select(
         "_row", F.struct("place", laid_out(F.col("kind"), F.col("value"), F.col("made")).alias("made")).alias("e"))
     made = made.groupBy("_row").agg(F.array_sort(F.collect_list("e")).alias("_made"))
+    key_, made_ = free_name(df, "_row"), free_name(df, "_made")
     pieces = F.transform(F.split(text, ANY, -1), lambda piece, k: F.concat(
-        piece, F.coalesce(F.get(F.col("_made.made"), k), F.lit(""))))
-    new = F.when(F.col("_made").isNull(), text).otherwise(F.array_join(pieces, ""))
-    joined = df.withColumn("_row", row).join(made, "_row", "left")
+        piece, F.coalesce(F.get(F.col(f"{made_}.made"), k), F.lit(""))))
+    new = F.when(F.col(made_).isNull(), text).otherwise(F.array_join(pieces, ""))
+    joined = df.withColumn(key_, row).join(made.toDF(key_, made_), key_, "left")
     return joined.select(*[new.alias(c) if c == text_column else F.col(f"`{c}`") for c in df.columns],
-                         F.coalesce(F.size("_made"), F.lit(0)).alias("n_entities"))
+                         F.coalesce(F.size(made_), F.lit(0)).alias("n_entities"))
 
 
 def document_surrogates(spark: SparkSession, root: str) -> DataFrame:

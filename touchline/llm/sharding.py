@@ -6,8 +6,9 @@ end; only the ranges that hold a boundary are counted again, a thousand times
 finer each round, until every boundary is within tolerance.  Then the rows
 move once.
 
-Equal texts are neighbours in the order.  They share a shard unless a boundary
-has to cut through them, as with a text that alone exceeds a shard.
+Equal texts are neighbours in the order and share a shard: a boundary that falls
+among them moves to their nearer end.  Only copies that together exceed a shard
+are cut.
 """
 
 from __future__ import annotations
@@ -87,7 +88,9 @@ def shard_by_size(df: DataFrame, shards: int = SHARDS, text_column: str = "text"
     for k, (key, below, own) in sorted(_refine(
             keys, "_major", {k: total * k / shards for k in range(1, shards)}, slack).items()):
         minor = 0
-        if own:  # one text spans the boundary: cut within its copies
+        if 0 < own <= total / shards:  # the copies of one text span the boundary
+            key += total * k / shards - below > own / 2
+        elif own:
             (minor, _, within), = _refine(keys.where(F.col("_major") == key), "_minor",
                                           {0: total * k / shards - below}, slack).values()
             minor += within > 0

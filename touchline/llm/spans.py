@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.llm.storage import free_name
 from touchline.llm.text import binary_rows, text_chunks
 
 KEY = "_text_key"
@@ -42,27 +43,33 @@ def cut_repeats(df: DataFrame, found: DataFrame, id_column: str, text_column: st
     """Apply ``cut(text, positions)`` to every row of ``df``.
 
     ``found`` holds packed positions per text key.  The result has the columns
-    of ``df``, then the fields of ``schema``, whose values ``cut`` returns.
+    of ``df``, then the fields of ``schema``, whose values ``cut`` returns
+    (strings as bytes).
     """
     marks = found.groupBy(KEY).agg(F.collect_list(POSITIONS).alias(POSITIONS))
     fields = [f.strip().split(" ")[0] for f in schema.split(",")]
     clash = set(fields) & set(df.columns)
     df = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in clash])
-    joined = (df.withColumn(KEY, F.xxhash64(id_column, text_column))
-              .join(marks, KEY, "left").drop(KEY))
+    key, places = free_name(df, KEY), free_name(df, POSITIONS)
+    joined = (df.withColumn(key, F.xxhash64(id_column, text_column))
+              .join(marks.toDF(key, places), key, "left").drop(key))
     kept = df.columns
-    types = StructType(df.schema.fields + StructType.fromDDL(schema).fields)
+    made_fields = StructType.fromDDL(schema).fields
+    types = StructType(df.schema.fields + made_fields)
+    strings = [f.dataType.simpleString() == "string" for f in made_fields]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_chunks([whole], text_column):
                 texts = batch[text_column].cast(pa.large_binary())
                 rows = []
-                for text, marked in zip(texts, batch[POSITIONS]):
+                for text, marked in zip(texts, batch[places]):
                     at = [np.frombuffer(m.as_buffer(), dtype) for m in marked.values] if marked.is_valid else []
                     at = np.concatenate(at) if at else np.zeros(0, dtype)
                     rows.append(cut(text.as_py() or b"", at))
-                made = [pa.array(list(column)) for column in zip(*rows)]
+                # A view keeps bytes that are no UTF-8 as they are.
+                made = [pa.array(list(column), pa.binary()).view(pa.string()) if string else pa.array(list(column))
+                        for string, column in zip(strings, zip(*rows))]
                 yield pa.record_batch([batch[c] for c in kept] + made, kept + fields)
 
     return joined.mapInArrow(run, types)

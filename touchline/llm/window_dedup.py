@@ -130,11 +130,17 @@ def _exact(table: pa.Table) -> pa.Table:
     keys, positions, hashes, twice = map(np.concatenate, (keys, positions, hashes, twice))
     order = np.argsort(hashes)
     ranked = hashes[order]
+    repeated = (ranked == 0) | np.isin(ranked, twice)
     same = ranked[1:] == ranked[:-1]
-    repeated = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-    repeated |= (ranked == 0) | np.isin(ranked, twice)
-    found = np.sort(order[repeated])
-    return pa.Table.from_batches([found_rows(keys[found], positions[found])])
+    repeated[1:] |= same
+    repeated[:-1] |= same
+    found = order[repeated]
+    # Rows that are equal in id and text share a key, and one copy of each position will do.
+    found = found[np.lexsort((positions[found], keys[found]))]
+    keys, positions = keys[found], positions[found]
+    new = np.ones(len(found), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (positions[1:] != positions[:-1])
+    return pa.Table.from_batches([found_rows(keys[new], positions[new])])
 
 
 def repeated_windows(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -155,13 +161,13 @@ def remove_repeated_windows(df: DataFrame, id_column: str = "doc_id", text_colum
     short text keeps all its words.  Repeated rows are repeats of each other.
     Columns of ``df`` with one of the three names are replaced.
     """
-    def cut(text: bytes, starts: np.ndarray) -> tuple[int, int, str]:
+    def cut(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes]:
         words = text.split()
         if not len(starts):
-            return len(words), 0, b" ".join(words).decode()
+            return len(words), 0, b" ".join(words)
         starts = starts.astype(np.int64)
         gone = covered(starts, starts + width, len(words))
-        return len(words), int(gone.sum()), b" ".join(compress(words, ~gone)).decode()
+        return len(words), int(gone.sum()), b" ".join(compress(words, ~gone))
 
     return cut_repeats(df, repeated_windows(df, id_column, text_column, width, log_cells),
                        id_column, text_column, cut, "n_words long, n_removed long, kept_text string")
