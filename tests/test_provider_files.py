@@ -7,7 +7,7 @@ import json
 from tests.support import data_dir
 from touchline.plans import layers
 from touchline.sources.layers import read_layer_table
-from touchline.sources.raw import RawTables
+from touchline.sources.raw import RawTables, read_results_csv
 
 MATCH = {"match_id": 7, "match_date": "2018-06-14", "home_score": 2, "away_score": 1,
          "home_team": {"home_team_id": 1, "home_team_name": "North"},
@@ -50,3 +50,14 @@ def test_provider_files_become_bronze_tables(spark, tmp_path):
 def test_missing_provider_files_give_empty_tables(spark, tmp_path):
     report, _ = _bronze(spark, tmp_path / "nothing", tmp_path / "out")
     assert report == {"matches": 0, "qualifiers": 0, "shots": 0, "team_stats": 0}
+
+
+def test_cells_of_the_results_csv_stay_as_written(spark, tmp_path):
+    cells = ['Big "Old" Park', "two\nlines", "a\r\nb", " blanks ", "", None, "a,b", "\\", 'é"']
+    lines = ["match_id,stadium,round"]
+    for k, cell in enumerate(cells):
+        written = "" if cell is None else '"' + cell.replace('"', '""') + '"'
+        lines.append(f"{k},{written},x")
+    (tmp_path / "results.csv").write_bytes("\n".join(lines).encode())
+    rows = read_results_csv(spark, f"{tmp_path}/results.csv").collect()
+    assert [(r.match_id, r.stadium, r.round, r.season) for r in rows] == [(str(k), c, "x", None) for k, c in enumerate(cells)]

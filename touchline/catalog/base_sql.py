@@ -6,18 +6,19 @@ Query modules append a final SELECT.  The SQL states what a table holds
 directly and independently of the DataFrame code it checks.
 """
 
-def _num(t: str) -> str:
+def number_sql(t: str) -> str:
+    """Text read as a number; null, 'nan' or junk gives null."""
     return f"CASE WHEN isnan(TRY_CAST({t} AS DOUBLE)) THEN NULL ELSE TRY_CAST({t} AS DOUBLE) END"
 
 
 def safe_double_sql(t: str) -> str:
     """Text read as a number; null, 'nan' or junk gives 0."""
-    return f"COALESCE({_num(t)}, 0.0)"
+    return f"COALESCE({number_sql(t)}, 0.0)"
 
 
 def safe_long_sql(t: str) -> str:
     """Text read as a number truncated toward zero; null, 'nan' or junk gives 0."""
-    return f"COALESCE(CAST(trunc({_num(t)}) AS BIGINT), 0)"
+    return f"COALESCE(CAST(trunc({number_sql(t)}) AS BIGINT), 0)"
 
 
 def mean1_sql(x: str) -> str:

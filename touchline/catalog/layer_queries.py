@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.catalog.base_sql import BRONZE_CTES, GOLD_CTES, SILVER_CTES, with_ctes
+from touchline.catalog.base_sql import BRONZE_CTES, GOLD_CTES, SILVER_CTES, mean1_sql, number_sql, with_ctes
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.operators import bronze as bronze_ops
 from touchline.operators import gold as gold_ops
@@ -390,8 +390,8 @@ def merge_qualifier_matches(spark: SparkSession, root: str) -> DataFrame:
     return silver_ops.merge_qualifier_matches(_tables(spark, root).silver_qualifiers)
 
 
-MERGE_QUALIFIER_MATCHES_SQL = with_ctes(SILVER_CTES, """
-, q AS (SELECT *, CAST(match_date AS DATE) AS day,
+_MERGED_CTES = SILVER_CTES + """,
+q AS (SELECT *, CAST(match_date AS DATE) AS day,
                CASE WHEN match_date IS NULL THEN match_id END AS undated FROM silver_qualifiers),
 seen AS (SELECT day, home_team, away_team, undated, count(*) AS reports, count(DISTINCT source) AS sources,
                 count(DISTINCT home_goals) > 1 OR count(DISTINCT away_goals) > 1 AS score_conflict
@@ -399,12 +399,55 @@ seen AS (SELECT day, home_team, away_team, undated, count(*) AS reports, count(D
 first AS (SELECT * FROM q QUALIFY row_number() OVER (
             PARTITION BY day, home_team, away_team, undated
             ORDER BY source = 'results_csv' DESC, match_id, home_goals NULLS LAST,
-                     away_goals NULLS LAST, home_result NULLS LAST) = 1)
+                     away_goals NULLS LAST, home_result NULLS LAST) = 1),
+merged AS (
 SELECT f.match_id, f.day AS match_date, f.home_team, f.away_team, f.source, f.home_goals, f.away_goals,
        f.home_result, s.reports, s.sources, s.score_conflict
 FROM first f JOIN seen s
   ON s.day IS NOT DISTINCT FROM f.day AND s.home_team IS NOT DISTINCT FROM f.home_team
- AND s.away_team IS NOT DISTINCT FROM f.away_team AND s.undated IS NOT DISTINCT FROM f.undated
+ AND s.away_team IS NOT DISTINCT FROM f.away_team AND s.undated IS NOT DISTINCT FROM f.undated)
+"""
+
+MERGE_QUALIFIER_MATCHES_SQL = with_ctes(_MERGED_CTES, "SELECT * FROM merged")
+
+
+def merged_qualifier_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifier standings over real matches, with means of reported statistics only."""
+    t = _tables(spark, root)
+    stats = silver_ops.silver_team_stats(
+        bronze_ops.csv_team_stats(t.raw.csv_results, keep_reported=True), t.team_names, t.stage_names)
+    return gold_ops.merged_qualifier_standings(silver_ops.merge_qualifier_matches(t.silver_qualifiers), stats)
+
+
+#: Statistic -> its text in the CSV, and whether fractions are cut off.
+_CSV_FIGURES = {"passes": ("p_tot", True), "pass_accuracy": ("p_pct", False), "shots": ("s_tot", True),
+                "possession": ("poss", False)}
+_FIGURES_SQL = ", ".join(f"{f'trunc({number_sql(c)})' if whole else number_sql(c)} AS {name}"
+                         for name, (c, whole) in _CSV_FIGURES.items())
+MERGED_QUALIFIER_STANDINGS_SQL = with_ctes(_MERGED_CTES + f""",
+sides AS (
+  SELECT match_id, home_team AS team, home_goals AS gf, away_goals AS ga, home_result AS r FROM merged
+  UNION ALL SELECT match_id, away_team, away_goals, home_goals,
+    CASE home_result WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE home_result END FROM merged),
+records AS (
+  SELECT team, count(*) AS games, count(*) FILTER (WHERE r = 'win') AS wins,
+         count(*) FILTER (WHERE r = 'draw') AS draws, count(*) FILTER (WHERE r = 'loss') AS losses,
+         CAST(sum(gf) AS BIGINT) AS gf, CAST(sum(ga) AS BIGINT) AS ga
+  FROM sides WHERE team <> 'nan' GROUP BY team),
+figures AS (
+  SELECT s.match_id, COALESCE(a.canonical, s.team) AS team, s.is_home, s.goals_for, s.goals_against,
+         COALESCE(o.canonical, s.opponent) AS opponent, {_FIGURES_SQL}
+  FROM csv_side s LEFT JOIN team_alias a ON a.alias = s.team LEFT JOIN team_alias o ON o.alias = s.opponent),
+once AS (SELECT * FROM figures QUALIFY row_number() OVER (
+           PARTITION BY match_id, team ORDER BY is_home DESC, goals_for, goals_against, opponent,
+           {", ".join(f"COALESCE({f}, 0)" for f in _CSV_FIGURES)}) = 1),
+means AS (SELECT team, {", ".join(f"{mean1_sql(f)} AS avg_{f}" for f in _CSV_FIGURES)}
+          FROM once WHERE (match_id, team) IN (SELECT (match_id, team) FROM sides) GROUP BY team)
+""", f"""
+SELECT r.team, games, wins, draws, losses, 3 * wins + draws AS points, gf AS goals_for, ga AS goals_against,
+       gf - ga AS goal_diff, round_even((3 * wins + draws) / (games * 3) * 100 * 10, 0) / 10 AS points_pct,
+       {", ".join(f"avg_{f}" for f in _CSV_FIGURES)}
+FROM records r LEFT JOIN means m ON m.team = r.team
 """)
 
 

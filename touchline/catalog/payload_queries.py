@@ -176,15 +176,13 @@ def detail_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 DETAIL_WORKLIST_SQL = """
-WITH latest AS (
-  SELECT * FROM raw_payloads WHERE kind = 'fixtures'
-  QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) = 1),
-ok AS (
-  SELECT * FROM latest
-  WHERE json_valid(body)
+WITH ok AS (
+  SELECT * FROM raw_payloads
+  WHERE kind = 'fixtures' AND json_valid(body)
     AND (json_extract(body, '$.errors') IS NULL
          OR json_type(json_extract(body, '$.errors')) = 'NULL'
-         OR CAST(json_extract(body, '$.errors') AS VARCHAR) IN ('{}', '[]'))),
+         OR CAST(json_extract(body, '$.errors') AS VARCHAR) IN ('{}', '[]'))
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) = 1),
 items AS (
   SELECT o.pull_date, json_extract(o.body, '$.response[' || CAST(i.k - 1 AS VARCHAR) || ']') AS item
   FROM (SELECT *, CASE WHEN json_type(json_extract(body, '$.response')) = 'ARRAY'

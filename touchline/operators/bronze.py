@@ -131,10 +131,24 @@ def conform_event_matches(feed_matches: DataFrame, keep_landed_at: bool = False)
     )
 
 
+def match_landings(feed_matches: DataFrame) -> DataFrame:
+    """When each conformed match row first landed, by match id and a hash of the row."""
+    rows = conform_event_matches(feed_matches, keep_landed_at=True)
+    return rows.groupBy("match_id", F.xxhash64(*MATCH_COLUMNS).alias("row_hash")).agg(
+        F.min("landed_at").alias("landed_at"))
+
+
+def with_landing_time(matches: DataFrame, landings: DataFrame) -> DataFrame:
+    """Conformed match rows with the ``landed_at`` that ``match_landings`` holds for them."""
+    return (matches.withColumn("row_hash", F.xxhash64(*MATCH_COLUMNS))
+            .join(landings, ["match_id", "row_hash"], "left").drop("row_hash"))
+
+
 def first_landed(matches: DataFrame) -> DataFrame:
     """One conformed match row per id: the earliest landed, then lowest scores.
 
-    Expects the ``landed_at`` column kept by ``conform_event_matches``.
+    Expects the ``landed_at`` column of ``with_landing_time``, or as kept by
+    ``conform_event_matches``.
     """
     return keep_first(
         matches, ["match_id"],
@@ -320,8 +334,12 @@ def conform_csv_matches(csv_results: DataFrame) -> DataFrame:
     )
 
 
+#: Column with the names of the statistics that a team row's source reported.
+REPORTED = "reported"
+
+
 def _csv_side_stats(prefix: str) -> dict:
-    out = {}
+    out, reported = {}, []
     for stat in TEAM_STAT_COLUMNS[12:]:
         if stat == "pressures":
             out[stat] = null_of("bigint")
@@ -329,11 +347,17 @@ def _csv_side_stats(prefix: str) -> dict:
         source, is_count = CSV_STAT_SOURCES[stat]
         column = F.col(f"{prefix}_{source}")
         out[stat] = safe_long(column) if is_count else safe_double(column)
-    return out
+        readable = (safe_long(column, None) if is_count else safe_double(column, None)).isNotNull()
+        reported.append(F.when(readable, F.lit(stat)))
+    return out | {REPORTED: F.array_compact(F.array(*reported))}
+
 
+def csv_team_stats(csv_results: DataFrame, keep_reported: bool = False) -> DataFrame:
+    """Each qualifier CSV line as a home row and an away row of team statistics.
 
-def csv_team_stats(csv_results: DataFrame) -> DataFrame:
-    """Each qualifier CSV line as a home row and an away row of team statistics."""
+    Cells that hold no readable number count 0.  With ``keep_reported`` the
+    column ``reported`` names the others, so that a reported 0 stays apart.
+    """
     base = _csv_match_lines(csv_results)
     typed = base.select(
         "*",
@@ -358,7 +382,7 @@ def csv_team_stats(csv_results: DataFrame) -> DataFrame:
         F.col("round").alias("stage"),
     ).withColumnRenamed("match_id", "raw_match_id").withColumnRenamed("m_id", "match_id")
     sides = two_sides(shared, ["match_id", "source", "competition", "year", "stage"], home, away)
-    return sides.select(*TEAM_STAT_COLUMNS)
+    return sides.select(*TEAM_STAT_COLUMNS, *([REPORTED] if keep_reported else []))
 
 
 # --- fixture feed ----------------------------------------------------------------

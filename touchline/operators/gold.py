@@ -22,7 +22,7 @@ from touchline.functions import (
     stage_code,
     stage_rank,
 )
-from touchline.operators.bronze import EVENT_FEED, FIXTURE_FEED, QUALIFIER_YEAR, RESULTS_CSV
+from touchline.operators.bronze import EVENT_FEED, FIXTURE_FEED, QUALIFIER_YEAR, REPORTED, RESULTS_CSV
 from touchline.operators.common import broadcast_one_row, checked_broadcast, two_sides
 from touchline.operators.silver import SILVER_MATCH_COLUMNS, team_perspective
 
@@ -194,6 +194,33 @@ def qualifier_standings(qualifiers: DataFrame, team_stats: DataFrame) -> DataFra
     )
 
 
+def merged_qualifier_standings(merged: DataFrame, team_stats: DataFrame) -> DataFrame:
+    """Qualifier standings over merged matches, with means of reported statistics only.
+
+    ``merged`` has one row per real match; ``team_stats`` are clean team rows with
+    the ``reported`` column.  A mean is null when no match reported its figure.
+    """
+    sides = two_sides(
+        merged, ["match_id"],
+        home={"team": F.col("home_team"), "goals_for": F.col("home_goals"),
+              "goals_against": F.col("away_goals"), "result": F.col("home_result")},
+        away={"team": F.col("away_team"), "goals_for": F.col("away_goals"),
+              "goals_against": F.col("home_goals"), "result": invert_result("home_result")}
+    ).filter(F.col("team").isNotNull() & (F.col("team") != "nan"))
+    records = sides.groupBy("team").agg(
+        *_record(), F.sum("goals_for").cast("bigint").alias("goals_for"),
+        F.sum("goals_against").cast("bigint").alias("goals_against"))
+    figures = ["passes", "pass_accuracy", "shots", "possession"]
+    means = (team_stats.join(sides.select("match_id", "team").distinct(), ["match_id", "team"], "left_semi")
+             .groupBy("team").agg(*[
+                 mean_half_even(F.when(F.array_contains(REPORTED, f), F.col(f))).alias(f"avg_{f}") for f in figures]))
+    points = F.col("wins") * 3 + F.col("draws")
+    return records.join(means, "team", "left").select(
+        "team", "games", "wins", "draws", "losses", points.cast("bigint").alias("points"),
+        "goals_for", "goals_against", (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        _points_pct(points, F.col("games")).alias("points_pct"), *[f"avg_{f}" for f in figures])
+
+
 def furthest_stage(teams: DataFrame, matches: DataFrame) -> DataFrame:
     """The furthest tournament stage each team reached ('group' if none)."""
     played = matches.select(

@@ -15,6 +15,7 @@ from touchline.operators.bronze import (
     EVENT_FEED,
     FIXTURE_FEED,
     MATCH_COLUMNS,
+    REPORTED,
     RESULTS_CSV,
     first_landed,
 )
@@ -111,7 +112,7 @@ def silver_team_stats(team_stats: DataFrame, team_names: DataFrame,
 
     Names are mapped before de-duplication, so two spellings of one team in
     one match collapse to the first row by source order, home before away,
-    then lowest goals.
+    then lowest goals.  A ``reported`` column, where there is one, is kept.
     """
     stats = resolve_names(team_stats, team_names, ["team", "opponent"])
     stats = resolve_names(stats, stage_names, ["stage"])
@@ -136,7 +137,7 @@ def silver_team_stats(team_stats: DataFrame, team_names: DataFrame,
     first = keep_first(
         derived, ["match_id", "team"],
         [rank, ~F.col("is_home"), *asc("goals_for"), *asc("goals_against")])
-    return first.select(*SILVER_TEAM_STAT_COLUMNS)
+    return first.select(*SILVER_TEAM_STAT_COLUMNS, *[c for c in first.columns if c == REPORTED])
 
 
 def silver_qualifiers(qualifiers: DataFrame, team_names: DataFrame) -> DataFrame:

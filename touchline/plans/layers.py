@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators import bronze, gold, silver
 from touchline.operators.common import alias_lookup
 from touchline.session import use_utc
 from touchline.sources.layers import read_layer_table, write_layer_table
-from touchline.sources.raw import RawTables, read_raw_table
+from touchline.sources.raw import RawTables, file_names, read_raw_table
 
+#: Bronze table of the landing times, which decide what silver keeps of a match.
+MATCH_LANDINGS = "match_landings"
 BRONZE_TABLES = ["matches", "qualifiers", "shots", "team_stats"]
 SILVER_TABLES = ["matches", "shots", "team_stats", "qualifiers"]
 GOLD_TABLES = ["teams", "match_facts", "tournament_standings", "qualifier_standings",
@@ -56,15 +59,47 @@ def write_bronze(raw: RawTables, out_root: str) -> DataFrame:
     spark = raw.feed_matches.sparkSession
     use_utc(spark)
     tables = {
-        "matches": bronze.conform_event_matches(raw.feed_matches, keep_landed_at=True),
+        "matches": bronze.conform_event_matches(raw.feed_matches),
         "qualifiers": bronze.bronze_qualifiers(raw.csv_results, raw.api_fixtures,
                                                raw.feed_manifest),
         "shots": bronze.event_shots(raw.match_events, raw.feed_matches),
         "team_stats": bronze.bronze_team_stats(raw.match_events, raw.feed_matches,
                                                raw.csv_results, raw.api_fixtures),
     }
-    counts = _write_tables([(name, tables[name]) for name in BRONZE_TABLES], out_root, "bronze")
-    return _report(spark, counts)
+    landings = (MATCH_LANDINGS, bronze.match_landings(raw.feed_matches))
+    counts = _write_tables([*((name, tables[name]) for name in BRONZE_TABLES), landings], out_root, "bronze")
+    return _report(spark, counts[:-1])
+
+
+def load_provider_files(spark: SparkSession, folder: str, lookups: str, out_root: str) -> DataFrame:
+    """The providers' own files -> bronze tables, with what each source and year brought.
+
+    ``folder`` holds ``matches_<year>.json``, ``events/<match id>.json``,
+    ``results.csv`` and ``fixtures/<code>.json``; ``lookups`` the lookup tables as
+    Parquet.  Files may be missing: those that the manifest expects are listed in
+    the bronze table ``missing_files``.
+    """
+    places = {"event_feed": f"{folder}/matches_*.json", "results_csv": f"{folder}/results.csv",
+              "fixture_feed": f"{folder}/fixtures/*.json"}
+    raw = RawTables.from_files(spark, lookups, places["event_feed"], f"{folder}/events",
+                               places["results_csv"], places["fixture_feed"])
+    write_bronze(raw, out_root)
+    expected = raw.feed_manifest.select("file_name", "source", "season")
+    write_layer_table(expected.join(file_names(spark, list(places.values())), "file_name", "left_anti"),
+                      out_root, "bronze", "missing_files")
+
+    def summary(table: str, goals: list[str], xg: Column) -> DataFrame:
+        rows = read_layer_table(spark, out_root, "bronze", table)
+        scored = sum((F.coalesce(F.col(g), F.lit(0)) for g in goals), F.lit(0))
+        return rows.groupBy("source", "year").agg(
+            F.count("*").alias("rows"), F.sum(scored).cast("bigint").alias("goals"), F.sum(xg).alias("xg")).select(
+            F.lit(table).alias("table"), "source", "year", "rows", "goals", "xg")
+
+    none = F.lit(None).cast("double")
+    return (summary("matches", ["home_goals", "away_goals"], none)
+            .unionByName(summary("qualifiers", ["home_goals", "away_goals"], none))
+            .unionByName(summary("shots", ["is_goal"], F.coalesce("provider_xg", F.lit(0.0))))
+            .unionByName(summary("team_stats", ["goals_for"], none)))
 
 
 def build_silver(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
@@ -77,7 +112,7 @@ def build_silver(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame
         return read_layer_table(spark, out_root, "bronze", name)
 
     tables = {
-        "matches": silver.silver_matches(b("matches"), names["team"], names["stage"]),
+        "matches": silver.silver_matches(bronze.with_landing_time(b("matches"), b(MATCH_LANDINGS)), names["team"], names["stage"]),
         "shots": silver.silver_shots(b("shots"), names["team"], names["stage"],
                                      names["body_part"], names["play_type"]),
         "team_stats": silver.silver_team_stats(b("team_stats"), names["team"], names["stage"]),

@@ -217,9 +217,15 @@ def merge_fixture_state(current: DataFrame | None, updates: DataFrame) -> DataFr
 
 
 def detail_worklist(payloads: DataFrame, done_status: str = "FT") -> DataFrame:
-    """Statistics and events payloads due for each finished fixture, and whether they landed."""
-    fixtures = latest_per_path(payloads.filter(F.col("kind") == "fixtures"))
-    items = response_items(open_envelopes(fixtures)).select(
+    """Statistics and events payloads due for each finished fixture, and whether they landed.
+
+    Of each path the latest accepted pull counts, so a pull that was rejected
+    later takes no fixture off the list.
+    """
+    opened = open_envelopes(payloads.filter(F.col("kind") == "fixtures")).filter(F.col("reject_reason").isNull())
+    latest = opened.groupBy("path").agg(F.max_by(
+        F.struct("pull_date", "reject_reason", "_v"), "landed_at").alias("row")).select("path", "row.*")
+    items = response_items(latest).select(
         "pull_date", *fixture_item_fields(F.col("item_v")))
     finished = (items.filter(F.col("status_short") == done_status)
                 .select("pull_date", "fixture_id").distinct())

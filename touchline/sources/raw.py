@@ -209,6 +209,8 @@ class RawTables:
 
 #: The event files' own name for the expected goals of a shot.
 EVENT_FILE_XG = "statsbomb_xg"
+#: Stands for an empty cell without quotes while a CSV is read; no text equals it.
+NO_CELL = "\x00"
 
 
 def _present(spark: SparkSession, paths: str | list[str]) -> list[str]:
@@ -225,20 +227,29 @@ def _present(spark: SparkSession, paths: str | list[str]) -> list[str]:
     return found
 
 
+def file_names(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file_name`` of every file at ``paths`` (globs allowed); no file is read."""
+    found = _present(spark, paths)
+    if not found:
+        return spark.createDataFrame([], "file_name string")
+    files = spark.read.format("binaryFile").load(found)
+    return files.select(F.regexp_extract("path", "[^/]+$", 0).alias("file_name")).distinct()
+
+
 def read_match_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Event-feed ``matches_<year>.json`` arrays, one row per match record.
 
-    The file name is kept, since the edition year belongs to the file.  Paths
-    that do not exist are skipped.
+    The file name is kept, since the edition year belongs to the file.  Records
+    without a landing time get that of their file.  Paths that do not exist are
+    skipped.
     """
     found = _present(spark, paths)
     if not found:
         return spark.createDataFrame([], FEED_MATCHES)
-    schema = T.StructType([f for f in FEED_MATCHES.fields
-                           if f.name not in ("file_name", "landed_at")])
+    schema = T.StructType([f for f in FEED_MATCHES.fields if f.name != "file_name"])
     df = (spark.read.schema(schema).option("multiLine", True).json(found)
           .withColumn("file_name", F.col("_metadata.file_name"))
-          .withColumn("landed_at", F.col("_metadata.file_modification_time")))
+          .withColumn("landed_at", F.coalesce("landed_at", F.col("_metadata.file_modification_time"))))
     return df.select(*FEED_MATCHES.fieldNames())
 
 
@@ -268,14 +279,18 @@ def read_event_json(spark: SparkSession, events_dir: str) -> DataFrame:
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The headed results CSV with every cell as text.
+    """The headed results CSV with every cell as text, just as it was written.
 
-    Columns the file lacks (statistics, ``round``, ``stadium``) are added as
+    Quoted cells may hold quotes (doubled) and line breaks; an empty quoted cell
+    is an empty text, a cell without anything is null.  A record may span lines,
+    so each file is read by one task: split a very large export into several
+    files of one folder.  Columns the file lacks (statistics, ``round``, ``stadium``) are added as
     nulls; a missing file gives an empty table with the full schema.
     """
     if not _present(spark, path):
         return spark.createDataFrame([], CSV_RESULTS)
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = (spark.read.option("header", True).option("inferSchema", False)
+          .option("multiLine", True).option("escape", '"').option("nullValue", NO_CELL).csv(path))
     present = set(df.columns)
     return df.select(*[
         (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
