@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import data_dir
 from touchline.catalog import model_queries
 from touchline.catalog.tables import FootballTables
-from touchline.operators import evaluation, models
+from touchline.operators import boosting, evaluation, models
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
 from touchline.operators.silver import upcoming_fixtures
 from touchline.plans import layers, silver_checks, training
@@ -96,12 +96,12 @@ def test_outcome_model_probabilities_sum_to_one(spark, workspace):
     metrics = {r["metric"]: r["value"] for r in
                training.train_outcome_model(rows, model_path, log, SMALL, patience=2).collect()}
     assert 1 <= metrics["rounds"] <= SMALL.rounds
-    om = models.OutcomeModel.load(model_path)
+    om = boosting.OutcomeModel.load(model_path)
     assert om.features == MATCH_FEATURES
     pred = om.predict(rows)
     sums = pred.select((F.col("p_loss") + F.col("p_draw") + F.col("p_win")).alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in sums)
-    again = models.OutcomeModel.load(model_path).predict(rows)
+    again = boosting.OutcomeModel.load(model_path).predict(rows)
     cols = ["match_id", "p_loss", "p_draw", "p_win", "predicted_index"]
     assert sorted(pred.select(*cols).collect()) == sorted(again.select(*cols).collect())
 
@@ -151,12 +151,6 @@ def test_upcoming_fixtures_have_only_unstarted_records(spark):
         (1, "Alpha", "C"), (4, None, "B")]
 
 
-def test_rounds_by_patience_stops_after_no_improvement():
-    losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 2.9, 3.0]
-    assert models.rounds_by_patience(losses, patience=3) == 3
-    assert models.rounds_by_patience(losses, patience=10) == 8
-
-
 def test_empty_layer_table_is_typed_or_kept_on_request(spark):
     out = tempfile.mkdtemp(prefix="layer-empty-")
     full = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.functions import round_half_even
-from touchline.operators import evaluation, models
+from touchline.operators import boosting, evaluation, gold, models
 from touchline.operators.gold import pairing_features, qualifier_match_features
 from touchline.operators.silver import upcoming_fixtures
 from touchline.plans import training
@@ -83,13 +83,20 @@ def outcome_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     return training.outcome_cross_validation(rows)
 
 
-def _outcome_model(spark: SparkSession, root: str) -> models.OutcomeModel:
+def backtest_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each edition's predictions by a model of the earlier editions."""
+    t = FootballTables.from_parquet(spark, root)
+    prior = gold.prior_match_features(t.silver_matches, t.silver_team_stats, t.silver_qualifiers)
+    return training.backtest_outcome_model(gold.outcome_training_set(prior, None))
+
+
+def _outcome_model(spark: SparkSession, root: str) -> boosting.OutcomeModel:
     """The saved outcome model; without one, it is fitted and saved first."""
     p = _paths(spark, root)
     if not _exists(spark, f"{p['outcome']}/metadata"):
         rows = FootballTables.from_parquet(spark, root).outcome_training_set
         training.fit_outcome_model(rows)[0].save(p["outcome"], {"version": training.MODEL_VERSION})
-    return models.OutcomeModel.load(p["outcome"])
+    return boosting.OutcomeModel.load(p["outcome"])
 
 
 def predict_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +106,7 @@ def predict_matches(spark: SparkSession, root: str) -> DataFrame:
                                t.qualifier_standings)
 
 
-def pairing_percentages(om: models.OutcomeModel, standings: DataFrame,
+def pairing_percentages(om: boosting.OutcomeModel, standings: DataFrame,
                         qual_standings: DataFrame) -> DataFrame:
     """A model's outcome percentages for every ordered pair of the latest edition's teams."""
     pred = om.predict(pairing_features(standings, qual_standings))
@@ -118,7 +125,7 @@ def predict_upcoming_fixtures(spark: SparkSession, root: str) -> DataFrame:
     return read_layer_table(spark, out, "predictions", "upcoming_fixtures")
 
 
-def fixture_percentages(om: models.OutcomeModel, fixtures: DataFrame,
+def fixture_percentages(om: boosting.OutcomeModel, fixtures: DataFrame,
                         qual_standings: DataFrame) -> DataFrame:
     """A model's outcome percentages for qualifier fixtures; null for a team without a record."""
     features = qualifier_match_features(
@@ -149,13 +156,8 @@ def outcome_holdout_class_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """The outcome model's nineteen features ranked by importance (mean over classes)."""
-    om = _outcome_model(spark, root)
-    per_class = [dict(models.feature_importances(m, om.features)) for m in om.models]
-    mean = [(f, sum(pc[f] for pc in per_class) / len(per_class)) for f in om.features]
-    total = sum(v for _, v in mean)
-    scaled = [(f, v / total if total > 0 else 0.0) for f, v in mean]
-    return models.ranked_importances(spark, scaled)
+    """The outcome model's nineteen features ranked by importance."""
+    return models.ranked_importances(spark, _outcome_model(spark, root).importances())
 
 
 def training_run_log(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ by sorting everything in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,13 +179,13 @@ def predicted_class(p_loss: Column, p_draw: Column, p_win: Column) -> Column:
             .otherwise(F.lit("win")))
 
 
-def multiclass_metrics(pred: DataFrame) -> DataFrame:
-    """Accuracy and log loss (4 decimals) of (actual, p_loss, p_draw, p_win) rows."""
+def multiclass_metrics(pred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy and log loss (4 decimals) of (actual, p_loss, p_draw, p_win) rows, per group of ``by``."""
     q = (F.when(F.col("actual") == "loss", F.col("p_loss"))
          .when(F.col("actual") == "draw", F.col("p_draw"))
          .when(F.col("actual") == "win", F.col("p_win")))
     correct = F.when(F.col("predicted") == F.col("actual"), 1.0).otherwise(0.0)
-    return pred.agg(
+    return pred.groupBy(*by).agg(
         round_half_even(F.avg(correct), 4).alias("accuracy"),
         round_half_even(F.avg(-F.log(_clip(q))), 4).alias("log_loss"),
         F.count(F.lit(1)).alias("rows"))

@@ -1,14 +1,8 @@
-"""Boosted-tree models on Spark MLlib: expected goals and match outcome.
+"""Boosted-tree models on Spark MLlib, for expected goals.
 
 * Features are assembled in a stored order; a feature the scoring table
   lacks counts as 0, so a model keeps working on tables with fewer columns.
-* The outcome model has three classes.  MLlib's boosted trees are binary,
-  so it is three one-vs-rest boosted models whose probabilities are
-  normalised to sum to one.
-* Early stopping picks the number of rounds from the validation loss curve
-  (``evaluateEachIteration``) with a patience window, then refits with
-  exactly that many rounds.
-* Independent fits (folds, classes) are submitted from a small thread pool:
+* Independent fits (folds) are submitted from a small thread pool:
   each fit is a sequence of short Spark jobs, and running several at once
   keeps the cluster busy instead of waiting on job latency.
 """
@@ -33,7 +27,7 @@ FIT_PARALLELISM = 8
 
 @dataclass
 class BoostParams:
-    """Boosted-tree settings (MLlib GBTClassifier)."""
+    """Boosted-tree settings."""
 
     rounds: int = 300
     max_depth: int = 4
@@ -44,10 +38,9 @@ class BoostParams:
     seed: int = 42
     extra: dict = field(default_factory=dict)
 
-    def classifier(self, label: str, weight: str | None = None,
-                   rounds: int | None = None) -> GBTClassifier:
+    def classifier(self, label: str, weight: str | None = None) -> GBTClassifier:
         gbt = GBTClassifier(
-            featuresCol="features", labelCol=label, maxIter=rounds or self.rounds,
+            featuresCol="features", labelCol=label, maxIter=self.rounds,
             maxDepth=self.max_depth, stepSize=self.learning_rate,
             subsamplingRate=self.subsample, featureSubsetStrategy=str(self.feature_fraction),
             minInstancesPerNode=self.min_rows_per_leaf, seed=self.seed)
@@ -87,17 +80,6 @@ def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = FIT_P
         return [f.result() for f in futures]
 
 
-def rounds_by_patience(losses: Sequence[float], patience: int) -> int:
-    """Rounds to keep: the best round, once ``patience`` rounds bring no improvement."""
-    best, best_round = float("inf"), 0
-    for i, loss in enumerate(losses):
-        if loss < best:
-            best, best_round = loss, i
-        elif i - best_round >= patience:
-            break
-    return best_round + 1
-
-
 def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
     """(feature, importance) with importances scaled to sum to one."""
     vec = model.stages[-1].featureImportances.toArray()
@@ -112,77 +94,6 @@ def ranked_importances(spark, pairs: list[tuple[str, float]]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank bigint")
 
 
-# --- three-class one-vs-rest ---------------------------------------------------
-
-@dataclass
-class OutcomeModel:
-    """Three one-vs-rest boosted models over the same ordered features."""
-
-    features: list[str]
-    classes: list[str]
-    models: list[PipelineModel]
-    rounds: int
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """``df`` with p_<class> for every class (normalised) and the predicted class index."""
-        scored = aligned(df, self.features)
-        raw_cols = []
-        for i, model in enumerate(self.models):
-            scored = model.transform(scored).withColumn(
-                f"_p{i}", vector_to_array("probability")[1]).drop(
-                "features", "rawPrediction", "probability", "prediction")
-            raw_cols.append(F.col(f"_p{i}"))
-        total = sum(raw_cols[1:], raw_cols[0])
-        probs = [F.when(total > 0, c / total).otherwise(F.lit(1.0 / len(raw_cols)))
-                 for c in raw_cols]
-        out = scored.select("*", *[p.alias(f"p_{name}") for p, name in zip(probs, self.classes)])
-        best = F.greatest(*[F.col(f"p_{c}") for c in self.classes])
-        pred = None
-        for i, c in enumerate(self.classes):
-            cond = F.col(f"p_{c}") == best
-            pred = F.when(cond, F.lit(i)) if pred is None else pred.when(cond, F.lit(i))
-        return out.withColumn("predicted_index", pred.cast("bigint")).drop(
-            *[f"_p{i}" for i in range(len(self.models))])
-
-    def save(self, path: str, metadata: dict) -> None:
-        for i, model in enumerate(self.models):
-            model.write().overwrite().save(f"{path}/class_{i}")
-        meta = dict(metadata, features=self.features, classes=self.classes, rounds=self.rounds)
-        save_json(path + "/metadata", meta)
-
-    @classmethod
-    def load(cls, path: str) -> "OutcomeModel":
-        meta = load_json(path + "/metadata")
-        models = [PipelineModel.load(f"{path}/class_{i}") for i in range(len(meta["classes"]))]
-        return cls(meta["features"], meta["classes"], models, int(meta["rounds"]))
-
-
-def fit_one_vs_rest(train: DataFrame, features: Sequence[str], label: str, n_classes: int,
-                    params: BoostParams, weight: str | None = None,
-                    rounds: int | None = None) -> list[PipelineModel]:
-    """One binary boosted model per class, fitted concurrently."""
-    data = aligned(train, features)
-
-    def fit(c: int) -> Callable[[], PipelineModel]:
-        def run() -> PipelineModel:
-            binary = data.withColumn("_y", (F.col(label) == c).cast("double"))
-            return pipeline(features, params.classifier("_y", weight, rounds)).fit(binary)
-        return run
-
-    return run_parallel([fit(c) for c in range(n_classes)])
-
-
-def validation_losses(models: list[PipelineModel], valid: DataFrame, features: Sequence[str],
-                      label: str) -> list[float]:
-    """Summed one-vs-rest log loss on ``valid`` after each boosting round."""
-    assembled = models[0].stages[0].transform(aligned(valid, features))
-    curves = []
-    for c, model in enumerate(models):
-        binary = assembled.withColumn("_y", (F.col(label) == c).cast("double"))
-        curves.append(model.stages[-1].evaluateEachIteration(binary))
-    return [sum(vals) for vals in zip(*curves)]
-
-
 # --- small JSON documents on the cluster file system ---------------------------
 
 def save_json(path: str, doc: dict) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.operators import evaluation, models, sampling
+from touchline.operators import boosting, evaluation, models, sampling
 from touchline.operators.common import materialize
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
 
@@ -27,8 +27,6 @@ XG_PARAMS = models.BoostParams(rounds=300, max_depth=4, learning_rate=0.05, subs
 OUTCOME_PARAMS = models.BoostParams(rounds=500, max_depth=4, learning_rate=0.05, subsample=0.8,
                                     feature_fraction=0.8, min_rows_per_leaf=5, seed=42)
 OUTCOME_PATIENCE = 50
-#: Lengths of the first fits that the search for the number of rounds tries.
-SEARCH_ROUNDS = (64, 128, 256)
 OUTCOME_CLASSES = ["loss", "draw", "win"]
 FOLDS = 5
 
@@ -172,99 +170,71 @@ def score_shots(shot_features: DataFrame, model_path: str) -> DataFrame:
 
 # --- match outcome ---------------------------------------------------------------
 
-def outcome_cross_validation(rows: DataFrame, params: models.BoostParams = OUTCOME_PARAMS) -> DataFrame:
-    """Five stratified folds; unweighted, all rounds; accuracy per fold, mean and std."""
-    spark = rows.sparkSession
-    keyed = rows.withColumn("_key", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
-    folded = materialize(sampling.stratified_folds(keyed, "_key", "class_index", FOLDS))
-    n_classes = len(OUTCOME_CLASSES)
+def _keyed(training_rows: DataFrame) -> DataFrame:
+    # Training rows carry no id of their own: the hash of the whole row stands for it.
+    return training_rows.withColumn("key", F.sha2(F.to_json(F.struct(*training_rows.columns)), 256))
 
-    def fit(k: int, c: int):
-        def run():
-            train = models.aligned(folded.filter(F.col("fold") != k), MATCH_FEATURES)
-            binary = train.withColumn("_y", (F.col("class_index") == c).cast("double"))
-            return models.pipeline(MATCH_FEATURES, params.classifier("_y")).fit(binary)
-        return run
 
-    tasks = [fit(k, c) for k in range(1, FOLDS + 1) for c in range(n_classes)]
-    fitted = models.run_parallel(tasks)
-    out = []
-    for i, k in enumerate(range(1, FOLDS + 1)):
-        per_class = fitted[i * n_classes:(i + 1) * n_classes]
-        om = models.OutcomeModel(MATCH_FEATURES, OUTCOME_CLASSES, per_class, params.rounds)
-        pred = om.predict(folded.filter(F.col("fold") == k))
-        r = pred.agg(F.avg((F.col("predicted_index") == F.col("class_index")).cast("double")).alias("a"),
-                     F.count(F.lit(1)).alias("n")).first()
-        out.append((str(k), r["a"], int(r["n"])))
-    accs = [a for _, a, _ in out if a is not None]
+def outcome_cross_validation(rows: DataFrame, params: models.BoostParams = OUTCOME_PARAMS) -> DataFrame:
+    """Five stratified folds; unweighted, all rounds; accuracy per fold, mean and std."""
+    folded = materialize(sampling.stratified_folds(_keyed(rows), "key", "class_index", FOLDS))
+    others = F.filter(F.sequence(F.lit(1), F.lit(FOLDS)), lambda k: k != F.col("fold"))
+    train = folded.select("*", F.explode(others.cast("array<string>")).alias("model")).withColumns(
+        {"weight": F.lit(1.0), "watched": F.lit(False)})
+    fitted = boosting.fit_models(train, MATCH_FEATURES, len(OUTCOME_CLASSES), params)
+    scored = boosting.with_probabilities(folded.filter(F.col("fold").cast("string").isin(*fitted)), fitted,
+                                         MATCH_FEATURES, OUTCOME_CLASSES, F.col("fold").cast("string"))
+    right = F.coalesce(F.col("predicted_index") == F.col("class_index"), F.lit(False)).cast("double")
+    out = [tuple(r) for r in scored.groupBy(F.col("fold").cast("string")).agg(
+        F.avg(right), F.count(F.lit(1))).orderBy("fold").collect()]
+    accs = [a for _, a, _ in out]
     out.append(("mean", statistics.fmean(accs) if accs else None, None))
     out.append(("std", statistics.pstdev(accs) if accs else None, None))
-    return spark.createDataFrame(out, "fold string, accuracy double, rows bigint")
+    return rows.sparkSession.createDataFrame(out, "fold string, accuracy double, rows bigint")
 
 
 def _outcome_split(training_rows: DataFrame) -> DataFrame:
-    # Training rows carry no id of their own: the hash of the whole row is the split key.
-    keyed = training_rows.withColumn(
-        "_key", F.sha2(F.to_json(F.struct(*training_rows.columns)), 256))
-    return sampling.stratified_split(keyed, "_key", "class_index")
+    return sampling.stratified_split(_keyed(training_rows), "key", "class_index")
 
 
 def outcome_holdout(training_rows: DataFrame) -> DataFrame:
     """The matches the outcome job holds out from fitting (its seeded 20 % test part)."""
     return (_outcome_split(training_rows).filter(F.col("split") == "test")
-            .drop("split", "_key"))
+            .drop("split", "key"))
 
 
-def labelled_predictions(om: models.OutcomeModel, rows: DataFrame) -> DataFrame:
-    """Predictions of ``om`` with the actual and predicted class names added."""
-    names = F.array(*[F.lit(c) for c in om.classes])
-    return (om.predict(rows)
-            .withColumn("actual", F.element_at(names, F.col("class_index").cast("int") + 1))
-            .withColumn("predicted", F.element_at(names, F.col("predicted_index").cast("int") + 1)))
+def _with_outcome_names(pred: DataFrame) -> DataFrame:
+    names = F.array(*[F.lit(c) for c in OUTCOME_CLASSES])
+    return (pred.withColumn("actual", F.get(names, F.col("class_index").cast("int")))
+            .withColumn("predicted", F.get(names, F.col("predicted_index").cast("int"))))
 
 
-def outcome_holdout_predictions(training_rows: DataFrame, om: models.OutcomeModel) -> DataFrame:
+def outcome_holdout_predictions(training_rows: DataFrame, om: boosting.OutcomeModel) -> DataFrame:
     """The saved outcome model's labelled predictions for its own hold-out matches."""
-    return labelled_predictions(om, outcome_holdout(training_rows))
+    return _with_outcome_names(om.predict(outcome_holdout(training_rows)))
 
 
-def _search_rounds(fit_part: DataFrame, valid_part: DataFrame, params: models.BoostParams,
-                   patience: int) -> int:
-    """Rounds chosen by early stopping, from fits of growing length.
+def _watching(train: DataFrame, params: models.BoostParams) -> DataFrame:
+    """Mark every fifth row of each model and class: it only decides when boosting stops.
 
-    A longer fit starts with the trees of a shorter one, so a shorter one that
-    already shows ``patience`` rounds without gain settles the choice.
+    The choice for one model does not depend on the rows of another.
     """
-    for rounds in sorted({min(r, params.rounds) for r in (*SEARCH_ROUNDS, params.rounds)}):
-        probes = models.fit_one_vs_rest(fit_part, MATCH_FEATURES, "class_index",
-                                        len(OUTCOME_CLASSES), params, weight="weight", rounds=rounds)
-        losses = models.validation_losses(probes, valid_part, MATCH_FEATURES, "class_index")
-        best = models.rounds_by_patience(losses, patience)
-        if best + patience <= rounds:
-            break
-    return best
+    stratum = F.concat_ws(":", "model", "class_index")
+    parts = sampling.stratified_folds(train.withColumn("stratum", stratum), "key", "stratum", 5, seed=params.seed + 1)
+    return parts.withColumn("watched", F.col("fold") == 5)
 
 
 def fit_outcome_model(training_rows: DataFrame, params: models.BoostParams = OUTCOME_PARAMS,
-                      patience: int = OUTCOME_PATIENCE) -> tuple[models.OutcomeModel, DataFrame]:
+                      patience: int = OUTCOME_PATIENCE) -> tuple[boosting.OutcomeModel, DataFrame]:
     """Fit the three-class outcome model with early stopping; also returns the split rows.
 
-    The number of rounds is chosen on a validation set carved (stratified,
-    seed 43) from the training rows: the summed one-vs-rest validation loss
-    is followed round by round until ``patience`` rounds bring no
-    improvement; the final model is refitted on all training rows with that
-    many rounds.
+    A fifth of the training rows, by class, is only watched: boosting stops
+    after ``patience`` rounds that predict them no better.
     """
     split = materialize(_outcome_split(training_rows))
-    train = split.filter(F.col("split") == "train")
-    inner = materialize(sampling.stratified_split(train.drop("split"), "_key", "class_index",
-                                                  seed=params.seed + 1))
-    fit_part = inner.filter(F.col("split") == "train")
-    valid_part = inner.filter(F.col("split") == "test")
-    rounds = _search_rounds(fit_part, valid_part, params, patience)
-    final = models.fit_one_vs_rest(train, MATCH_FEATURES, "class_index", len(OUTCOME_CLASSES),
-                                   params, weight="weight", rounds=rounds)
-    return models.OutcomeModel(MATCH_FEATURES, OUTCOME_CLASSES, final, rounds), split
+    train = split.filter(F.col("split") == "train").drop("split").withColumn("model", F.lit("outcome"))
+    fitted = boosting.fit_models(_watching(train, params), MATCH_FEATURES, len(OUTCOME_CLASSES), params, patience)
+    return boosting.OutcomeModel(MATCH_FEATURES, OUTCOME_CLASSES, fitted["outcome"]), split
 
 
 def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str,
@@ -275,15 +245,14 @@ def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str
     (om, split), cv_rows = models.run_parallel([
         lambda: fit_outcome_model(training_rows, params, patience),
         lambda: outcome_cross_validation(training_rows, params).collect()], 2)
-    rounds = om.rounds
-    pred = labelled_predictions(om, split.filter(F.col("split") == "test"))
+    pred = _with_outcome_names(om.predict(split.filter(F.col("split") == "test")))
     m = evaluation.multiclass_metrics(pred).first()
     cv = {r["fold"]: r["accuracy"] for r in cv_rows}
     counts = {r["split"]: r["n"] for r in
               split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     metrics = {"accuracy": m["accuracy"], "log_loss": m["log_loss"],
                "cv_accuracy_mean": cv.get("mean"), "cv_accuracy_std": cv.get("std"),
-               "rounds": rounds, "train_rows": counts.get("train", 0),
+               "rounds": om.rounds, "train_rows": counts.get("train", 0),
                "test_rows": counts.get("test", 0)}
     param_log = {"max_rounds": params.rounds, "max_depth": params.max_depth,
                  "learning_rate": params.learning_rate, "subsample": params.subsample,
@@ -292,8 +261,59 @@ def train_outcome_model(training_rows: DataFrame, model_path: str, log_path: str
                  "seed": params.seed}
     om.save(model_path, {"params": param_log, "metrics": metrics, "version": MODEL_VERSION,
                          "description": "Home win / draw / loss probabilities from the two "
-                                        "sides' standings (one-vs-rest boosted trees)."})
+                                        "sides' standings (boosted trees)."})
     append_run_log(spark, log_path, "outcome", param_log,
                    {k: v for k, v in metrics.items() if v is not None})
     return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in metrics.items()],
                                  METRIC_SCHEMA)
+
+
+def edition_models(rows: DataFrame, params: models.BoostParams = OUTCOME_PARAMS, patience: int = OUTCOME_PATIENCE
+                   ) -> tuple[dict[str, boosting.Trees], DataFrame]:
+    """A model for each edition that has seen all earlier ones, and what there was to see.
+
+    The second table has ``edition``, ``train_rows`` and the number of each outcome.
+    An edition whose earlier matches lack an outcome has no model.
+    """
+    years = sorted(r["year"] for r in rows.select("year").distinct().collect() if r["year"] is not None)
+    later = F.explode(F.filter(F.array(*[F.lit(y) for y in years]).cast("array<bigint>"), lambda y: y > F.col("year")))
+    sizes = rows.groupBy("year").agg(F.count(F.lit(1)).alias("train_rows"), *[
+        F.count_if(F.col("class_index") == k).alias(f"n_{c}") for k, c in enumerate(OUTCOME_CLASSES)])
+    seen = materialize(sizes.select("*", later.alias("edition")).drop("year").groupBy("edition").agg(*[
+        F.sum(c).alias(c) for c in ("train_rows", *[f"n_{c}" for c in OUTCOME_CLASSES])]))
+    complete = seen.filter(F.least(*[f"n_{c}" for c in OUTCOME_CLASSES]) > 0)
+    train = rows.select("*", later.alias("edition")).filter(
+        F.col("edition").isin([r["edition"] for r in complete.collect()])).withColumns(
+        {"key": F.col("match_id"), "weight": F.lit(1.0), "model": F.col("edition").cast("string")})
+    return boosting.fit_models(_watching(train, params), MATCH_FEATURES, len(OUTCOME_CLASSES), params, patience), seen
+
+
+def backtest_outcome_model(rows: DataFrame, params: models.BoostParams = OUTCOME_PARAMS,
+                           patience: int = OUTCOME_PATIENCE) -> DataFrame:
+    """How well each edition is predicted by a model of the earlier ones.
+
+    ``rows`` has ``match_id``, ``year``, ``class_index`` and the features, which
+    must not know the match or anything later.  The models of all editions are
+    fitted side by side; each stops by a fifth of its own training rows.  For
+    comparison, ``base_`` gives every match the outcome shares of the training
+    rows.  An edition without a model has null measures.  Matches without an
+    outcome only count as rows.
+    """
+    rows = materialize(rows)
+    fitted, seen = edition_models(rows, params, patience)
+
+    def measured(pred: DataFrame, prefix: str = "") -> DataFrame:
+        known = _with_outcome_names(pred).filter("actual is not null")
+        return evaluation.multiclass_metrics(known, ["year"]).select(
+            "year", *[F.col(m).alias(prefix + m) for m in ("accuracy", "log_loss")])
+
+    tests = rows.join(F.broadcast(seen), F.col("year") == F.col("edition"))
+    total = sum((F.col(f"n_{c}") for c in OUTCOME_CLASSES), F.lit(0))
+    shares = tests.withColumns({f"p_{c}": F.col(f"n_{c}") / F.nullif(total, F.lit(0)) for c in OUTCOME_CLASSES})
+    chances = [f"p_{c}" for c in OUTCOME_CLASSES]
+    shares = shares.withColumn("predicted_index", F.array_position(F.array(*chances), F.greatest(*chances)) - 1)
+    year = F.col("year").cast("string")
+    scored = boosting.with_probabilities(rows.filter(year.isin(*fitted)), fitted, MATCH_FEATURES, OUTCOME_CLASSES, year)
+    return (tests.groupBy("year", "train_rows").agg(F.count(F.lit(1)).alias("test_rows"))
+            .join(measured(scored), "year", "left").join(measured(shares, "base_"), "year", "left")
+            .select("year", "train_rows", "test_rows", "accuracy", "log_loss", "base_accuracy", "base_log_loss"))
