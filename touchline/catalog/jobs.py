@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.plans import layers
 from touchline.plans.extracts import write_qualifier_csv
+from touchline.sources.layers import layer_path, table_exists
 
 
 def layer_root(spark: SparkSession, root: str) -> str:
@@ -26,7 +27,7 @@ def build_bronze(spark: SparkSession, root: str) -> DataFrame:
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Write the four silver tables from the bronze ones (bronze is built if absent)."""
     out = layer_root(spark, root)
-    if not _layer_exists(spark, out, "bronze"):
+    if not table_exists(spark, layer_path(out, "bronze", "matches")):
         layers.build_bronze(spark, root, out)
     return layers.build_silver(spark, root, out)
 
@@ -34,8 +35,8 @@ def build_silver(spark: SparkSession, root: str) -> DataFrame:
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write the six gold tables from the silver ones (earlier layers built if absent)."""
     out = layer_root(spark, root)
-    if not _layer_exists(spark, out, "silver"):
-        if not _layer_exists(spark, out, "bronze"):
+    if not table_exists(spark, layer_path(out, "silver", "matches")):
+        if not table_exists(spark, layer_path(out, "bronze", "matches")):
             layers.build_bronze(spark, root, out)
         layers.build_silver(spark, root, out)
     return layers.build_gold(spark, root, out)
@@ -51,10 +52,3 @@ def extract_qualifier_csv(spark: SparkSession, root: str) -> DataFrame:
     lines = FootballTables.from_parquet(spark, root).raw.csv_results
     path = dataset_workspace(spark, root, "extracts", "qualifiers_csv")
     return write_qualifier_csv(lines, path)
-
-
-def _layer_exists(spark: SparkSession, out: str, layer: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{out}/{layer}/matches/_SUCCESS")
-    return path.getFileSystem(conf).exists(path)

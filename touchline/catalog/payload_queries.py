@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.sources import payloads as envelopes
-from touchline.sources.layers import layer_path, read_layer_table, write_layer_table
+from touchline.sources.layers import (
+    layer_path,
+    read_layer_table,
+    read_table,
+    table_exists,
+    write_layer_table,
+    write_table,
+)
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -84,26 +91,10 @@ def latest_fixture_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_fixture_state(spark: SparkSession, payloads: DataFrame, table: str) -> DataFrame:
-    """Merge the pulls' latest fixture rows into the keyed table at ``table``.
-
-    The merged result is checkpointed before the table is replaced, so the
-    new version never reads the files it overwrites.
-    """
-    from touchline.session import checkpoint_dir
-
+    """Merge the pulls' latest fixture rows into the keyed table at ``table``."""
     updates = envelopes.latest_fixture_state(payloads)
-    current = None
-    try:
-        current = spark.read.schema(updates.schema).parquet(table)
-        current.limit(1).collect()
-    except Exception as exc:  # no table yet: the first pull creates it
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
-    checkpoint_dir(spark)
-    merged = envelopes.merge_fixture_state(current, updates).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.schema(updates.schema).parquet(table).select(*updates.columns)
+    current = read_table(spark, table).select(*updates.columns) if table_exists(spark, table) else None
+    return write_table(envelopes.merge_fixture_state(current, updates), table)
 
 
 LATEST_FIXTURE_STATE_SQL = _OPENED_ENVELOPES_SQL + """
