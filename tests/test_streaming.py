@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from touchline.operators import bronze
-from touchline.sources.raw import RAW_PAYLOADS, read_raw_table
+from touchline.sources.raw import MATCH_EVENTS, RAW_PAYLOADS, read_raw_table
 from touchline.streaming import ingest
 
 
@@ -79,3 +80,46 @@ def test_event_ingest_equals_batch_shots_with_repeated_files(spark):
     expected = bronze.event_shots(events, feed)
     assert got.count() == got.select("event_id").distinct().count()
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+
+
+def _shots(spark, ids):
+    """Made-up shots: (match id, event id)."""
+    return spark.createDataFrame([(m, e) for m, e in ids], "match_id bigint, id string").select(*[
+        F.col(f.name) if f.name in ("match_id", "id") else
+        (F.from_json(F.lit('{"name": "Shot"}'), f.dataType) if f.name == "type" else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in MATCH_EVENTS.fields])
+
+
+def test_event_ingest_keeps_no_state_over_many_waves(spark):
+    folder = tempfile.mkdtemp(prefix="event-waves-")
+    landing, sink, ckpt = f"{folder}/landing", f"{folder}/sink", f"{folder}/ckpt"
+    seen = set()
+    for wave in range(4):
+        # A new match, and two that came before: one again, one with a shot more.
+        ids = [(wave, f"{wave}-{k}") for k in range(5)] + [(max(wave - 1, 0), f"{max(wave - 1, 0)}-{k}") for k in range(5)]
+        ids += [(0, f"late-{wave}"), (0, f"late-{wave}")]
+        seen |= set(ids)
+        _shots(spark, ids).write.mode("append").parquet(landing)
+        query = ingest.start_event_ingest(spark, landing, sink, ckpt)
+        _run(query)
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    stored = ingest.read_sink(spark, sink, ingest.event_ingest_schema(spark))
+    assert sorted((r["match_id"], r["id"]) for r in stored.collect()) == sorted(seen)
+
+    # Another checkpoint reads everything anew: nothing is added, nothing replaced.
+    _run(ingest.start_event_ingest(spark, landing, sink, f"{folder}/other"))
+    stored = ingest.read_sink(spark, sink, ingest.event_ingest_schema(spark))
+    assert sorted((r["match_id"], r["id"]) for r in stored.collect()) == sorted(seen)
+
+
+def test_a_batch_that_is_run_again_replaces_itself(spark):
+    folder = tempfile.mkdtemp(prefix="event-retry-")
+    landing, sink, ckpt = f"{folder}/landing", f"{folder}/sink", f"{folder}/ckpt"
+    _shots(spark, [(1, "a"), (2, "b")]).write.parquet(landing)
+    _run(ingest.start_event_ingest(spark, landing, sink, ckpt))
+    # As if the job had stopped after the write, before the batch was marked as done.
+    for name in ("0", ".0.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{folder}/{name}")
+    _run(ingest.start_event_ingest(spark, landing, sink, ckpt))
+    stored = ingest.read_sink(spark, sink, ingest.event_ingest_schema(spark))
+    assert sorted(r["id"] for r in stored.collect()) == ["a", "b"]

@@ -213,7 +213,7 @@ EVENT_FILE_XG = "statsbomb_xg"
 NO_CELL = "\x00"
 
 
-def _present(spark: SparkSession, paths: str | list[str]) -> list[str]:
+def present_paths(spark: SparkSession, paths: str | list[str]) -> list[str]:
     """Those of ``paths`` that exist; a glob does when it matches a file."""
     found = []
     for path in [paths] if isinstance(paths, str) else paths:
@@ -229,7 +229,7 @@ def _present(spark: SparkSession, paths: str | list[str]) -> list[str]:
 
 def file_names(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``file_name`` of every file at ``paths`` (globs allowed); no file is read."""
-    found = _present(spark, paths)
+    found = present_paths(spark, paths)
     if not found:
         return spark.createDataFrame([], "file_name string")
     files = spark.read.format("binaryFile").load(found)
@@ -243,7 +243,7 @@ def read_match_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     without a landing time get that of their file.  Paths that do not exist are
     skipped.
     """
-    found = _present(spark, paths)
+    found = present_paths(spark, paths)
     if not found:
         return spark.createDataFrame([], FEED_MATCHES)
     schema = T.StructType([f for f in FEED_MATCHES.fields if f.name != "file_name"])
@@ -261,7 +261,7 @@ def read_event_json(spark: SparkSession, events_dir: str) -> DataFrame:
     without event files gives an empty table.
     """
     files = events_dir.rstrip("/") + "/*.json"
-    if not _present(spark, files):
+    if not present_paths(spark, files):
         return spark.createDataFrame([], MATCH_EVENTS)
     shot = MATCH_EVENTS["shot"].dataType
     file_shot = T.StructType([T.StructField(EVENT_FILE_XG if f.name == "xg" else f.name, f.dataType)
@@ -287,7 +287,7 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     files of one folder.  Columns the file lacks (statistics, ``round``, ``stadium``) are added as
     nulls; a missing file gives an empty table with the full schema.
     """
-    if not _present(spark, path):
+    if not present_paths(spark, path):
         return spark.createDataFrame([], CSV_RESULTS)
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("multiLine", True).option("escape", '"').option("nullValue", NO_CELL).csv(path))
@@ -299,7 +299,7 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_fixture_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Confederation fixture files (JSON arrays) with their file name; missing paths are skipped."""
-    found = _present(spark, paths)
+    found = present_paths(spark, paths)
     if not found:
         return spark.createDataFrame([], API_FIXTURES)
     df = (spark.read.schema(FIXTURE_ITEM).option("multiLine", True).json(found)

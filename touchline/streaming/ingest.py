@@ -8,31 +8,32 @@ files and both restartable from their checkpoint:
   appended to a qualifier matches table.  The query is stateless (a file is
   processed once because the file source records which files each batch
   read), so its cost per trigger is the size of the new files only.
-* ``start_event_ingest``: landed event rows are cut to shots, deduplicated
-  on the event id in the streaming state store and appended to a table of
-  shot events.  The state holds one key per distinct shot id, spread over the
-  shuffle partitions, so an id seen again in any later file adds nothing.
-  ``ingested_shots`` reads the table as bronze shots with the match context
-  known by then, so shots that land before their match are kept and appear
-  with it.
-
-Both sinks are Parquet file sinks: the sink's own commit log makes the
-appended rows exactly-once across restarts and retried batches, and readers
-of the table see only committed batches.  The same column logic as the batch
+* ``start_event_ingest``: landed event rows are cut to shots and appended to a
+  table of shot events.  Each batch is compared with the stored shots of the
+  same range of matches, so an id seen again in any later file adds nothing and
+  no state grows with the table.  ``ingested_shots`` reads the table as bronze
+  shots with the match context known by then, so shots that land before their
+  match are kept and appear with it.
+
+Rows are appended exactly once across restarts and retried batches: by the
+commit log of the Parquet file sink for fixtures, and for shots by a folder per
+batch, which a retry replaces.  The same column logic as the batch
 operators (``bronze.fixture_match_columns``, ``bronze.shots_with_context``)
 builds the rows, so streamed and batch results agree.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.operators import bronze
-from touchline.operators.common import checked_broadcast
+from touchline.operators.common import checked_broadcast, materialize
 from touchline.sources import payloads
-from touchline.sources.raw import MATCH_EVENTS, RAW_PAYLOADS
+from touchline.sources.raw import MATCH_EVENTS, RAW_PAYLOADS, present_paths
 
 #: Columns of the qualifier matches table written by the fixture ingest.
 FIXTURE_INGEST_COLUMNS = ["path", "landed_at", "pos", "match_id", "source", "competition",
@@ -71,13 +72,10 @@ def _file_stream(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
             .parquet(landing_dir))
 
 
-def _start(df: DataFrame, target_dir: str, checkpoint_dir: str, name: str,
-           available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).queryName(name))
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime="1 minute"))
-    return writer.start(target_dir)
+def _start(writer: DataStreamWriter, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint_dir).queryName(name)
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_fixture_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
@@ -91,24 +89,36 @@ def start_fixture_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
     and is processed again.
     """
     rows = finished_fixture_rows(_file_stream(spark, landing_dir, RAW_PAYLOADS))
-    return _start(rows.select(*FIXTURE_INGEST_COLUMNS), target_dir, checkpoint_dir,
-                  "fixture_ingest", available_now)
+    writer = rows.select(*FIXTURE_INGEST_COLUMNS).writeStream.format("parquet").option("path", target_dir)
+    return _start(writer, checkpoint_dir, "fixture_ingest", available_now)
 
 
 def start_event_ingest(spark: SparkSession, landing_dir: str, target_dir: str,
                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append the shots of newly landed event rows to the table of shot events.
 
-    ``landing_dir`` receives match_events rows as Parquet files.  Shots are
-    deduplicated on the event id across all batches through the streaming
-    state store, whether or not their match is known yet.
+    ``landing_dir`` receives match_events rows as Parquet files.  A shot is
+    stored once, whether or not its match is known yet.  Only one query may
+    write to ``target_dir`` at a time.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # A new checkpoint counts its batches from zero again.
+    source = f"source={hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:12]}"
+
+    def append(batch: DataFrame, number: int) -> None:
+        spark, own = batch.sparkSession, f"{source}/batch={number}"
+        shots = materialize(batch.dropDuplicates(["match_id", "id"]))
+        reach = shots.agg(F.min("match_id").alias("low"), F.max("match_id").alias("high")).first()
+        if reach["low"] is not None and present_paths(spark, target_dir):
+            stored = (spark.read.schema(batch.schema).parquet(target_dir)
+                      .filter(F.col("match_id").between(reach["low"], reach["high"]))
+                      .filter(~F.col("_metadata.file_path").contains(f"/{own}/")))
+            shots = shots.join(stored.select("match_id", "id"), ["match_id", "id"], "left_anti").select(*batch.columns)
+        # Sorted files let a later batch skip matches that it does not touch.
+        shots.repartitionByRange("match_id").sortWithinPartitions("match_id").write.mode("overwrite").parquet(f"{target_dir}/{own}")
+
     events = _file_stream(spark, landing_dir, MATCH_EVENTS)
-    shots = (events.filter(bronze.is_shot()).select(*bronze.SHOT_EVENT_COLUMNS)
-             .dropDuplicates(["id"]))
-    return _start(shots, target_dir, checkpoint_dir, "event_ingest", available_now)
+    shots = events.filter(bronze.is_shot()).select(*bronze.SHOT_EVENT_COLUMNS)
+    return _start(shots.writeStream.foreachBatch(append), checkpoint_dir, "event_ingest", available_now)
 
 
 def fixture_ingest_schema(spark: SparkSession):
@@ -129,5 +139,5 @@ def ingested_shots(spark: SparkSession, target_dir: str, feed_matches: DataFrame
 
 
 def read_sink(spark: SparkSession, target_dir: str, schema) -> DataFrame:
-    """The committed rows of a file sink (only files of batches in its commit log)."""
-    return spark.read.schema(schema).parquet(target_dir)
+    """The rows that an ingest has stored so far."""
+    return spark.read.schema(schema).parquet(target_dir).select(*schema.fieldNames())
