@@ -197,13 +197,52 @@ def test_surrogates_are_consistent_and_distinct(spark):
             *((10 + k, f"host 10.0.{k // 200}.{k % 200}") for k in range(400))]
     got = {r.doc_id: r for r in pii.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
     assert [got[k].text for k in (3, 4, 5)] == [None, "", "no 12 data @ all"]
-    assert got[1].n_entities == 5 and not any(x in got[1].text for x in ("ann@", "7713", "4111", "Jane", "10.2.3.4"))
+    assert got[1].n_entities == 6 and not any(x in got[1].text for x in ("ann@", "7713", "4111", "Jane", "10.2.3.4"))
     card = re.search(r"Card ([\d ]+);", got[1].text)[1]
     assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4}", card) and card.replace(" ", "") in got[2].text
     assert re.search(r"\S+@\S+(?= or)", got[1].text)[0].upper() in got[2].text
     assert len({got[10 + k].text for k in range(400)}) == 400
 
 
+def _surrogates(spark, texts: list[str], key: str = "k") -> list[str]:
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in pii.with_surrogates(df, key).orderBy("doc_id").collect()]
+
+
+def test_names_are_replaced_wherever_they_occur(spark):
+    # Made-up people.
+    got = _surrogates(spark, ["Mrs. Jane Doe left. Jane Doe's car, DOE said; Doe-Smith and Doesn't stay. Mrs. Doe came.",
+                              "Mr. John Doe and Mr. Peter Doe-Smith.", "Jane Doe is not known here. My name is Ann.",
+                              "Госпожа Анна Иванова пришла. Анна ушла.", "Κυρία Μαρία Παππά, Παππά"])
+    words = re.fullmatch(r"Mrs\. (\w+) (\w+) left\. (\w+) (\w+)'s car, ([A-Z]+) said; Doe-Smith and Doesn't stay\. Mrs\. (\w+) came\.", got[0])
+    first, last = words[1], words[2]
+    assert words.groups()[2:] == (first, last, last.upper(), last) and first.endswith("na") and not {first, last} & {"Jane", "Doe"}
+    men = re.fullmatch(r"Mr\. (\w+) (\w+) and Mr\. (\w+) (\w+)\.", got[1])
+    assert men[2] == last and len({*men.groups(), first}) == 5 and men[1].endswith("n") and not men[1].endswith("na")
+    assert re.fullmatch(r"Jane Doe is not known here\. My name is (?!Ann\b)\w+\.", got[2])
+    russian = re.fullmatch(r"Госпожа ([а-яА-Я]+) ([а-яА-Я]+) пришла\. ([а-яА-Я]+) ушла\.", got[3])
+    assert russian[1] == russian[3] != "Анна"
+    greek = re.fullmatch(r"Κυρία ([Α-Ωα-ω]+) ([Α-Ωα-ω]+), ([Α-Ωα-ω]+)", got[4])
+    assert greek[2] == greek[3] != "Παππά"
+
+
+def test_surrogates_keep_script_and_check_digits(spark):
+    def check_sum(number: str) -> int:
+        digits = [int(c) for c in reversed(re.sub(r"\D", "", number))]
+        return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
+
+    # Made-up cards: the first two are valid, the third is not.
+    cards = ["4111 1111 1111 1111", "378282246310005", "4111-1111-1111-1112"]
+    made = _surrogates(spark, [*cards, "анна@почта.рф"])
+    for old, new in zip(cards, made):
+        assert new != old and new[0] == old[0] and check_sum(new) == check_sum(old)
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert re.fullmatch(r"[а-я]{4}@[а-я]{5}\.example\.org", made[3])
+    assert _surrogates(spark, cards, "another key") != made[:3]
+    with pytest.raises(ValueError, match="secret key"):
+        _surrogates(spark, cards, "")
+
+
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(k, 1, 0) for k in range(5)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
