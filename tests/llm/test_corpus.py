@@ -204,6 +204,33 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({got[10 + k].text for k in range(400)}) == 400
 
 
+def test_a_chain_of_texts_is_compared_along_the_chain(spark):
+    # Made-up texts: each shares one half with the one before and one with the next.
+    passages = [" ".join(f"p{k}w{j}" for j in range(20)) for k in range(121)]
+    rows = [(k, f"{passages[k]} {passages[k + 1]}") for k in range(120)] + [(500, f"{passages[3]} {passages[4]} more")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    compared = []
+    pairs = jaccard_join._block_pairs
+    jaccard_join._block_pairs = lambda *a, **k: compared.append(pairs(*a, **k)) or compared[-1]
+    try:
+        got = {r.doc_id: r[2:] for r in jaccard_join.jaccard_components(df, log_cells=16, block=5).collect()}
+    finally:
+        jaccard_join._block_pairs = pairs
+    assert got == {k: (3, 1) if k in (3, 500) else (k, 0) for k, _ in rows}
+    # Of 25 blocks, a text meets its own and those of its neighbours.
+    assert compared[0].count() <= 4 * len(rows)
+
+
+def test_branches_that_cannot_reach_the_bound_are_left():
+    rng = np.random.default_rng(0)
+    sets = [np.unique(rng.integers(0, 60, n)).astype(np.uint64) for n in (12, 30, 45, 70, 90) for _ in range(12)]
+    sizes = np.array([len(s) for s in sets])
+    every = np.arange(len(sets))
+    found = {(int(a), int(b)) for a, near in jaccard_join.tree_links(sets, sizes, every, every, 60) for b in near}
+    assert found == {(a, b) for a in every for b in every
+                     if 100 * len(np.intersect1d(sets[a], sets[b])) >= 60 * len(np.union1d(sets[a], sets[b]))}
+
+
 def _surrogates(spark, texts: list[str], key: str = "k") -> list[str]:
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r.text for r in pii.with_surrogates(df, key).orderBy("doc_id").collect()]

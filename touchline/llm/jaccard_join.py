@@ -11,13 +11,15 @@ word shingles is at least ``percent`` / 100.  The join is exact:
    one, directly or through others, form a cluster.
 3. Within a cluster the ordered sets are stored in a prefix tree.  A walk over
    the tree carries the overlap with every other set at once, shares it among
-   all sets below a node, and leaves a branch when the shingles that remain
-   cannot lift any overlap to the bound.
+   all sets below a node, and leaves a whole branch when the longest set below
+   it can't lift any overlap to the bound of the smallest.
 
 Equal sets are compared once.  Clusters beyond ``BLOCK`` sets are split into
-blocks, and all pairs of blocks are compared to count the links of each text.
-Where only the groups are asked for, the first block meets all others first,
-and further pairs only where the cluster has not yet become one component.
+blocks.  A set goes to those pairs of blocks in which the other block holds one
+of its first shingles, so a chain of texts that each share something with the
+next is compared along the chain only.  Where only the groups are asked for, the
+first block meets the others first, and further pairs only where the cluster has
+not yet become one component.
 """
 
 from __future__ import annotations
@@ -150,19 +152,23 @@ def tree_links(sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, righ
         return np.bincount(holders[at], minlength=len(right))
 
     tree = _Tree([ranked[k] for k in left])
-    stack = [(0, np.zeros(len(right), np.int64))]
-    for k, own, common in zip(tree.order, tree.sets, tree.common):
-        while stack[-1][0] > common:
-            stack.pop()
-        depth, shared = stack[-1]
-        if depth < common:
-            shared = shared + overlap(own[depth:common])
-            stack.append((common, shared))
+    lengths, common = np.array([len(s) for s in tree.sets]), np.array(tree.common)
+    own = np.asarray(left)[tree.order]
+    stack = [(0, len(own), 0, np.zeros(len(right), np.int64))]
+    while stack:
+        low, high, depth, shared = stack.pop()
         # similarity >= t  <=>  overlap * (1 + t) >= t * (size + size)
-        needed = percent * (sizes[left[k]] + sizes[right])
-        if ((100 + percent) * (shared + len(own) - common) >= needed).any():
-            total = shared + overlap(own[common:])
-            yield left[k], right[(100 + percent) * total >= needed]
+        needed = percent * (sizes[own[low:high]].min() + sizes[right])
+        if ((100 + percent) * (shared + lengths[low:high].max() - depth) < needed).all():
+            continue
+        end = common[low + 1:high].min() if high - low > 1 else lengths[low]
+        if end > depth:
+            stack.append((low, high, end, shared + overlap(tree.sets[low][depth:end])))
+        elif high - low > 1:
+            cuts = [low, *low + 1 + np.flatnonzero(common[low + 1:high] == end), high]
+            stack.extend((a, b, depth, shared) for a, b in zip(cuts, cuts[1:]))
+        else:
+            yield own[low], right[(100 + percent) * shared >= needed]
 
 
 def _root(parent: np.ndarray, k: int) -> int:
@@ -249,16 +255,17 @@ def components_of_sets(sets: DataFrame, percent: int, block: int, count_links: b
     clusters = stored(clusters.join(spread, "cluster").join(distinct.drop("first"), "node").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
     members = known.select("node", "n_shingles", "shared").join(lookup(clusters), "node")
+    reach = _blocks_in_reach(prefixes, clusters.where("blocks > 1"))
     tasks = 4 * shuffle_partitions(sets)
 
     small = members.where("blocks = 1").select(
         F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), "cluster", "node", "n_shingles", "copies",
         F.lit(2).alias("side"), "shared")
-    large = members.where("blocks > 1")
+    large = members.where("blocks > 1").join(reach, "node").withColumn(
+        "reach", F.coalesce("reach", F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     if count_links:
         every = _block_pairs(large, F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-            lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))))
+            "reach", lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))))
         links = stored(_compare(small.unionAll(every), percent))
     else:
         links = _spanning_links(clusters, small, large, percent)
@@ -280,13 +287,22 @@ def components_of_sets(sets: DataFrame, percent: int, block: int, count_links: b
             "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), *found[1:]))
 
 
+def _blocks_in_reach(prefixes: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, reach): the blocks that hold one of a set's first shingles; null for all blocks."""
+    held = prefixes.join(members.select("node", "own", "blocks"), "node")
+    blocks = held.groupBy("shingle").agg(F.collect_set("own").alias("held"))
+    # A shingle of every block needs no list of them.
+    reach = held.join(blocks, "shingle").select("node", F.when(F.size("held") < F.col("blocks"), F.col("held")).alias("held"))
+    return stored(reach.groupBy("node").agg(
+        F.when(F.every(F.col("held").isNotNull()), F.array_distinct(F.flatten(F.collect_set("held")))).alias("reach")))
+
+
 def _spanning_links(clusters: DataFrame, small: DataFrame, large: DataFrame, percent: int) -> DataFrame:
     """Enough links to connect each component; their counts are not complete."""
     # The first block against every block, each block against itself.
-    first = _block_pairs(large, F.when(F.col("own") == 0, F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.lit(0).cast("long").alias("i"), k.cast("long").alias("j"))))
-        .otherwise(F.array(F.struct(F.lit(0).cast("long").alias("i"), F.col("own").alias("j")),
-                           F.struct(F.col("own").alias("i"), F.col("own").alias("j")))))
+    first = _block_pairs(large, F.transform(
+        F.filter("reach", lambda k: (k == 0) | (F.col("own") == 0) | (k == F.col("own"))),
+        lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))))
     links = stored(_compare(small.unionAll(first), percent))
     if not clusters.where("blocks > 1").isEmpty():
         joined = clusters.where("blocks > 1").join(
@@ -294,7 +310,7 @@ def _spanning_links(clusters: DataFrame, small: DataFrame, large: DataFrame, per
         open_ = joined.groupBy("cluster").agg(F.min("component").alias("x"), F.max("component").alias("y"))
         rest = large.join(open_.where("x <> y").select("cluster"), "cluster", "left_semi")
         rest = _block_pairs(rest, F.transform(
-            F.filter(F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("own")),
+            F.filter("reach", lambda k: (k > 0) & (k != F.col("own"))),
             lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))),
             F.col("own") > 0)
         links = links.unionAll(_compare(rest, percent))
