@@ -115,8 +115,18 @@ def test_cosine_components_equal_all_pairs(spark):
         label = np.array([min(label[k], label[near[k]].min(initial=label[k])) for k in range(len(rows))])
     want = {k: (int(n), int(c)) for k, (n, c) in enumerate(zip(near.sum(1), label))}
     want |= {len(rows) + k: (0, len(rows) + k) for k in range(len(odd))}
-    got = embedding_join.cosine_components(spark.createDataFrame(table, "vec_id long, embedding array<double>"), interval=64)
-    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
+    for interval in (64, 12):
+        got = embedding_join.cosine_components(spark.createDataFrame(table, "vec_id long, embedding array<double>"), interval=interval)
+        assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
+
+
+def test_distant_intervals_are_skipped():
+    low = np.array([[0, 0], [1, 0], [5, 5]], np.float32)
+    places = np.array([[0.1, 0.5], [0.95, 0.5]], np.float32)
+    rows = pa.record_batch([pa.array([0, 0]), pa.FixedSizeListArray.from_arrays(places.ravel(), 2).cast(pa.list_(pa.float32()))],
+                           ["block", "places"])
+    pairs = [(b["pair"].to_pylist(), b["places"].to_pylist()) for b in embedding_join._to_pairs(low, low + 1, 0.3)([rows])]
+    assert [p for p, _ in pairs] == [[0, 0], [1]] and pairs[1][1] == [places[1].tolist()]
 
 
 def test_leaks_are_found_through_case_marks_and_replaced_words(spark, docs):

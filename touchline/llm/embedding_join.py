@@ -7,8 +7,8 @@ a pair whose bounding boxes lie more than eps apart is skipped, a short pair
 is compared in full, and any other is halved.  The result is exact for every
 choice of dimensions, so these are fitted on a bounded sample.
 
-Equal vectors are compared once.  A vector is copied to each interval pair it
-takes part in; only counts and spanning links leave the comparison.
+Equal vectors are compared once.  A vector is copied to the pairs of its interval
+with those whose boxes it is within eps of; only counts and spanning links leave the comparison.
 """
 
 from __future__ import annotations
@@ -62,20 +62,22 @@ def _placed(axes: np.ndarray, width: float):
 
 
 def _apart(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """Distance between a box and each of several others."""
+    """Distance between boxes; a point is a box, too."""
     return np.linalg.norm(np.maximum(0, np.maximum(lows - high, low - highs)), axis=-1)
 
 
 def _to_pairs(low: np.ndarray, high: np.ndarray, width: float):
-    """Copy every vector to the pairs that its interval forms with those in reach."""
+    """Copy every vector to the pairs that its interval forms with those in its reach."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = np.asarray(batch["block"])
             for own in np.unique(block):
                 rows = batch.filter(pa.array(block == own))
+                places = np.asarray(rows["places"].flatten()).reshape(len(rows), -1)
                 for other in np.flatnonzero(_apart(low[own], high[own], low, high) <= width):
+                    near = rows.filter(pa.array(_apart(places, places, low[other], high[other]) <= width))
                     pair = min(own, other) * len(low) + max(own, other)
-                    yield rows.append_column("pair", pa.array(np.full(len(rows), pair, np.int64)))
+                    yield near.append_column("pair", pa.array(np.full(len(near), pair, np.int64)))
 
     return run
 
@@ -103,15 +105,18 @@ def close_pairs(a: np.ndarray, b: np.ndarray, places_a: np.ndarray, places_b: np
                                    places_b[j:j + half], threshold, width, same, (at[0] + i, at[1] + j))
 
 
-def _joined(dimensions: int, threshold: float, width: float):
+def _joined(dimensions: int, threshold: float, width: float, intervals: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("block", "ascending"), ("place", "ascending")])
         block = np.asarray(table["block"])
+        first, second = divmod(table["pair"][0].as_py(), intervals)
+        same = first == second
+        if not same and block[0] == block[-1]:  # nothing of the other interval is near
+            return pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
         vectors, lengths = _unit(table["embedding"].combine_chunks(), dimensions)
         places = np.asarray(table["places"].combine_chunks().flatten()).reshape(len(block), -1)
         node, copies = np.asarray(table["node"]), np.asarray(table["copies"])
         cut = int(np.searchsorted(block, block[0], "right"))
-        same = cut == len(block)
         left, right = slice(0, cut), slice(0 if same else cut, len(block))
         links, label = np.zeros(len(block), np.int64), np.arange(len(block))
         for i, j, match in close_pairs(vectors[left], vectors[right], places[left], places[right],
@@ -178,7 +183,7 @@ def cosine_components(df: DataFrame, id_column: str = "vec_id", vector_column: s
     pairs = ordered.mapInArrow(_to_pairs(low, high, width), 
         StructType(ordered.schema.fields + [StructField("pair", LongType())]))
     found = stored(pairs.groupBy("pair").applyInArrow(
-        _joined(size[1], threshold, width), "a long, b long, links long"))
+        _joined(size[1], threshold, width, len(low)), "a long, b long, links long"))
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     labels = components(found.select("a", "b"))
