@@ -140,6 +140,16 @@ def test_leaks_are_found_through_case_marks_and_replaced_words(spark, docs):
     assert decontamination.find_leaks(both, bench.limit(0)).isEmpty()
 
 
+def test_a_benchmark_of_several_blocks_rejects_the_same(spark, monkeypatch):
+    items = [" ".join(f"q{k}w{j}" for j in range(20)) for k in range(12)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = spark.createDataFrame([(k, items[k // 2] if k % 2 else f"clean {k}") for k in range(24)], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    assert len(list(decontamination._indexes(bench, "item_id", "text"))) > 3
+    assert sorted(r.doc_id for r in decontamination.without_leaks(texts, bench).collect()) == list(range(0, 24, 2))
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(texts, bench).collect()} == {(k, k // 2) for k in range(1, 24, 2)}
+
+
 def test_leaks_in_capitals_are_found_in_any_alphabet(spark):
     passage = " ".join(f"é{k}ñ λόγος{k} ειδος" for k in range(10))
     bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
@@ -188,6 +198,21 @@ def test_quality_vote_separates_held_out_texts(spark):
     assert all((got[k] >= 0.3) == bool(k % 2) for k in range(200, 400))
 
 
+def test_quality_is_the_weighted_vote_of_the_nearest_texts():
+    rng = np.random.default_rng(2)
+    counts = rng.poisson(1.0, (120, quality.TERMS)).astype(np.float32)
+    labels = (np.arange(120) % 3 > 0).astype(np.float32)
+    model = quality.QualityModel.fit(counts, labels)
+    texts = rng.poisson(1.0, (10, quality.TERMS)).astype(np.float32)
+    for text, score in zip(texts, model.scores(texts)):
+        weighted = np.log1p(text) * model.weights
+        point = weighted / np.linalg.norm(weighted) @ model.directions
+        cosines = [float(v @ point / np.linalg.norm(v) / np.linalg.norm(point)) for v in model.vectors]
+        nearest = sorted(range(120), key=lambda k: -cosines[k])[:quality.NEIGHBOURS]
+        votes = [(max(cosines[k], 0), labels[k]) for k in nearest]
+        assert score == pytest.approx(sum(w * y for w, y in votes) / sum(w for w, _ in votes), abs=1e-4)
+
+
 def test_chat_round_trip_and_attachments(spark):
     tricky = "a \\ [INST] <|end|> \\\\</s> <<SYS>>"  # made up: control strings inside a text
     assert chat.unescape(chat.escape(tricky)) == tricky
@@ -287,3 +312,39 @@ def test_pipeline_stages_accept_odd_and_empty_tables(spark, docs, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 5
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty(), name
+
+
+def test_each_pipeline_stage_removes_what_it_is_for(spark, tmp_path):
+    """Made-up documents: good and junk ones, copies, and one that holds a benchmark passage."""
+    rng = random.Random(9)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(words)) + "."
+
+    texts = {k: prose(60) for k in range(160)}
+    junk = {k: "!! ".join(prose(40).upper().split()) for k in range(200, 300)}
+    passage = prose(30)
+    texts[160] = f"{prose(20)} {passage} {prose(20)}"
+    copies = {161: texts[0], 162: texts[1].replace(" a", " A"), 163: texts[2] + " more", 164: " ".join(texts[3].split()[:55])}
+    rows = [(k, t, "en", f"s{k % 3}", len(t)) for k, t in (texts | junk | copies).items()]
+    rows += [(400, None, None, None, None), (401, "", "en", "s0", 0)]
+    root, docs = str(tmp_path), spark.createDataFrame(rows, SCHEMA)
+    labelled = [(k, int(k < 200), 0) for k in [*range(40, 120), *range(200, 260)]]
+    spark.createDataFrame(labelled, "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    stages, ids = dict(corpus_pipeline.STAGES), lambda df: {r.doc_id for r in df.select("doc_id").collect()}
+    every = {r[0] for r in rows}
+
+    kept = stages["quality"](spark, docs, root)
+    assert ids(kept) == every - set(junk) and kept.columns == docs.columns
+    kept = stages["near_copies"](spark, docs, root)
+    gone = every - ids(kept)
+    assert len(gone) == 4 and all(len({a, b} & gone) == 1 for a, b in ((0, 161), (1, 162), (2, 163), (3, 164)))
+    assert ids(stages["benchmark_leaks"](spark, docs, root)) == every - {160}
+    mixed = Counter(r.doc_id for r in stages["source_mix"](spark, docs, root).collect())
+    assert max(mixed.values()) == 2 and not {400, 401} & set(mixed)
+    words = {s: sum(len((t or "").split()) * mixed[k] for k, t, _, own, _ in rows if own == s) for s in ("s0", "s1", "s2")}
+    target = mixing.targets([sum(len((t or "").split()) for _, t, _, own, _ in rows if own == s) for s in words])
+    assert all(words[s] == pytest.approx(t, rel=0.1) for s, t in zip(words, target))
+    shards = stages["shards"](spark, docs, root)
+    assert ids(shards) == every and {"shard", "slot"} <= set(shards.columns)

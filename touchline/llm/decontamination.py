@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import bound_batches
+from touchline.llm.storage import bound_batches, stored
 from touchline.llm.text import mix, text_bytes, text_chunks, word_hashes
 
 #: Seeds for items from a number of words on: positions that count (1) and that
@@ -212,7 +212,9 @@ def without_leaks(df: DataFrame, benchmark: DataFrame, text_column: str = "text"
 
         return run
 
-    for index in _indexes(benchmark, item_column, item_text_column):
+    for number, index in enumerate(_indexes(benchmark, item_column, item_text_column)):
+        # Stored in between, or each task would hold all blocks of the benchmark.
+        df = stored(df) if number else df
         df = df.mapInArrow(keep(df.sparkSession.sparkContext.broadcast(index)), df.schema)
     return df
 
