@@ -16,6 +16,8 @@ Only DataFrame functions run here.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What comes before a name, by the gender that it tells.
 CUES = {
-    "female": "Mrs|Ms|Frau|Señora|Madame|Mme|Госпожа|Κυρία",
-    "male": "Mr|Herr|Señor|Monsieur|Господин|Κύριος",
-    "": "Dr|Prof|[Mm]y name is|[Nn]ame:|[Mm]ein Name ist|[Mm]i nombre es|[Mm]e llamo|[Jj]e m'appelle|[Мм]еня зовут",
+    "female": ["Mrs", "Ms", "Frau", "Señora", "Madame", "Mme", "Госпожа", "Κυρία"],
+    "male": ["Mr", "Herr", "Señor", "Monsieur", "Господин", "Κύριος"],
+    "": ["Dr", "Prof", "My name is", "my name is", "Name:", "name:", "Mein Name ist", "mein Name ist", "Mi nombre es",
+         "mi nombre es", "Me llamo", "me llamo", "Je m'appelle", "je m'appelle", "Меня зовут", "меня зовут"],
 }
+_ALL_CUES = [cue for cues in CUES.values() for cue in cues]
 _WORD = r"\p{Lu}\p{L}*+(?:['-]\p{L}{2,}+)*+"
-NAME = rf"(?<!\p{{L}})(?:{'|'.join(CUES.values())})\.? ({_WORD}(?: {_WORD}){{0,2}})"
-#: What every entity has: a digit, or a cue.  Spares most texts the search.
-_HINT = rf"\d|@|(?:{'|'.join(CUES.values())})\.? \p{{Lu}}|(?:ghp_|sk-|AKIA)|[a-fA-F]{{32}}"
+NAME = rf"(?<!\p{{L}})(?:{'|'.join(_ALL_CUES)})\.? ({_WORD}(?: {_WORD}){{0,2}})"
 #: By script: its letters, consonants, and for names 16 syllables and the endings of female, male and other ones.
 SCRIPTS = {
     "cyrillic": (r"\p{IsCyrillic}", "бвгджзклмнпрстфх", "ба де фи го ха ке ли мо на пе ри со та ве ви зу", ("на", "н", "")),
@@ -65,14 +67,26 @@ def canonical(kind: Column, value: Column) -> Column:
             .otherwise(F.regexp_replace(value, r"\D", "")))
 
 
+def _holds(text: Column, *parts: str) -> Column:
+    """Whether a text has one of the parts; far quicker than a pattern."""
+    return functools.reduce(Column.__or__, [F.contains(text, F.lit(part)) for part in parts])
+
+
+def may_hold_entities(text: Column) -> Column:
+    """Spares most texts the search: every entity has a digit, an @, a prefix, long hexadecimal digits or a cue."""
+    return text.rlike("[0-9@]") | _holds(text, "AKIA", "ghp_", "sk-", *_ALL_CUES) | text.rlike("[a-fA-F]{32}")
+
+
 def name_words(text: Column) -> Column:
     """(word, gender) of all names after a cue; only words before a surname have a gender."""
     def words(found: Column) -> Column:
-        gender = F.when(found.rlike(f"^(?:{CUES['female']})\\b"), "female").when(found.rlike(f"^(?:{CUES['male']})\\b"), "male")
+        cue = F.regexp_extract(found, r"^\p{L}+", 0)
+        gender = F.when(cue.isin(CUES["female"]), "female").when(cue.isin(CUES["male"]), "male")
         parts = F.split(F.regexp_extract(found, NAME, 1), " ")
         return F.transform(parts, lambda w, i: F.struct(w.alias("word"), F.when(i < F.size(parts) - 1, gender).alias("gender")))
 
-    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), words)))
+    found = F.when(_holds(text, *_ALL_CUES), F.regexp_extract_all(text, F.lit(NAME), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.flatten(F.transform(found, words)))
 
 
 def _pattern(words: Column) -> Column:
@@ -179,7 +193,7 @@ def with_surrogates(df: DataFrame, key: str, id_column: str = "doc_id", text_col
     df = df.drop("n_entities")
     text = F.col(text_column)
     row = F.xxhash64(id_column, text_column)
-    found = df.where(text.rlike(_HINT)).select(row.alias("_row"), text.alias("text"), name_words(text).alias("words"))
+    found = df.where(may_hold_entities(text)).select(row.alias("_row"), text.alias("text"), name_words(text).alias("words"))
     found = stored(found.select("_row", "words", F.regexp_extract_all("text", _pattern(F.col("words")), F.lit(0)).alias("found"))
                    .where(F.size("found") > 0))
     each = found.select("_row", "words", F.posexplode("found").alias("place", "value"))
