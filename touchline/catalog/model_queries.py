@@ -15,7 +15,7 @@ from touchline.functions import round_half_even
 from touchline.operators import boosting, evaluation, gold, models
 from touchline.operators.gold import pairing_features, qualifier_match_features
 from touchline.operators.silver import upcoming_fixtures
-from touchline.plans import training
+from touchline.plans import forecast, training
 from touchline.sources.layers import read_layer_table, write_layer_table
 
 
@@ -106,6 +106,13 @@ def predict_matches(spark: SparkSession, root: str) -> DataFrame:
                                t.qualifier_standings)
 
 
+def simulate_title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Write each team's chance of the title from the saved outcome model; return the table."""
+    out = dataset_workspace(spark, root, "models")
+    write_layer_table(forecast.title_odds(predict_matches(spark, root)), out, "predictions", "title_odds")
+    return read_layer_table(spark, out, "predictions", "title_odds")
+
+
 def pairing_percentages(om: boosting.OutcomeModel, standings: DataFrame,
                         qual_standings: DataFrame) -> DataFrame:
     """A model's outcome percentages for every ordered pair of the latest edition's teams."""

@@ -119,6 +119,37 @@ def build_daily_team_stats(spark: SparkSession, root: str) -> DataFrame:
     return read_layer_table(spark, out, "fixtures", "team_stats")
 
 
+def build_daily_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the goals, cards and substitutions of finished fixtures from the landed responses; return the table."""
+    out = dataset_workspace(spark, root, "state")
+    write_layer_table(envelopes.daily_incidents(_payloads(spark, root)), out, "fixtures", "incidents")
+    return read_layer_table(spark, out, "fixtures", "incidents")
+
+
+BUILD_DAILY_INCIDENTS_SQL = _OPENED_ENVELOPES_SQL + """,
+fixture AS (
+  SELECT CAST(json_extract(item, '$.fixture.id') AS BIGINT) AS fixture_id, item
+  FROM items WHERE kind = 'fixtures' AND json_extract(item, '$.fixture.id') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CAST(json_extract(item, '$.fixture.id') AS BIGINT)
+                             ORDER BY landed_at DESC, path DESC, pos DESC) = 1),
+latest AS (
+  SELECT path, landed_at, regexp_extract(path, '/events_([^/]*)\\.json$', 1) AS file_id
+  FROM opened WHERE kind = 'events' AND reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY landed_at DESC, path DESC) = 1)
+SELECT f.fixture_id, i.pos,
+       TRY_CAST(json_extract_string(i.item, '$.time.elapsed') AS BIGINT) AS minute,
+       TRY_CAST(json_extract_string(i.item, '$.time.extra') AS BIGINT) AS extra,
+       TRY_CAST(json_extract_string(i.item, '$.team.id') AS BIGINT) AS team_id,
+       CASE WHEN json_extract_string(i.item, '$.team.id') = json_extract_string(f.item, '$.teams.home.id') THEN true
+            WHEN json_extract_string(i.item, '$.team.id') = json_extract_string(f.item, '$.teams.away.id') THEN false END AS is_home,
+       json_extract_string(i.item, '$.player.name') AS player, json_extract_string(i.item, '$.type') AS type,
+       json_extract_string(i.item, '$.detail') AS detail
+FROM fixture f JOIN latest l ON l.file_id = CAST(f.fixture_id AS VARCHAR)
+JOIN items i ON i.path = l.path AND i.landed_at = l.landed_at
+WHERE json_extract_string(f.item, '$.fixture.status.short') = 'FT'
+"""
+
+
 def _statistic_sql(column: str, name: str, whole: bool) -> str:
     entry = ("list_extract(list_filter(CAST(json_extract(item, '$.statistics') AS JSON[]), "
              f"lambda x: json_extract_string(x, '$.type') = '{name}'), 1)")

@@ -174,6 +174,37 @@ def _statistic(entries: Column, name: str, whole: bool) -> Column:
     return number.cast("bigint") if whole else number
 
 
+def _latest_details(payloads: DataFrame, kind: str) -> DataFrame:
+    """(file_id, _v): the latest accepted ``<kind>_<fixture id>.json`` of each fixture."""
+    opened = open_envelopes(payloads.filter(F.col("kind") == kind)).filter(F.col("reject_reason").isNull())
+    return (opened.select(F.regexp_extract("path", rf"/{kind}_([^/]*)\.json$", 1).alias("file_id"), "path", "landed_at", "_v")
+            .groupBy("file_id").agg(F.max_by("_v", F.struct("landed_at", "path")).alias("_v")))
+
+
+def daily_incidents(payloads: DataFrame, done_status: str = "FT") -> DataFrame:
+    """One row per goal, card, substitution or other incident of every finished fixture.
+
+    They come from the latest accepted ``events_<fixture id>.json``, so a later
+    pull replaces all of a fixture's incidents, and a rejected one none.
+    """
+    fixtures = _latest_fixture_items(payloads).filter(F.col("status_short") == done_status)
+    joined = fixtures.select("fixture_id", "home_team_id", "away_team_id").join(
+        _latest_details(payloads, "events"), F.col("fixture_id").cast("string") == F.col("file_id"))
+    items = joined.select("fixture_id", "home_team_id", "away_team_id",
+                          F.posexplode(F.try_variant_get("_v", "$.response", "array<variant>")).alias("pos", "item"))
+
+    def get(path: str, type_name: str) -> Column:
+        return F.try_variant_get("item", path, type_name)
+
+    team = get("$.team.id", "bigint")
+    is_home = F.when(team == F.col("home_team_id"), True).when(team == F.col("away_team_id"), False)
+    return items.select(
+        "fixture_id", F.col("pos").cast("bigint").alias("pos"), get("$.time.elapsed", "bigint").alias("minute"),
+        get("$.time.extra", "bigint").alias("extra"), team.alias("team_id"), is_home.alias("is_home"),
+        get("$.player.name", "string").alias("player"), get("$.type", "string").alias("type"),
+        get("$.detail", "string").alias("detail"))
+
+
 def daily_team_stats(payloads: DataFrame, done_status: str = "FT") -> DataFrame:
     """Two rows (home, away) per finished fixture, with the figures of its statistics file.
 
@@ -182,12 +213,7 @@ def daily_team_stats(payloads: DataFrame, done_status: str = "FT") -> DataFrame:
     are no number, stay null.
     """
     fixtures = _latest_fixture_items(payloads).filter(F.col("status_short") == done_status)
-    stats = open_envelopes(payloads.filter(F.col("kind") == "stats")).filter(
-        F.col("reject_reason").isNull())
-    latest = (stats.select(F.regexp_extract("path", r"/stats_([^/]*)\.json$", 1).alias("file_id"),
-                           "path", "landed_at", "_v")
-              .groupBy("file_id").agg(F.max_by("_v", F.struct("landed_at", "path")).alias("_v")))
-    joined = fixtures.join(latest, F.col("fixture_id").cast("string") == F.col("file_id"), "left")
+    joined = fixtures.join(_latest_details(payloads, "stats"), F.col("fixture_id").cast("string") == F.col("file_id"), "left")
     home, away = (F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("home_goals", "away_goals"))
     result = score_result(home, away)
     sides = two_sides(
