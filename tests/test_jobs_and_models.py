@@ -83,6 +83,20 @@ def test_xg_model_round_trip_and_run_log(spark, workspace):
         assert curve[k]["mean_predicted"] == pytest.approx(sum(p for p, _ in members) / len(members))
         assert curve[k]["observed_rate"] == pytest.approx(sum(g for _, g in members) / len(members))
 
+    # The published xG: pool neighbours by score until the goal rate never falls.
+    calibrated = training.calibrate_xg(model_path).collect()
+    assert len(calibrated) == len(first)
+    blocks: list[list[float]] = []
+    for p in sorted({r["p"] for r in calibrated}):
+        same = [r["is_goal"] for r in calibrated if r["p"] == p]
+        blocks.append([sum(same), len(same), [p]])
+        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
+            goals, n, scores = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + goals, blocks[-1][1] + n, blocks[-1][2] + scores]
+    rate = {p: goals / n for goals, n, scores in blocks for p in scores}
+    assert [r["xg"] for r in calibrated] == pytest.approx([rate[r["p"]] for r in calibrated])
+    assert sum(r["xg"] for r in calibrated) == pytest.approx(sum(r["is_goal"] for r in calibrated))
+
     before = sorted(training.read_run_log(spark, log).collect())
     training.train_xg_model(shots, model_path, log, SMALL).collect()
     after = training.read_run_log(spark, log)

@@ -14,7 +14,9 @@ from touchline.catalog.base_sql import BRONZE_CTES, GOLD_CTES, SILVER_CTES, mean
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.operators import bronze as bronze_ops
 from touchline.operators import gold as gold_ops
+from touchline.operators import names
 from touchline.operators import silver as silver_ops
+from touchline.operators.common import checked_broadcast
 from touchline.plans import silver_checks
 
 
@@ -204,6 +206,16 @@ GROUP BY s.raw_name, a.canonical, a.alias
 """).replace("\n, spellings", ",\nspellings")
 
 
+def suggest_team_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest known name of every team spelling that the alias list doesn't know."""
+    raw = _tables(spark, root).raw
+    known = (raw.name_aliases.filter(F.col("domain") == "team").select(F.col("canonical").alias("name"))
+             .union(raw.team_regions.select("team")).distinct())
+    unknown = team_name_resolution(spark, root).join(
+        checked_broadcast(known), F.col("canonical") == F.col("name"), "left_anti")
+    return names.suggest_names(unknown, known)
+
+
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed by each silver cleaning rule, applied in order."""
     t = _tables(spark, root)

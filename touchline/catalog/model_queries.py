@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.catalog.tables import FootballTables, dataset_workspace
 from touchline.functions import round_half_even
-from touchline.operators import boosting, evaluation, gold, models
+from touchline.operators import boosting, evaluation, gold, models, reports
 from touchline.operators.gold import pairing_features, qualifier_match_features
 from touchline.operators.silver import upcoming_fixtures
 from touchline.plans import forecast, training
@@ -46,7 +46,7 @@ def xg_cross_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def _xg_model(spark: SparkSession, root: str) -> str:
     p = _paths(spark, root)
-    if not _exists(spark, f"{p['xg']}/metadata"):
+    if not (_exists(spark, f"{p['xg']}/metadata") and _exists(spark, f"{p['xg']}/fold_scores")):
         train_xg_model(spark, root).collect()
     return p["xg"]
 
@@ -57,6 +57,17 @@ def score_shots(spark: SparkSession, root: str) -> DataFrame:
     return training.score_shots(FootballTables.from_parquet(spark, root).shot_features, path)
 
 
+def publish_match_xg(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrate the expected-goals model and write its xG per match and side; return the table."""
+    path = _xg_model(spark, root)
+    t = FootballTables.from_parquet(spark, root)
+    shots = training.calibrate_xg(path).join(
+        t.silver_shots.select("match_id", "event_id", "team_id"), ["match_id", "event_id"])
+    out = dataset_workspace(spark, root, "models")
+    write_layer_table(reports.model_match_xg(t.silver_matches, shots), out, "predictions", "match_xg")
+    return read_layer_table(spark, out, "predictions", "match_xg")
+
+
 def xg_holdout_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Ten-bin calibration of the trained expected-goals model on the shots it held out."""
     path = _xg_model(spark, root)

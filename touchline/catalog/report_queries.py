@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.catalog.base_sql import GOLD_CTES, SILVER_CTES, with_ctes
 from touchline.catalog.tables import FootballTables
-from touchline.operators import evaluation, reports, sampling
+from touchline.operators import evaluation, ratings, reports, sampling, silver
 
 
 def _tables(spark: SparkSession, root: str) -> FootballTables:
@@ -380,3 +380,11 @@ FROM silver_shots s JOIN ev e ON e.id = s.event_id AND CAST(e.match_id AS VARCHA
 WHERE e.player.id IS NOT NULL
 GROUP BY e.player.id, s.team_id
 """)
+
+
+def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's strength in goals per match, over tournament and qualifier matches."""
+    t = _tables(spark, root)
+    columns = ["home_team", "away_team", "home_goals", "away_goals"]
+    return ratings.team_strength_ratings(t.silver_matches.select(columns).unionByName(
+        silver.merge_qualifier_matches(t.silver_qualifiers).select(columns)))

@@ -191,28 +191,46 @@ def pending_event_files(feed_matches: DataFrame, match_events: DataFrame) -> Dat
     return first.select("match_id", "file_name")
 
 
-def match_xg(matches: DataFrame, shots: DataFrame) -> DataFrame:
-    """Per match and side: shots, xG for and xG against from shots' provider xG.
+def _match_sides(matches: DataFrame, shots: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Two rows per match with the totals of the side's own and its opponent's shots.
 
     A match's shot totals (one entry per team) are joined to it together, so
     both sides find their own and the opponent's in one pass over the shots.
     """
-    per_match = (shots.groupBy("match_id", "team_id")
-                 .agg(F.count(F.lit(1)).alias("shots"), F.sum("provider_xg").alias("xg"))
+    per_match = (shots.groupBy("match_id", "team_id").agg(*[total.alias(name) for name, total in totals.items()])
                  .groupBy("match_id")
-                 .agg(F.collect_list(F.struct("team_id", "shots", "xg")).alias("teams")))
+                 .agg(F.collect_list(F.struct("team_id", *totals)).alias("teams")))
     sides = two_sides(
         matches.join(per_match, "match_id", "left"), ["match_id", "match_date", "teams"],
         home={"is_home": F.lit(True), "team_id": F.col("home_team_id"),
               "team": F.col("home_team"), "opp_id": F.col("away_team_id")},
         away={"is_home": F.lit(False), "team_id": F.col("away_team_id"),
               "team": F.col("away_team"), "opp_id": F.col("home_team_id")})
-    own, opponent = team_entry("teams", "team_id"), team_entry("teams", "opp_id")
-    return sides.select(
-        "match_id", "is_home", "team_id", "team", "match_date",
-        F.coalesce(own["shots"], F.lit(0).cast("bigint")).alias("shots"),
-        F.coalesce(own["xg"], F.lit(0.0)).alias("xg"),
-        F.coalesce(opponent["xg"], F.lit(0.0)).alias("xga"))
+    return sides.select("match_id", "is_home", "team_id", "team", "match_date",
+                        team_entry("teams", "team_id").alias("own"), team_entry("teams", "opp_id").alias("opponent"))
+
+
+def _or_none(column: str, none: int | float) -> Column:
+    """A total, or zero where there were no shots."""
+    kind = "double" if isinstance(none, float) else "bigint"
+    return F.coalesce(column, F.lit(none).cast(kind))
+
+
+def match_xg(matches: DataFrame, shots: DataFrame) -> DataFrame:
+    """Per match and side: shots, xG for and xG against from shots' provider xG."""
+    totals = {"shots": F.count(F.lit(1)), "xg": F.sum("provider_xg")}
+    return _match_sides(matches, shots, totals).select(
+        "match_id", "is_home", "team_id", "team", "match_date", _or_none("own.shots", 0).alias("shots"),
+        _or_none("own.xg", 0.0).alias("xg"), _or_none("opponent.xg", 0.0).alias("xga"))
+
+
+def model_match_xg(matches: DataFrame, shots: DataFrame) -> DataFrame:
+    """Per match and side: shots, goals, xG for and against; ``shots`` has each shot's xg and is_goal."""
+    totals = {"shots": F.count(F.lit(1)), "goals": F.sum("is_goal"), "xg": F.sum("xg")}
+    return _match_sides(matches, shots, totals).select(
+        "match_id", "is_home", "team_id", "team", _or_none("own.shots", 0).alias("shots"),
+        _or_none("own.goals", 0).alias("goals"), _or_none("own.xg", 0.0).alias("xg"),
+        _or_none("opponent.xg", 0.0).alias("xga"))
 
 
 def prior_xg_form(match_xg_rows: DataFrame, matches: DataFrame) -> DataFrame:

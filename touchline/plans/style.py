@@ -79,3 +79,11 @@ def style_clusters(profile: DataFrame, out_path: str | None = None,
         return spark.read.parquet(f"{out_path}/team_clusters")
     finally:
         profile.unpersist()
+
+
+def read_clusters(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """The team cluster table that ``style_clusters`` wrote, or None before its first run."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path}/team_clusters/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        return None
+    return spark.read.parquet(f"{out_path}/team_clusters")

@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from touchline.operators import boosting, evaluation, models, sampling
 from touchline.operators.common import materialize
 from touchline.operators.gold import MATCH_FEATURES, SHOT_FEATURES
+from touchline.sources.layers import read_table, write_table
 
 MODEL_VERSION = "1"
 XG_PARAMS = models.BoostParams(rounds=300, max_depth=4, learning_rate=0.05, subsample=0.8,
@@ -62,10 +65,9 @@ def _xg_weighted(shots: DataFrame, positive_weight: float) -> DataFrame:
         "label", F.col("is_goal").cast("double"))
 
 
-def xg_cross_validation(shots: DataFrame, positive_weight: float,
-                        params: models.BoostParams = XG_PARAMS) -> DataFrame:
-    """Five stratified folds: fit on four, exact AUC on the fifth, then mean and std."""
-    spark = shots.sparkSession
+def xg_fold_scores(shots: DataFrame, positive_weight: float,
+                   params: models.BoostParams = XG_PARAMS) -> DataFrame:
+    """The shots in five stratified folds, each scored (``p``) by a model of the other four."""
     folded = materialize(sampling.stratified_folds(
         _xg_weighted(shots, positive_weight), "event_id", "is_goal", FOLDS))
 
@@ -76,18 +78,30 @@ def xg_cross_validation(shots: DataFrame, positive_weight: float,
                 models.aligned(train, SHOT_FEATURES))
         return run
 
-    fitted = models.run_parallel([fit(k) for k in range(1, FOLDS + 1)])
+    folds = range(1, FOLDS + 1)
+    fitted = models.run_parallel([fit(k) for k in folds])
+    scored = [models.positive_probability(model, folded.filter(F.col("fold") == k), SHOT_FEATURES)
+              for k, model in zip(folds, fitted)]
+    return materialize(reduce(DataFrame.unionByName, scored).select("match_id", "event_id", "is_goal", "fold", "p"))
+
+
+def xg_fold_report(scored: DataFrame) -> DataFrame:
+    """Exact AUC of each fold's scores, then their mean and deviation."""
+    found = {r["fold"]: r for r in evaluation.roc_auc(scored, "p", "is_goal", "fold").collect()}
     rows = []
-    for k, model in zip(range(1, FOLDS + 1), fitted):
-        test = folded.filter(F.col("fold") == k)
-        scored = models.positive_probability(model, test, SHOT_FEATURES)
-        auc = evaluation.roc_auc(scored, "p", "is_goal").first()
-        rows.append((str(k), auc["auc"], int(auc["positives"] + auc["negatives"]),
-                     int(auc["positives"])))
+    for k in range(1, FOLDS + 1):
+        auc = found.get(k, {"auc": None, "positives": 0, "negatives": 0})
+        rows.append((str(k), auc["auc"], int(auc["positives"] + auc["negatives"]), int(auc["positives"])))
     aucs = [r[1] for r in rows if r[1] is not None]
     rows.append(("mean", statistics.fmean(aucs) if aucs else None, None, None))
     rows.append(("std", statistics.pstdev(aucs) if aucs else None, None, None))
-    return spark.createDataFrame(rows, "fold string, auc double, rows bigint, goals bigint")
+    return scored.sparkSession.createDataFrame(rows, "fold string, auc double, rows bigint, goals bigint")
+
+
+def xg_cross_validation(shots: DataFrame, positive_weight: float,
+                        params: models.BoostParams = XG_PARAMS) -> DataFrame:
+    """Five stratified folds: fit on four, exact AUC on the fifth, then mean and std."""
+    return xg_fold_report(xg_fold_scores(shots, positive_weight, params))
 
 
 def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
@@ -105,7 +119,8 @@ def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
             models.aligned(train, SHOT_FEATURES))
 
     def cross_validate():
-        return xg_cross_validation(shots, pw, params).collect()
+        scores = write_table(xg_fold_scores(shots, pw, params), f"{model_path}/fold_scores")
+        return xg_fold_report(scores).collect()
 
     model, cv_rows = models.run_parallel([fit_main, cross_validate], 2)
     scored = models.positive_probability(model, test, SHOT_FEATURES)
@@ -168,6 +183,21 @@ def score_shots(shot_features: DataFrame, model_path: str) -> DataFrame:
     return scored.select("event_id", "xg")
 
 
+def calibrate_xg(model_path: str) -> DataFrame:
+    """Turn the scores that cross-validation gave each shot into goal probabilities (``xg``).
+
+    Fitted with more weight on goals, the model scores every shot too high.  The
+    calibration is the never-falling function of the score nearest to the
+    goals scored, so the probabilities add up to their number.  It is saved
+    with the model.
+    """
+    scores = read_table(SparkSession.getActiveSession(), f"{model_path}/fold_scores")
+    rows = scores.withColumn("label", F.col("is_goal").cast("double"))
+    calibration = IsotonicRegression(featuresCol="p", labelCol="label", predictionCol="xg").fit(rows)
+    calibration.write().overwrite().save(f"{model_path}/calibration")
+    return calibration.transform(rows).select("match_id", "event_id", "is_goal", "p", "xg")
+
+
 # --- match outcome ---------------------------------------------------------------
 
 def _keyed(training_rows: DataFrame) -> DataFrame:
