@@ -84,7 +84,7 @@ def test_xg_model_round_trip_and_run_log(spark, workspace):
         assert curve[k]["observed_rate"] == pytest.approx(sum(g for _, g in members) / len(members))
 
     # The published xG: pool neighbours by score until the goal rate never falls.
-    calibrated = training.calibrate_xg(model_path).collect()
+    calibrated = training.calibrated_shots(spark, model_path).collect()
     assert len(calibrated) == len(first)
     blocks: list[list[float]] = []
     for p in sorted({r["p"] for r in calibrated}):

@@ -16,7 +16,7 @@ from touchline.operators import boosting, evaluation, gold, models, reports
 from touchline.operators.gold import pairing_features, qualifier_match_features
 from touchline.operators.silver import upcoming_fixtures
 from touchline.plans import forecast, training
-from touchline.sources.layers import read_layer_table, write_layer_table
+from touchline.sources.layers import read_layer_table, table_exists, write_layer_table
 
 
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
@@ -46,7 +46,7 @@ def xg_cross_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def _xg_model(spark: SparkSession, root: str) -> str:
     p = _paths(spark, root)
-    if not (_exists(spark, f"{p['xg']}/metadata") and _exists(spark, f"{p['xg']}/fold_scores")):
+    if not table_exists(spark, f"{p['xg']}/metadata"):
         train_xg_model(spark, root).collect()
     return p["xg"]
 
@@ -58,10 +58,10 @@ def score_shots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_match_xg(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrate the expected-goals model and write its xG per match and side; return the table."""
+    """Write the calibrated xG of the trained model per match and side; return the table."""
     path = _xg_model(spark, root)
     t = FootballTables.from_parquet(spark, root)
-    shots = training.calibrate_xg(path).join(
+    shots = training.calibrated_shots(spark, path).join(
         t.silver_shots.select("match_id", "event_id", "team_id"), ["match_id", "event_id"])
     out = dataset_workspace(spark, root, "models")
     write_layer_table(reports.model_match_xg(t.silver_matches, shots), out, "predictions", "match_xg")
@@ -104,7 +104,7 @@ def backtest_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 def _outcome_model(spark: SparkSession, root: str) -> boosting.OutcomeModel:
     """The saved outcome model; without one, it is fitted and saved first."""
     p = _paths(spark, root)
-    if not _exists(spark, f"{p['outcome']}/metadata"):
+    if not table_exists(spark, f"{p['outcome']}/metadata"):
         rows = FootballTables.from_parquet(spark, root).outcome_training_set
         training.fit_outcome_model(rows)[0].save(p["outcome"], {"version": training.MODEL_VERSION})
     return boosting.OutcomeModel.load(p["outcome"])

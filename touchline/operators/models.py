@@ -18,9 +18,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.sources.layers import read_table, write_table
+
 #: Concurrent fits submitted at once.
 FIT_PARALLELISM = 8
 
@@ -97,16 +99,10 @@ def ranked_importances(spark, pairs: list[tuple[str, float]]) -> DataFrame:
 # --- small JSON documents on the cluster file system ---------------------------
 
 def save_json(path: str, doc: dict) -> None:
-    """Write one JSON document as a single-line text file under ``path``."""
-    from pyspark.sql import SparkSession
-
+    """Write one JSON document as the next version of the one-row table at ``path``."""
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "doc string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+    write_table(spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "doc string").coalesce(1), path)
 
 
 def load_json(path: str) -> dict:
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    return json.loads(spark.read.text(path).first()["value"])
+    return json.loads(read_table(SparkSession.getActiveSession(), path).first()["doc"])

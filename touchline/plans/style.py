@@ -5,13 +5,13 @@ Writes the team cluster table and a metadata record (k, features, names).
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators import clustering as cl
+from touchline.operators.models import save_json
+from touchline.sources.layers import read_table, table_exists, write_table
 
 K_RANGE = range(2, 9)
 STARTS = 10
@@ -69,21 +69,17 @@ def style_clusters(profile: DataFrame, out_path: str | None = None,
                          "avg_shots"))
         if out_path is None:
             return table
-        table.write.mode("overwrite").parquet(f"{out_path}/team_clusters")
+        written = write_table(table, f"{out_path}/team_clusters")
         names = {int(r["cluster"]): r["cluster_name"]
-                 for r in named.select("cluster", "cluster_name").distinct().collect()}
-        meta = {"k": k, "features": cl.STYLE_FEATURES,
-                "cluster_names": {str(c): n for c, n in sorted(names.items())}}
-        spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1) \
-            .write.mode("overwrite").text(f"{out_path}/metadata")
-        return spark.read.parquet(f"{out_path}/team_clusters")
+                 for r in written.select("cluster", "cluster_name").distinct().collect()}
+        save_json(f"{out_path}/metadata", {"k": k, "features": cl.STYLE_FEATURES,
+                                           "cluster_names": {str(c): n for c, n in sorted(names.items())}})
+        return written
     finally:
         profile.unpersist()
 
 
 def read_clusters(spark: SparkSession, out_path: str) -> DataFrame | None:
-    """The team cluster table that ``style_clusters`` wrote, or None before its first run."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path}/team_clusters/_SUCCESS")
-    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
-        return None
-    return spark.read.parquet(f"{out_path}/team_clusters")
+    """The team cluster table that ``style_clusters`` wrote last, or None before its first run."""
+    path = f"{out_path}/team_clusters"
+    return read_table(spark, path) if table_exists(spark, path) else None

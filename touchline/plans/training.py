@@ -14,7 +14,7 @@ import uuid
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,10 +104,26 @@ def xg_cross_validation(shots: DataFrame, positive_weight: float,
     return xg_fold_report(xg_fold_scores(shots, positive_weight, params))
 
 
+def _xg_calibration(scores: DataFrame) -> IsotonicRegressionModel:
+    """The never-falling function of the score that is nearest to the goals scored.
+
+    Fitted with more weight on goals, the models score every shot too high.
+    Calibrated, the shots' probabilities add up to the number of goals.
+    """
+    rows = scores.withColumn("label", F.col("is_goal").cast("double"))
+    return IsotonicRegression(featuresCol="p", labelCol="label", predictionCol="xg").fit(rows)
+
+
 def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
                    params: models.BoostParams = XG_PARAMS) -> DataFrame:
-    """Fit, cross-validate, evaluate, save and log the expected-goals model."""
+    """Fit, cross-validate, calibrate, evaluate, save and log the expected-goals model.
+
+    Each run saves into a folder of its own, which the metadata name at the end:
+    a run that fails midway leaves the earlier model in use.
+    """
     spark = shot_features.sparkSession
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    folder = f"{model_path}/{run}"
     shots = materialize(shot_features)
     weights = evaluation.class_weights(shots, "is_goal").first()
     pw = float(weights["positive_weight"] or 1.0)
@@ -119,7 +135,8 @@ def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
             models.aligned(train, SHOT_FEATURES))
 
     def cross_validate():
-        scores = write_table(xg_fold_scores(shots, pw, params), f"{model_path}/fold_scores")
+        scores = write_table(xg_fold_scores(shots, pw, params), f"{folder}/fold_scores")
+        _xg_calibration(scores).save(f"{folder}/calibration")
         return xg_fold_report(scores).collect()
 
     model, cv_rows = models.run_parallel([fit_main, cross_validate], 2)
@@ -139,9 +156,9 @@ def train_xg_model(shot_features: DataFrame, model_path: str, log_path: str,
                  "learning_rate": params.learning_rate, "subsample": params.subsample,
                  "feature_fraction": params.feature_fraction, "positive_weight": pw,
                  "seed": params.seed}
-    model.write().overwrite().save(f"{model_path}/pipeline")
+    model.save(f"{folder}/pipeline")
     models.save_json(f"{model_path}/metadata", {
-        "features": SHOT_FEATURES, "params": param_log, "metrics": metrics,
+        "run": run, "features": SHOT_FEATURES, "params": param_log, "metrics": metrics,
         "description": "Goal probability of a shot from its geometry, timing, pressure, "
                        "body part and play type (binary boosted trees).",
         "version": MODEL_VERSION})
@@ -173,7 +190,7 @@ def xg_holdout_calibration(shot_features: DataFrame, model_path: str, bins: int
 
 def load_xg_model(model_path: str) -> tuple[PipelineModel, list[str]]:
     meta = models.load_json(f"{model_path}/metadata")
-    return PipelineModel.load(f"{model_path}/pipeline"), meta["features"]
+    return PipelineModel.load(f"{model_path}/{meta['run']}/pipeline"), meta["features"]
 
 
 def score_shots(shot_features: DataFrame, model_path: str) -> DataFrame:
@@ -183,19 +200,15 @@ def score_shots(shot_features: DataFrame, model_path: str) -> DataFrame:
     return scored.select("event_id", "xg")
 
 
-def calibrate_xg(model_path: str) -> DataFrame:
-    """Turn the scores that cross-validation gave each shot into goal probabilities (``xg``).
+def calibrated_shots(spark: SparkSession, model_path: str) -> DataFrame:
+    """The shots that the saved model was trained on, each with its goal probability ``xg``.
 
-    Fitted with more weight on goals, the model scores every shot too high.  The
-    calibration is the never-falling function of the score nearest to the
-    goals scored, so the probabilities add up to their number.  It is saved
-    with the model.
+    A shot's score ``p`` is that of the cross-validation model which had not seen it.
     """
-    scores = read_table(SparkSession.getActiveSession(), f"{model_path}/fold_scores")
-    rows = scores.withColumn("label", F.col("is_goal").cast("double"))
-    calibration = IsotonicRegression(featuresCol="p", labelCol="label", predictionCol="xg").fit(rows)
-    calibration.write().overwrite().save(f"{model_path}/calibration")
-    return calibration.transform(rows).select("match_id", "event_id", "is_goal", "p", "xg")
+    folder = f"{model_path}/{models.load_json(f'{model_path}/metadata')['run']}"
+    scores = read_table(spark, f"{folder}/fold_scores")
+    return IsotonicRegressionModel.load(f"{folder}/calibration").transform(scores).select(
+        "match_id", "event_id", "is_goal", "p", "xg")
 
 
 # --- match outcome ---------------------------------------------------------------
