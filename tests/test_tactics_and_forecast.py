@@ -30,6 +30,22 @@ def test_influence_is_the_fixed_point_of_passing(spark):
     assert {p: got[2018, 1, p]["player"] for p in (10, 11, 12)} == {10: "A", 11: "C", 12: None}
 
 
+def test_threat_is_the_chance_to_score_before_losing_the_ball(spark):
+    # Made-up actions: (player, zone, target, actions, shots, goals); zones 4 and 5 only play to each other.
+    rows = [(1, 0, 1, 6, 0, 0), (1, 0, None, 4, 0, 0), (1, 1, 0, 2, 0, 0), (2, 1, 2, 5, 0, 0), (2, 1, None, 3, 1, 1),
+            (2, 2, None, 10, 8, 3), (3, 4, 5, 1, 0, 0), (3, 5, 4, 1, 0, 0)]
+    moves = spark.createDataFrame([(2018, 7, p, z, t, a, s, g, "P") for p, z, t, a, s, g in rows],
+                                  "year bigint, team_id bigint, player_id bigint, zone int, target int, actions bigint, "
+                                  "shots bigint, goals bigint, player string")
+    v = {r["zone"]: r["threat"] for r in tactics.zone_threat(moves).collect()}
+    assert len(v) == 96 and v[2] == pytest.approx(0.3) and v[4] == v[5] == v[9] == 0
+    assert v[0] == pytest.approx(0.6 * v[1]) and v[1] == pytest.approx(0.1 + 0.2 * v[0] + 0.5 * v[2])
+    got = {r["player_id"]: (r["moves"], r["kept"], r["added"]) for r in tactics.player_threat(moves).collect()}
+    assert got[1] == pytest.approx((12, 8, 6 * (v[1] - v[0]) + 2 * (v[0] - v[1])))
+    assert got[2] == pytest.approx((9, 5, 5 * (v[2] - v[1]))) and got[3] == (2, 2, 0)
+    assert tactics.player_threat(moves.limit(0)).isEmpty()
+
+
 def test_title_odds_are_near_the_exact_chances(spark):
     strength = {"a": 6.0, "b": 3.0, "c": 1.0}
     rows = [(h, w, 80 * s / (s + t), 20.0, 80 * t / (s + t)) for h, s in strength.items() for w, t in strength.items() if h != w]

@@ -6,6 +6,8 @@ data set, and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.catalog.tables import FootballTables, dataset_workspace
@@ -50,5 +52,5 @@ def refresh_gold_from_raw(spark: SparkSession, root: str) -> DataFrame:
 def extract_qualifier_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the current qualifier lines as a headed CSV and return them."""
     lines = FootballTables.from_parquet(spark, root).raw.csv_results
-    path = dataset_workspace(spark, root, "extracts", "qualifiers_csv")
+    path = dataset_workspace(spark, root, "extracts", f"qualifiers-{uuid.uuid4().hex[:12]}.csv")
     return write_qualifier_csv(lines, path)

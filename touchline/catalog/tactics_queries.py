@@ -66,3 +66,32 @@ GROUP BY ALL
 def passing_network(spark: SparkSession, root: str) -> DataFrame:
     """Who is central to each team's passing, from the written pass links."""
     return tactics.passing_network(pass_links(spark, root))
+
+
+def ball_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Write where each player took the ball from and to; return the table."""
+    raw, out = FootballTables.from_parquet(spark, root).raw, dataset_workspace(spark, root, "tactics")
+    write_layer_table(tactics.ball_moves(raw.match_events, raw.feed_matches), out, "gold", "ball_moves")
+    return read_layer_table(spark, out, "gold", "ball_moves")
+
+
+BALL_MOVES_SQL = with_ctes(BRONZE_CTES, """
+SELECT year, team_id, player_id, zone, CASE WHEN kind <> 'Shot' AND next_team = team_id THEN next_zone END AS target,
+       count(*) AS actions, count(*) FILTER (WHERE kind = 'Shot') AS shots,
+       count(*) FILTER (WHERE kind = 'Shot' AND outcome = 'Goal') AS goals, min(player) AS player
+FROM (SELECT *, lead(team_id) OVER following AS next_team, lead(zone) OVER following AS next_zone
+      FROM (SELECT m.year, e.match_id, e.event_index, e.id, e.type.name AS kind, e.team.id AS team_id, e.player.id AS player_id,
+                   e.player.name AS player, e.shot.outcome.name AS outcome,
+                   CASE WHEN e.location[1] BETWEEN 0 AND 120 AND e.location[2] BETWEEN 0 AND 80
+                        THEN CAST(least(floor(e.location[1] / 10), 11) * 8 + least(floor(e.location[2] / 10), 7) AS INT) END AS zone
+            FROM ev e JOIN first_event_matches m ON CAST(e.match_id AS VARCHAR) = m.match_id
+            WHERE e.period BETWEEN 1 AND 4 AND e.type.name <> 'Pressure')
+      WINDOW following AS (PARTITION BY match_id ORDER BY event_index, id))
+WHERE kind IN ('Pass', 'Carry', 'Shot') AND zone IS NOT NULL
+GROUP BY ALL
+""")
+
+
+def player_threat(spark: SparkSession, root: str) -> DataFrame:
+    """How much each player's passes and carries raised the chance of a goal, from the written ball moves."""
+    return tactics.player_threat(ball_moves(spark, root))

@@ -17,6 +17,8 @@ from touchline.operators.common import checked_broadcast, two_sides
 LAST_PERIOD = 4
 #: Chance that a player's influence is passed on, as in the rank of web pages.
 DAMPING = 0.85
+#: Length and width of the pitch, and the side of its square zones.
+LENGTH, WIDTH, ZONE = 120, 80, 10
 
 
 def _known_matches(feed_matches: DataFrame) -> DataFrame:
@@ -110,3 +112,68 @@ def passing_network(links: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     return links.groupBy("year", "team_id").applyInPandas(
         ranked, "year bigint, team_id bigint, player_id bigint, player string, given bigint, received bigint, influence double")
+
+
+def _zone(location: str) -> Column:
+    """Number of the zone that a location lies in; null without two coordinates on the pitch."""
+    x, y = F.get(location, F.lit(0)), F.get(location, F.lit(1))
+    column, row = (F.least(F.floor(c / ZONE), F.lit(size // ZONE - 1)) for c, size in ((x, LENGTH), (y, WIDTH)))
+    return F.when(x.between(0, LENGTH) & y.between(0, WIDTH), column * (WIDTH // ZONE) + row).cast("int")
+
+
+def ball_moves(match_events: DataFrame, feed_matches: DataFrame) -> DataFrame:
+    """What each player did with the ball, by zone: (year, team_id, player_id, zone, target) with counts.
+
+    Actions are located passes, carries and shots.  ``target`` is the zone of the
+    match's next event, pressures aside, if the same team has it; it is null for
+    shots and lost balls.  Shoot-outs don't count.
+    """
+    kind = F.col("type.name")
+    events = distinct_events(
+        match_events, ["match_id", "id", "event_index", kind.alias("kind"), F.col("team.id").alias("team_id"), "player",
+                       _zone("location").alias("zone"), F.coalesce(F.col("shot.outcome.name") == "Goal", F.lit(False)).alias("goal")],
+        F.col("period").between(1, LAST_PERIOD) & (kind != "Pressure"))
+    events = events.join(checked_broadcast(_known_matches(feed_matches).select("match_id", "year")), "match_id")
+    # A match has some thousand distinct events, however often its file landed.
+    following = F.lead(F.struct("team_id", "zone")).over(Window.partitionBy("match_id").orderBy("event_index", "id"))
+    shot = F.col("kind") == "Shot"
+    return (events.withColumn("next", following).filter(F.col("kind").isin("Pass", "Carry", "Shot") & F.col("zone").isNotNull())
+            .groupBy("year", "team_id", F.col("player.id").alias("player_id"), "zone",
+                     F.when(~shot & (F.col("next.team_id") == F.col("team_id")), F.col("next.zone")).alias("target"))
+            .agg(F.count("*").alias("actions"), F.count_if(shot).alias("shots"), F.count_if(shot & F.col("goal")).alias("goals"),
+                 F.min("player.name").alias("player")))
+
+
+def zone_threat(moves: DataFrame) -> DataFrame:
+    """(zone, threat): the chance that a team with the ball there scores before losing it.
+
+    A zone is worth the share of its actions that are goals, plus the worth of the
+    zones that the others lead to.
+    """
+    # At most one row per pair of zones.
+    rows = moves.groupBy("zone", "target").agg(F.sum("actions").alias("actions"), F.sum("goals").alias("goals")).toPandas()
+    size = LENGTH * WIDTH // ZONE ** 2
+    actions = np.maximum(np.bincount(rows["zone"], rows["actions"], size), 1)
+    scored = np.bincount(rows["zone"], rows["goals"], size) / actions
+    kept = rows.dropna(subset="target")
+    onward = np.zeros((size, size))
+    onward[kept["zone"], kept["target"].astype(int)] = kept["actions"]
+    onward /= actions[:, None]
+    threat, gain = np.zeros(size), scored
+    while gain.max() > 1e-12:
+        threat, gain = threat + gain, onward @ gain
+    return moves.sparkSession.createDataFrame(list(enumerate(threat.tolist())), "zone int, threat double")
+
+
+def player_threat(moves: DataFrame) -> DataFrame:
+    """How much each player's passes and carries raised their team's chance of a goal.
+
+    ``added`` sums, over the balls that stayed with the team, the threat of the
+    zone they reached less that of the zone they came from.
+    """
+    threat = F.broadcast(zone_threat(moves))
+    reached = threat.select(F.col("zone").alias("target"), F.col("threat").alias("reached"))
+    return (moves.join(threat, "zone").join(reached, "target", "left").groupBy("year", "team_id", "player_id")
+            .agg(F.min("player").alias("player"), F.sum(F.col("actions") - F.col("shots")).alias("moves"),
+                 F.sum(F.when(F.col("target").isNotNull(), F.col("actions")).otherwise(0)).alias("kept"),
+                 F.coalesce(F.sum(F.col("actions") * (F.col("reached") - F.col("threat"))), F.lit(0.0)).alias("added")))

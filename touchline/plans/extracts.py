@@ -13,11 +13,11 @@ def write_qualifier_csv(csv_results: DataFrame, path: str) -> DataFrame:
     Every column stays text, in input order; each part file carries the
     header line, so the parts are written in parallel and each reads on its
     own.  Empty cells are written quoted so that reading the files back
-    tells an empty cell from a missing one.  Returns the kept lines.
+    tells an empty cell from a missing one.  ``path`` must be new: nothing
+    is replaced.  Returns the kept lines.
     """
     lines = qualifier_csv_lines(csv_results)
-    (lines.write.mode("overwrite")
-     .option("header", True)
+    (lines.write.option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').csv(path))
     return lines
