@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from touchline.llm import (
-    chat, decontamination, embedding_join, jaccard_join, mixing, pii, quality, sharding,
+    chat, decontamination, embedding_join, jaccard_join, mixing, pii, quality, sharding, sketch,
     substring_dedup, window_dedup)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +60,15 @@ def test_jaccard_components_equal_all_pairs(docs):
         assert sorted(map(tuple, got)) == [(k, len(s), label[k]) for k, s in enumerate(sets)]
 
 
+def test_items_that_occur_once_do_not_crowd_the_sketch(spark):
+    items = np.random.default_rng(1).integers(0, 1 << 62, 300_000)
+    df = spark.createDataFrame([(int(x),) for x in [*items, *items[:500]]], "item long")
+    found = sketch.repeat_sketch(df, lambda batches: (np.asarray(b["item"]).astype(np.uint64) for b in batches), 16).value
+    again = found.maybe_repeated(items.astype(np.uint64))
+    assert again[:500].all() and again[500:].mean() < 0.01
+    assert found.frequency(items[:500].astype(np.uint64)).min() == 2
+
+
 def test_windows_and_strings_are_removed_where_they_repeat(docs):
     def marked(rows: list, width: int) -> list[np.ndarray]:
         seen = Counter(tuple(r[k:k + width]) for r in rows for k in range(len(r) - width + 1))

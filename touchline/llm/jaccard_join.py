@@ -3,7 +3,7 @@
 Two texts link when the Jaccard similarity of their sets of distinct ``width``-
 word shingles is at least ``percent`` / 100.  The join is exact:
 
-1. A count-min sketch of all shingles shows which of them surely occur in one
+1. A sketch of all repeated shingles shows which of them surely occur in one
    text only.  A text with more than 1 - t of its set unique can't link and
    drops out; for most texts this is the end.
 2. The rest are ordered by (estimated frequency, hash), the same order for all.

@@ -1,11 +1,11 @@
-"""Count-min sketch of hashed items, built per partition and merged.
-
-A count-min sketch never underestimates, so an item whose estimate is one
-occurs once.  The sketch has a fixed size whatever the input: two rows of
-2**``log_cells`` counters.  Tasks send only the counters that they touched;
-merging keeps one bit per counter (two or more), 64 MB in all by default,
-which is what gets broadcast.  With more items than counters the sketch lets
-more items through and later exact steps do more work; nothing is lost.
+"""Which hashed items of a table occur more than once, in a table of fixed size.
+
+Tasks send the items that they hold as 40-bit numbers, which are counted in 256
+slices.  Only those that occur again leave a mark, in two rows of
+2**``log_cells`` bits (64 MB in all by default), which is what gets broadcast.
+So items that occur once, most of them as a rule, don't crowd the sketch,
+however many there are.  Every repeated item is known as such; a few others may
+be taken for one, and later exact steps do more work then.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from touchline.llm.text import from_planes, mix, planes
 
 LOG_CELLS = 28
 ROWS = 2
-LOG_SLICES = 6
-#: Neighbouring counters that share one entry of the coarse frequency table.
+#: Items are told apart by this many bits, the first of which name the slice.
+ITEM_BITS = 40
+LOG_SLICES = 8
+#: Neighbouring cells that share one entry of the coarse frequency table.
 COARSE = 16
 _FLUSH_ITEMS = 1_500_000
 
@@ -35,46 +37,50 @@ class RepeatSketch:
         self.bits, self.coarse, self.log_cells = bits, coarse, log_cells
 
     def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), bool)
+        found, numbers = np.ones(len(hashes), bool), _numbers(hashes)
         for row in range(ROWS):
-            cell = cells_of(hashes, row, self.log_cells)
+            cell = _cells(numbers, row, self.log_cells)
             found &= (self.bits[row][cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return found
 
     def frequency(self, hashes: np.ndarray) -> np.ndarray:
         """An upper estimate of each item's count, at most 255."""
-        return self.coarse[cells_of(hashes, 0, self.log_cells) // np.uint64(COARSE)]
+        return self.coarse[_cells(_numbers(hashes), 0, self.log_cells) // np.uint64(COARSE)]
 
 
-def cells_of(hashes: np.ndarray, row: int, log_cells: int) -> np.ndarray:
-    return mix(hashes, row + 1) >> np.uint64(64 - log_cells)
+def _numbers(hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes, 1) >> np.uint64(64 - ITEM_BITS)
 
 
-def _partition_sketch(hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]],
-                      log_cells: int) -> Callable:
+def _cells(numbers: np.ndarray, row: int, log_cells: int) -> np.ndarray:
+    """The cell of each item in a row; those of a slice lie side by side."""
+    if row == 0:
+        return numbers >> np.uint64(ITEM_BITS - log_cells)
+    wide = log_cells - LOG_SLICES
+    return (numbers >> np.uint64(ITEM_BITS - LOG_SLICES) << np.uint64(wide)) | (mix(numbers, row + 1) >> np.uint64(64 - wide))
+
+
+def _partition_items(hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]) -> Callable:
+    """The distinct items of a partition by slice, with how often they occur there."""
+    low = np.uint64(ITEM_BITS - LOG_SLICES)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
 
         def flush() -> pa.RecordBatch:
-            slices, touched, counts = [], [], []
-            hashes = np.concatenate(held)
-            low = np.uint64(log_cells - LOG_SLICES)
-            for row in range(ROWS):
-                cells = cells_of(hashes, row, log_cells).astype(np.uint32)
-                cells.sort()
-                at = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-                times = np.minimum(np.diff(at, append=len(cells)), 255).astype(np.uint8)
-                cells = cells[at]
-                cuts = np.searchsorted(cells >> np.uint32(low), np.arange((1 << LOG_SLICES) + 1))
-                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    if a < b:
-                        own = cells[a:b] - np.uint32(k << int(low))
-                        slices.append(row << LOG_SLICES | k)
-                        touched.append(planes(np.diff(own, prepend=np.uint32(0))))
-                        counts.append(times[a:b].tobytes())
+            items = _numbers(np.concatenate(held))
             held.clear()
-            return pa.record_batch([pa.array(slices, pa.int32()), pa.array(touched, pa.binary()),
-                                    pa.array(counts, pa.binary())], ["slice", "touched", "counts"])
+            items.sort()
+            at = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
+            times = np.minimum(np.diff(at, append=len(items)), 255).astype(np.uint8)
+            items = items[at]
+            cuts = np.searchsorted(items >> low, np.arange((1 << LOG_SLICES) + 1))
+            items = items.astype(np.uint32)
+            some = np.flatnonzero(np.diff(cuts))
+            return pa.record_batch([
+                pa.array(some, pa.int32()),
+                pa.array([planes(np.diff(items[cuts[k]:cuts[k + 1]], prepend=np.uint32(0))) for k in some], pa.binary()),
+                pa.array([times[cuts[k]:cuts[k + 1]].tobytes() for k in some], pa.binary())], ["slice", "items", "counts"])
 
         for hashes in hashes_of(batches):
             held.append(hashes)
@@ -88,21 +94,43 @@ def _partition_sketch(hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterator[n
     return run
 
 
-def _merged(log_cells: int) -> Callable:
+def _marked(log_cells: int) -> Callable:
+    """The cells of each slice's repeated items; the rows of a slice follow each other."""
+    wide = 1 << (log_cells - LOG_SLICES)
+
+    def marks(k: int, items: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        items, counts = np.concatenate(items), np.concatenate(counts)
+        order = np.argsort(items, kind="stable")
+        items, counts = items[order], counts[order]
+        at = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
+        counts = np.add.reduceat(counts, at, dtype=np.int64)
+        again = counts > 1
+        numbers = items[at][again].astype(np.uint64) | np.uint64(k << (ITEM_BITS - LOG_SLICES))
+        often = np.zeros(wide, np.uint8)
+        bits = []
+        for row in range(ROWS):
+            cells = (_cells(numbers, row, log_cells) - np.uint64(k * wide)).astype(np.int64)
+            own = np.zeros(wide, bool)
+            own[cells] = True
+            bits.append(np.packbits(own, bitorder="little").tobytes())
+            if row == 0:
+                np.maximum.at(often, cells, np.minimum(counts[again], 255).astype(np.uint8))
+        return pa.record_batch([
+            pa.array([k], pa.int32()), pa.array([b"".join(bits)], pa.binary()),
+            pa.array([often.reshape(-1, COARSE).max(axis=1).tobytes()], pa.binary())], ["slice", "bits", "coarse"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict[int, np.ndarray] = {}
+        last, items, counts = None, [], []
         for batch in batches:
-            for k, touched, counts in zip(*(batch[c] for c in ("slice", "touched", "counts"))):
-                own = counters.setdefault(k.as_py(), np.zeros(1 << (log_cells - LOG_SLICES), np.uint8))
-                cells = np.cumsum(from_planes(touched.as_buffer(), np.uint32), dtype=np.uint32)
-                more = np.frombuffer(counts.as_buffer(), np.uint8)
-                own[cells] = np.minimum(own[cells].astype(np.uint16) + more, 255)
-        for k, own in counters.items():
-            coarse = own.reshape(-1, COARSE).max(axis=1).tobytes() if k < 1 << LOG_SLICES else None
-            yield pa.record_batch([
-                pa.array([k], pa.int32()),
-                pa.array([np.packbits(own >= 2, bitorder="little").tobytes()], pa.binary()),
-                pa.array([coarse], pa.binary())], ["slice", "bits", "coarse"])
+            for k, own, times in zip(*(batch[c] for c in ("slice", "items", "counts"))):
+                if k.as_py() != last and items:
+                    yield marks(last, items, counts)
+                    items, counts = [], []
+                last = k.as_py()
+                items.append(np.cumsum(from_planes(own.as_buffer(), np.uint32), dtype=np.uint32))
+                counts.append(np.frombuffer(times.as_buffer(), np.uint8).copy())
+        if items:
+            yield marks(last, items, counts)
 
     return run
 
@@ -114,20 +142,18 @@ def repeat_sketch(df: DataFrame, hashes_of: Callable, log_cells: int = LOG_CELLS
     64-bit item hashes.  Returns a broadcast :class:`RepeatSketch`.
     """
     bound_batches(df.sparkSession)
-    parts = (df.mapInArrow(_partition_sketch(hashes_of, log_cells),
-                           "slice int, touched binary, counts binary")
-             .repartition(min(shuffle_partitions(df), ROWS << LOG_SLICES), "slice")
-             .mapInArrow(_merged(log_cells), "slice int, bits binary, coarse binary"))
+    parts = (df.mapInArrow(_partition_items(hashes_of), "slice int, items binary, counts binary")
+             .repartition(min(shuffle_partitions(df), 1 << LOG_SLICES), "slice").sortWithinPartitions("slice")
+             .mapInArrow(_marked(log_cells), "slice int, bits binary, coarse binary"))
     bits = np.zeros((ROWS, 1 << (log_cells - 3)), np.uint8)
     coarse = np.zeros((1 << log_cells) // COARSE, np.uint8)
     own = often = None
     wide, rough = 1 << (log_cells - LOG_SLICES - 3), (1 << (log_cells - LOG_SLICES)) // COARSE
-    table = parts.toArrow()  # at most 128 rows of fixed size
+    table = parts.toArrow()  # at most 256 rows of fixed size
     for k, own, often in zip(*(table[c] for c in ("slice", "bits", "coarse"))):
-        row, k = divmod(k.as_py(), 1 << LOG_SLICES)
-        bits[row, k * wide:(k + 1) * wide] = np.frombuffer(own.as_buffer(), np.uint8)
-        if often.is_valid:
-            coarse[k * rough:(k + 1) * rough] = np.frombuffer(often.as_buffer(), np.uint8)
+        k = k.as_py()
+        bits[:, k * wide:(k + 1) * wide] = np.frombuffer(own.as_buffer(), np.uint8).reshape(ROWS, wide)
+        coarse[k * rough:(k + 1) * rough] = np.frombuffer(often.as_buffer(), np.uint8)
     del table, own, often
     pa.default_memory_pool().release_unused()
     return df.sparkSession.sparkContext.broadcast(RepeatSketch(bits, coarse, log_cells))

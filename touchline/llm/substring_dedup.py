@@ -8,7 +8,7 @@ with the smallest hash (the leftmost on ties).  Equal windows have the same
 anchor at the same distance, so only the surroundings of anchors that recur
 need comparing:
 
-1. A count-min sketch of anchors, each with 84 bytes to one side (a window
+1. A sketch of repeated anchors, each with 84 bytes to one side (a window
    always holds one of the two), lets through those that may recur.
 2. The surroundings of these anchors are shuffled by anchor and laid out as
    short aligned strings.  Their collection is suffix-sorted column by column

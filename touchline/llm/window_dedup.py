@@ -4,8 +4,8 @@ A window is ``width`` consecutive words of one text.  Every word covered by a
 window whose word sequence also starts anywhere else (in the same text or in
 another) is removed; windows are judged on the input, so all copies go.
 
-1. Each partition sketches its window hashes; the merged count-min sketch
-   tells which windows may occur more than once.
+1. Each partition sends its window hashes; a sketch of the repeated ones tells
+   which windows may occur more than once.
 2. Only those windows are shuffled, by a landmark that equal windows have in
    common, and counted exactly by hash.  Repeats
    within one task are settled there and leave it as a single hash, so a
