@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from touchline.llm import (
-    chat, decontamination, embedding_join, jaccard_join, mixing, pii, quality, sharding, sketch,
+    chat, components, decontamination, embedding_join, jaccard_join, mixing, pii, quality, sharding, sketch,
     substring_dedup, window_dedup)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +69,17 @@ def test_items_that_occur_once_do_not_crowd_the_sketch(spark):
     assert found.frequency(items[:500].astype(np.uint64)).min() == 2
 
 
+def test_groups_that_are_known_already_take_one_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df: written.append(1) or df.localCheckpoint())
+    edges = spark.createDataFrame([(k, k // 10 * 10) for k in range(40)] + [(50, 50)], "a long, b long")
+    got = dict(map(tuple, components.components(edges).collect()))
+    assert got == {k: k // 10 * 10 for k in [*range(40), 50]}
+    assert len(written) == 2  # the edges themselves and one round
+    chain = spark.createDataFrame([(k, k + 1) for k in range(30)], "a long, b long")
+    assert {r.component for r in components.components(chain).collect()} == {0}
+
+
 def test_windows_and_strings_are_removed_where_they_repeat(docs):
     def marked(rows: list, width: int) -> list[np.ndarray]:
         seen = Counter(tuple(r[k:k + width]) for r in rows for k in range(len(r) - width + 1))

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import stored
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Changes whenever an edge does."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a long, b long).
 
     ``component`` is the smallest node reachable.  Alternating star rounds:
     each node hangs its larger neighbours, then its smaller ones, below the
-    smallest it knows, until nothing moves.  Rounds grow with the logarithm of
+    smallest it knows, until nothing moves; edges that all lead to the
+    smallest node already take one round.  Rounds grow with the logarithm of
     the longest path.  Self-edges name nodes without links.
     """
     nodes = stored(edges.distinct())
     edges = nodes.where("a <> b")
-    before = None
+    before = _state(edges)
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
@@ -30,7 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
             F.struct(F.col("a"), F.col("m").alias("b")),
             F.struct(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b")))))
         edges = stored(small.where("a <> b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _state(edges)
         if now == before:
             break
         before = now
