@@ -175,3 +175,16 @@ def test_empty_layer_table_is_typed_or_kept_on_request(spark):
     assert write_layer_table(empty, out, "silver", "t") == 0
     kept = read_layer_table(spark, out, "silver", "t")
     assert kept.count() == 0 and kept.schema == full.schema
+
+
+def test_trees_are_fitted_on_all_rows_in_no_more_parts_than_cores(spark, monkeypatch):
+    seen = []
+
+    class Fitted:
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(models, "pipeline", lambda *_: Fitted())
+    rows = spark.range(0, 500, numPartitions=40).selectExpr("id AS distance", "1.0D AS label", "1.0D AS w")
+    models.fit_weighted(rows, ["distance"], SMALL)
+    assert seen == [(spark.sparkContext.defaultParallelism, 500)]
