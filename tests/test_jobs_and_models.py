@@ -188,3 +188,21 @@ def test_trees_are_fitted_on_all_rows_in_no_more_parts_than_cores(spark, monkeyp
     rows = spark.range(0, 500, numPartitions=40).selectExpr("id AS distance", "1.0D AS label", "1.0D AS w")
     models.fit_weighted(rows, ["distance"], SMALL)
     assert seen == [(spark.sparkContext.defaultParallelism, 500)]
+
+
+def test_rows_that_no_split_tells_apart_are_learnt_from_as_one(spark, monkeypatch):
+    seen = []
+    fit = models.GBTClassifier.fit
+    monkeypatch.setattr(models.GBTClassifier, "fit", lambda trees, rows: seen.append(rows) or fit(trees, rows))
+    # A thousand places, and a kind so rare that no quantile falls on it.
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(
+        "id % 1000 AS distance", "int(id % 1000 = 7) AS rare", "double(id % 1000 < 300) AS label", "2.0D AS w")
+    features = ["distance", "rare"]
+    model = models.fit_weighted(rows, features, SMALL)
+    assert seen[0].count() <= 2 * models.BINS + 2
+    assert seen[0].agg(F.sum("w")).first()[0] == 16000
+    assert {tuple(r) for r in seen[0].select("rare").distinct().collect()} == {(0.0,), (1.0,)}
+    scored = models.positive_probability(model, rows, features)
+    assert scored.columns == ["label", "w", *features, "p"]
+    near, far = (scored.filter(c).agg(F.avg("p")).first()[0] for c in ("distance < 250", "distance > 350"))
+    assert near > 0.6 > 0.4 > far
