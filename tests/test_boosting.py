@@ -124,3 +124,15 @@ def test_rows_are_scored_by_the_model_that_they_name(editions, spark):
         assert [r["p_loss"], r["p_draw"], r["p_win"]] == pytest.approx(want.tolist()) and r["predicted_index"] == want.argmax()
     assert boosting.with_probabilities(named.limit(0), models, MATCH_FEATURES, training.OUTCOME_CLASSES).isEmpty()
     assert boosting.fit_models(named.limit(0).withColumn("watched", F.lit(False)), MATCH_FEATURES, 3, SMALL) == {}
+
+
+def test_undrawn_rows_do_not_shape_a_tree():
+    rng = np.random.default_rng(5)
+    bins, drawn = rng.integers(0, 20, (400, 3)), rng.random(400) < 0.7
+    slopes, curves = (np.where(drawn[:, None], v, 0.0) for v in (rng.normal(size=(400, 2)), rng.random((400, 2))))
+    params = BoostParams(max_depth=3, min_rows_per_leaf=5)
+    full = boosting._grow(bins, slopes, curves, drawn, np.array([0, 2]), params)
+    less = boosting._grow(bins[drawn], slopes[drawn], curves[drawn], drawn[drawn], np.array([0, 2]), params)
+    for a, b in zip(full[:4], less[:4]):
+        assert np.array_equal(a, b)
+    assert np.array_equal(full[4][drawn], less[4])
