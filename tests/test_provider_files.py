@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 from tests.support import data_dir
 from touchline.plans import layers
 from touchline.sources.layers import read_layer_table
-from touchline.sources.raw import RawTables, read_results_csv
+from touchline.sources.raw import RawTables, read_event_json, read_results_csv
 
 MATCH = {"match_id": 7, "match_date": "2018-06-14", "home_score": 2, "away_score": 1,
          "home_team": {"home_team_id": 1, "home_team_name": "North"},
@@ -61,3 +62,10 @@ def test_cells_of_the_results_csv_stay_as_written(spark, tmp_path):
     (tmp_path / "results.csv").write_bytes("\n".join(lines).encode())
     rows = read_results_csv(spark, f"{tmp_path}/results.csv").collect()
     assert [(r.match_id, r.stadium, r.round, r.season) for r in rows] == [(str(k), c, "x", None) for k, c in enumerate(cells)]
+
+
+def test_event_files_may_be_compressed(spark, tmp_path):
+    (tmp_path / "7.json").write_text(json.dumps([SHOT, PASS]))
+    (tmp_path / "8.json.gz").write_bytes(gzip.compress(json.dumps([PASS]).encode()))
+    rows = read_event_json(spark, str(tmp_path)).collect()
+    assert sorted((r.match_id, r.event_index, r.id) for r in rows) == [(7, 1, "e1"), (7, 2, "e2"), (8, 1, "e2")]
