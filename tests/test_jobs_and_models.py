@@ -206,3 +206,19 @@ def test_rows_that_no_split_tells_apart_are_learnt_from_as_one(spark, monkeypatc
     assert scored.columns == ["label", "w", *features, "p"]
     near, far = (scored.filter(c).agg(F.avg("p")).first()[0] for c in ("distance < 250", "distance > 350"))
     assert near > 0.6 > 0.4 > far
+
+
+def test_every_held_out_shot_is_scored_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(place: float) -> float:
+        scored.add(1)
+        return place / 100
+
+    monkeypatch.setattr(training, "load_xg_model", lambda _: (None, ["distance"]))
+    monkeypatch.setattr(models, "positive_probability",
+                        lambda _, shots, features: shots.withColumn("p", F.udf(score, "double")(*features)))
+    shots = spark.range(100).selectExpr("string(id) AS event_id", "double(id) AS distance", "id % 4 = 0 AS goal")
+    curve = training.xg_holdout_calibration(shots.select("*", F.col("goal").cast("bigint").alias("is_goal")), "").collect()
+    assert sum(r["rows"] for r in curve) == 20
+    assert scored.value == 20
