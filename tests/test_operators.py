@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import json
 import math
@@ -16,6 +17,7 @@ from touchline.catalog.tables import FootballTables
 from touchline.operators import bronze, clustering, evaluation, reports, sampling, scan
 from touchline.operators.common import keep_first, two_sides, asc, desc
 from touchline.sources import payloads
+from touchline.sources.raw import FEED_MATCHES, MATCH_EVENTS
 
 
 # --- running totals ---------------------------------------------------------------
@@ -254,3 +256,21 @@ def test_event_statistics_read_the_events_once(spark):
                reports.match_xg(t.silver_matches, t.silver_shots)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("match_events.parquet") == 1
+
+
+def test_repeated_events_count_once_and_are_dealt_out_before_the_search(spark):
+    # Made-up match whose event file landed twice.
+    sides = ({"home_team_id": 1, "home_team_name": "A"}, {"away_team_id": 2, "away_team_name": "B"})
+    feed = spark.createDataFrame([{
+        "match_id": 7, "file_name": "matches_2018.json", "match_date": "2018-06-14", "home_score": 1, "away_score": 0,
+        "home_team": sides[0], "away_team": sides[1], "landed_at": dt.datetime(2018, 6, 15)}], FEED_MATCHES)
+    events = [{"match_id": 7, "event_index": k, "id": f"e{k}", "type": {"name": kind}, "team": {"id": team}, "pass": how}
+              for k, (kind, team, how) in enumerate([
+                  ("Pass", 1, {"length": 5.0}), ("Pass", 1, {"outcome": {"name": "Out"}}), ("Pressure", 1, None),
+                  ("Duel", None, None), ("Shot", 2, None), ("Pass", 2, {"length": 9.0})])]
+    stats = bronze.event_team_stats(spark.createDataFrame(events * 2, MATCH_EVENTS), feed)
+    got = {r["team"]: (r["passes"], r["passes_completed"], r["shots"], r["shots_on_target"], r["pressures"], r["duels"])
+           for r in stats.collect()}
+    assert got == {"A": (2, 1, 0, 0, 1, 0), "B": (1, 1, 1, 0, 0, 0)}
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [match_id" in plan
