@@ -136,3 +136,24 @@ def test_undrawn_rows_do_not_shape_a_tree():
     for a, b in zip(full[:4], less[:4]):
         assert np.array_equal(a, b)
     assert np.array_equal(full[4][drawn], less[4])
+
+
+def test_a_row_may_stand_for_many_alike():
+    x = np.array([[a, b] for a in range(6) for b in range(2)], float)
+    label, alike = (x[:, 0] + x[:, 1] > 3).astype(int), np.arange(1, 13)
+    every = BoostParams(rounds=4, max_depth=2, learning_rate=0.5, subsample=1.0, feature_fraction=1.0)
+    short, long = (boosting.fit_trees(x[i], label[i], w, np.zeros(len(i), bool), 1, every, 4, n) for i, w, n in (
+        (np.arange(12), alike * 2.0, alike), (np.repeat(np.arange(12), alike), np.full(78, 2.0), np.ones(78))))
+    for name in ("feature", "threshold", "leaf"):
+        assert np.allclose(np.stack(short[name]), np.stack(long[name]))
+    chance = boosting.Trees.from_rows(short.to_dict("records"), 1).probabilities(x)
+    assert np.allclose(chance.sum(axis=1), 1) and ((chance[:, 1] > 0.5) == label).all()
+
+
+def test_a_round_draws_its_share_of_alike_rows(monkeypatch):
+    drawn, grow = [], boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda bins, slopes, curves, *rest: drawn.append(curves.sum(axis=1)) or grow(
+        bins, slopes, curves, *rest))
+    x, alike = np.array([[0.0], [1.0]]), np.array([1000, 1000])
+    boosting.fit_trees(x, np.array([0, 1]), alike * 1.0, np.zeros(2, bool), 1, BoostParams(rounds=1, subsample=0.8), 1, alike)
+    assert drawn[0] / 0.25 == pytest.approx([800, 800], abs=1)

@@ -222,3 +222,23 @@ def test_every_held_out_shot_is_scored_once(spark, monkeypatch):
     curve = training.xg_holdout_calibration(shots.select("*", F.col("goal").cast("bigint").alias("is_goal")), "").collect()
     assert sum(r["rows"] for r in curve) == 20
     assert scored.value == 20
+
+
+def test_rounds_of_trees_wait_for_no_spark_jobs(spark):
+    rows = spark.range(600).selectExpr("id % 50 AS distance", "double(id % 50 < 20) AS label", "1.0D AS w")
+    jobs = []
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "")
+        models.fit_weighted(rows, ["distance"], models.BoostParams(rounds=rounds))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_trees_split_features_where_their_bins_begin(spark):
+    # Every value has its own share of goals, and cuts fall on values.
+    rows = spark.range(4000).selectExpr("double(id % 200) AS distance", "double(id % 200 < 77) AS label", "1.0D AS w")
+    cuts = models._cuts(rows, ["distance"])["distance"]
+    trees = models.fit_weighted(rows, ["distance"], models.BoostParams(rounds=5, max_depth=2, subsample=1.0))
+    used = trees.threshold[trees.threshold < math.inf]
+    assert len(used) and all(math.nextafter(t, math.inf) in cuts for t in used)
