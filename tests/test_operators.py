@@ -7,6 +7,7 @@ import itertools
 import json
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -274,3 +275,15 @@ def test_repeated_events_count_once_and_are_dealt_out_before_the_search(spark):
     assert got == {"A": (2, 1, 0, 0, 1, 0), "B": (1, 1, 1, 0, 0, 0)}
     plan = stats._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [match_id" in plan
+
+
+def test_more_events_are_dealt_to_more_parts(spark, monkeypatch):
+    t = FootballTables.from_parquet(spark, data_dir("sf0.001"))
+    events = t.raw.match_events
+    before = sorted(bronze.event_team_stats(events, t.raw.feed_matches).collect())
+    few = events.count() // 12
+    monkeypatch.setattr(bronze, "EVENTS_PER_PART", few)
+    stats = bronze.event_team_stats(events, t.raw.feed_matches)
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[match_id#\d+L?, event#\d+L?\], (\d+)", plan)[1] == str(-(-events.count() // few))
+    assert sorted(stats.collect()) == before
